@@ -82,14 +82,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a file stream, in file order.
 
-    The path may name one Parquet file or a folder that keeps receiving files;
-    each new file is read once, and progress lives in the query's checkpoint.
+    The table may be a folder that keeps receiving Parquet files, or a single
+    file, which is then streamed from its folder with a file-name filter. Each
+    file is read once; progress lives in the query's checkpoint.
     """
+    path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, file_name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
