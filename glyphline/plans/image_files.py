@@ -423,3 +423,43 @@ SELECT path, accepted, new_name,
        coalesce(accepted AND path = max(path) OVER w, false) AS kept
 FROM f WINDOW w AS (PARTITION BY accepted, new_name)
 """
+
+
+# ---------------------------------------------------------------- writers
+
+def write_image_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        root: str = STORE_ROOT) -> DataFrame:
+    """Save the plate files as a table partitioned by split; return the manifest of what was written."""
+    from glyphline.session import new_state_dir
+    from glyphline.sources.sinks import image_table_manifest, write_image_table
+    out_dir = out_dir or new_state_dir(spark, "image-dataset")
+    plates = visible(in_collection(files(spark, data_dir, "path", "length", "content"), "plates", root))
+    return image_table_manifest(spark, write_image_table(plates, out_dir, root))
+
+
+def write_flattened_words(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Copy each kept word file under its padded name into one flat folder; returns the manifest."""
+    from glyphline.sources.sinks import write_files
+    manifest = flatten_word_dataset(spark, data_dir)
+    kept = manifest.filter("kept").join(files(spark, data_dir, "path", "content"), "path")
+    write_files(kept, out_dir, name="new_name")
+    return manifest
+
+
+def write_renamed_plates(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Copy each kept plate file under its fixed-width name into a copy of its folder."""
+    from glyphline.sources.sinks import write_files
+    manifest = rename_plates_width9(spark, data_dir)
+    kept = (manifest.filter("kept").join(files(spark, data_dir, "path", "content"), "path")
+            .withColumn("target", F.concat(F.substring(L.folder("path"), 2, 1 << 30), F.lit("/"),
+                                           F.col("new_name"))))
+    write_files(kept, out_dir, name="target")
+    return manifest
+
+
+def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write each padded word canvas as a PNG under its original file name."""
+    from glyphline.sources.sinks import write_png_images
+    canvas = pad_word_canvas(spark, data_dir).withColumn("file_name", L.file_name("path"))
+    write_png_images(canvas.filter(F.col("error").isNull()), out_dir)
+    return canvas.drop("file_name")
