@@ -192,7 +192,7 @@ def feature_predictions(spark: SparkSession, data_dir: str, checkpoint_id: int |
     scored = with_greedy_text(score_features(ff, layer, ["sample_id", "split", "label"]), "top_ids")
     scored = scored.drop("top_ids")
     if dedupe:
-        scored = scored.dropDuplicates(["sample_id"])
+        scored = scored.distinct()
     return with_scores(scored, null_predicted_as_empty=False)
 
 
@@ -216,11 +216,11 @@ def evaluate_recognizer(spark: SparkSession, data_dir: str, checkpoint_id: int |
     usable = F.col("features").isNotNull() & F.col("label").isNotNull()
     # Decide skipping on the full rows, then score only the usable ones.
     kinds = ff.withColumn("usable", usable)
-    skipped = (kinds.filter(~F.col("usable")).select("sample_id", "split").dropDuplicates(["sample_id"])
+    skipped = (kinds.filter(~F.col("usable")).select("sample_id", "split").distinct()
                .groupBy("split").agg(F.count(F.lit(1)).alias("n_skipped")))
     good = kinds.filter(F.col("usable"))
     preds = with_greedy_text(score_features(good, layer, ["sample_id", "split", "label"]), "top_ids")
-    preds = with_scores(preds.drop("top_ids").dropDuplicates(["sample_id"]))
+    preds = with_scores(preds.drop("top_ids").distinct())
     metrics = preds.groupBy("split").agg(*accuracy_aggs())
     out = metrics.join(skipped, "split", "full_outer")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")

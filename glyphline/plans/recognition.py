@@ -20,9 +20,14 @@ from glyphline.sources.tables import RECOGNITION_LOG, read_table
 
 
 def distinct_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One line per ``log_id`` with the requested columns."""
+    """One line per ``log_id`` with the requested columns.
+
+    Lines sharing a log_id are exact copies, so a plain ``distinct`` over the
+    pruned columns is the same as keeping one line per key, and plans as a
+    hash aggregate with a map-side step.
+    """
     log = read_table(spark, data_dir, RECOGNITION_LOG, "log_id", *columns)
-    return log.dropDuplicates(["log_id"])
+    return log.distinct()
 
 
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

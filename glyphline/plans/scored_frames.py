@@ -34,7 +34,9 @@ def decoded_frames(spark: SparkSession, data_dir: str, labelled: bool = False,
         fs = fs.filter(F.col("label").isNotNull())
     if split is not None:
         fs = fs.filter(F.col("split") == split)
-    return with_best_path_text(fs).drop("scores").dropDuplicates(KEY)
+    # Repeated (checkpoint_id, sample_id) rows are copies: decode first, then
+    # keep distinct small rows, so no score matrix is shuffled.
+    return with_best_path_text(fs).drop("scores").distinct()
 
 
 def ctc_greedy_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +134,7 @@ def frame_losses(spark: SparkSession, data_dir: str, split: str | None = None,
     rows = ctc_loss_rows(fs, keep)
     rows = rows.withColumn("encodable", F.col("label_ids").isNotNull()).drop("label_ids")
     rows = rows.withColumn("feasible", F.coalesce("feasible", F.lit(False)))
-    return rows.dropDuplicates(KEY)
+    return rows.distinct()
 
 
 def ctc_loss(spark: SparkSession, data_dir: str) -> DataFrame:
