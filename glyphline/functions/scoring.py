@@ -24,7 +24,9 @@ def letter_hits(predicted: Column | str, label: Column | str) -> Column:
 
 
 def letter_total(predicted: Column | str, label: Column | str) -> Column:
-    return F.greatest(F.length(_col(predicted)), F.length(_col(label)))
+    """The longer of the two lengths; NULL when either side is NULL."""
+    p, l = _col(predicted), _col(label)
+    return F.when(p.isNotNull() & l.isNotNull(), F.greatest(F.length(p), F.length(l)))
 
 
 def exact(predicted: Column | str, label: Column | str) -> Column:

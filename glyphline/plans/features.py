@@ -278,3 +278,23 @@ b AS (SELECT pos // 32 AS batch_id, list(sample_id ORDER BY pos) AS sample_ids,
 SELECT 0 AS epoch, CAST(batch_id AS BIGINT) AS batch_id, sample_ids, label_lengths, CAST(n AS INTEGER) AS n_items
 FROM b WHERE n = 32
 """
+
+CLASS_FREQUENCY_SQL = """
+WITH s AS (SELECT DISTINCT sample_id, label FROM frame_features
+           WHERE split = 'train' AND label IS NOT NULL
+             AND NOT regexp_matches(label, '[^adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789]')),
+c AS (SELECT CAST(i AS INTEGER) AS class_id, substr('adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789', i + 1, 1) AS ch
+      FROM range(41) r(i)),
+o AS (SELECT c.class_id, c.ch,
+             coalesce(sum(length(s.label) - length(replace(s.label, c.ch, ''))), 0) AS n_occ,
+             count(s.sample_id) AS n_samples
+      FROM c LEFT JOIN s ON contains(s.label, c.ch) GROUP BY 1, 2)
+SELECT class_id, ch, CAST(n_occ AS BIGINT) AS n_occurrences, n_samples,
+       n_occ::DOUBLE / nullif(sum(n_occ) OVER (), 0) AS share
+FROM o
+"""
+
+DECODE_LABELS_SQL = """
+SELECT DISTINCT label, label AS decoded, true AS round_trip FROM frame_features
+WHERE label IS NOT NULL AND NOT regexp_matches(label, '[^adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789]')
+"""

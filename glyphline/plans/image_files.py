@@ -463,3 +463,42 @@ def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     canvas = pad_word_canvas(spark, data_dir).withColumn("file_name", L.file_name("path"))
     write_png_images(canvas.filter(F.col("error").isNull()), out_dir)
     return canvas.drop("file_name")
+
+SCAN_IMAGES_SQL = f"""
+SELECT CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '/data/ocr/plates/train/b000000' THEN 'train'
+            ELSE 'test' END AS split, path, {_NAME} AS file_name, length
+FROM image_files
+WHERE {_VISIBLE} AND regexp_extract(path, '^(.*)/[^/]*$', 1) IN
+      ('/data/ocr/plates/train/b000000', '/data/ocr/plates/test/b000000')
+"""
+
+SCAN_IMAGE_TREE_SQL = f"""
+SELECT path, {_NAME} AS file_name,
+       CAST(length(substr(path, 17)) - length(replace(substr(path, 17), '/', '')) AS INTEGER) AS depth, length
+FROM image_files WHERE starts_with(path, '/data/ocr/words/') AND {_VISIBLE} AND ends_with({_NAME}, '.jpg')
+"""
+
+INFEASIBLE_LABELS_SQL = f"""
+WITH f AS (SELECT path, rpad({_STEM}, 20, ' ') AS padded FROM image_files
+           WHERE starts_with(path, '/data/ocr/words/') AND {_VISIBLE} AND {_EXT} = '.jpg' AND length({_STEM}) <= 20)
+SELECT path, padded, CAST(20 + len(list_filter(range(19), lambda i: substr(padded, i + 1, 1) = substr(padded, i + 2, 1)))
+                           AS INTEGER) AS required_frames,
+       20 + len(list_filter(range(19), lambda i: substr(padded, i + 1, 1) = substr(padded, i + 2, 1))) <= 30 AS feasible
+FROM f
+"""
+
+ALPHABET_COVERAGE_SQL = f"""
+WITH f AS (SELECT path, {_DROP4} AS label FROM image_files
+           WHERE starts_with(path, '/data/ocr/plates/') AND NOT (starts_with({_NAME}, '_') OR starts_with({_NAME}, '.'))),
+c AS (SELECT path, substr(label, i + 1, 1) AS ch FROM f, range(length(label)) r(i))
+SELECT ch, CAST(unicode(ch) AS INTEGER) AS code_point, count(*) AS n_occurrences, count(DISTINCT path) AS n_files
+FROM c WHERE strpos('adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789', ch) = 0 GROUP BY ch
+"""
+
+LABEL_LENGTH_PROFILE_SQL = f"""
+SELECT {_SEG.format(i=1)} AS collection,
+       CAST(length(regexp_replace({_DROP4}, '^[\\s\\x0b\\x{{85}}\\pZ]+|[\\s\\x0b\\x{{85}}\\pZ]+$', '', 'g')) AS INTEGER)
+         AS trimmed_length,
+       count(*) AS n_files, CAST(max(length({_DROP4})) AS INTEGER) AS max_stem_length
+FROM image_files WHERE {_VISIBLE} GROUP BY 1, 2
+"""

@@ -316,3 +316,27 @@ SELECT plate, {_localize_sql('plate')} AS localized FROM (
 
 PREDICTION_REPORT_SQL = PREDICTION_REPORT_SQL_TEMPLATE.format(
     loc_p=_localize_sql("predicted"), loc_l=_localize_sql("label"))
+
+# The stream jobs' final tables, stated over the whole log.
+DEDUPE_RECOGNITION_LOG_SQL = """
+SELECT DISTINCT log_id, run_id, checkpoint_name, file_name, split, label, predicted, elapsed_s, logged_at
+FROM recognition_log
+"""
+
+STREAM_ACCURACY_WINDOWS_SQL = f"""
+SELECT date_trunc('hour', logged_at AT TIME ZONE 'UTC') AS window_start, checkpoint_name,
+       count(*) AS n_lines, count(*) FILTER (WHERE predicted IS NULL) AS n_failed,
+       count(*) FILTER (WHERE predicted = label) AS n_exact,
+       CAST(coalesce(sum(CASE WHEN predicted IS NOT NULL THEN {_HITS.format(p='predicted', l='label')} END), 0)
+            AS BIGINT) AS letter_hits,
+       CAST(coalesce(sum(CASE WHEN predicted IS NOT NULL THEN greatest(length(predicted), length(label)) END), 0)
+            AS BIGINT) AS letter_total
+FROM {_DISTINCT_LOG} GROUP BY 1, 2
+"""
+
+STREAM_LATENCY_BY_CHECKPOINT_SQL = f"""
+SELECT CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS day, checkpoint_name, count(elapsed_s) AS n_timed,
+       sum(elapsed_s) AS total_s, sum(elapsed_s) / nullif(count(elapsed_s), 0) AS seconds_per_image,
+       max(elapsed_s) AS max_s
+FROM {_DISTINCT_LOG} GROUP BY 1, 2
+"""

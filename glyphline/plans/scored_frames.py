@@ -178,3 +178,57 @@ SELECT d.checkpoint_id, d.sample_id, d.split, d.label,
 FROM d LEFT JOIN merged m USING (checkpoint_id, sample_id)
 GROUP BY d.checkpoint_id, d.sample_id, d.split, d.label
 """
+
+# The best-path text of every distinct labelled, scored sample, as a DuckDB CTE body.
+_DECODED_LABELLED = CTC_GREEDY_DECODE_SQL.replace(
+    "FROM frame_scores WHERE scores IS NOT NULL", "FROM frame_scores WHERE scores IS NOT NULL AND label IS NOT NULL")
+_HITS = ("len(list_filter(range(least(length(predicted), length(label))), "
+         "lambda i: substr(predicted, i + 1, 1) = substr(label, i + 1, 1)))")
+_SCORED = f"""scored AS (SELECT *, predicted = label AS exact, {_HITS} AS hits,
+                         greatest(length(predicted), length(label)) AS total FROM decoded)"""
+
+ACCURACY_BY_LABEL_LENGTH_SQL = f"""
+WITH decoded AS ({_DECODED_LABELLED}), {_SCORED}
+SELECT checkpoint_id, CAST(length(label) AS INTEGER) AS label_length, count(*) AS n_samples,
+       count(*) FILTER (WHERE exact) AS n_exact, CAST(sum(hits) AS BIGINT) AS letter_hits,
+       CAST(sum(total) AS BIGINT) AS letter_total, (count(*) FILTER (WHERE exact))::DOUBLE / count(*) AS accuracy,
+       CASE WHEN sum(total) = 0 THEN NULL ELSE sum(hits)::DOUBLE / sum(total) END AS letter_accuracy
+FROM scored GROUP BY 1, 2
+"""
+
+CHECKPOINT_SWEEP_SQL = f"""
+WITH decoded AS ({_DECODED_LABELLED}), {_SCORED},
+m AS (SELECT checkpoint_id, count(*) AS n, count(*) FILTER (WHERE exact) AS x, sum(hits) AS h, sum(total) AS t
+      FROM scored WHERE split = 'test' GROUP BY 1),
+c AS (SELECT checkpoint_id, name, CAST(row_number() OVER (ORDER BY name) - 1 AS INTEGER) AS position
+      FROM checkpoints WHERE contains(name, '.hdf5'))
+SELECT c.checkpoint_id, name, position, coalesce(n, 0) AS n_samples, coalesce(x, 0) AS n_exact,
+       CAST(coalesce(h, 0) AS BIGINT) AS letter_hits, CAST(coalesce(t, 0) AS BIGINT) AS letter_total,
+       CASE WHEN coalesce(n, 0) = 0 THEN NULL ELSE x::DOUBLE / n END AS accuracy,
+       CASE WHEN coalesce(t, 0) = 0 THEN NULL ELSE h::DOUBLE / t END AS letter_accuracy
+FROM c LEFT JOIN m USING (checkpoint_id)
+"""
+
+TRAIN_TEST_GAP_SQL = f"""
+WITH decoded AS ({_DECODED_LABELLED}), {_SCORED},
+g AS (SELECT checkpoint_id, count(*) FILTER (WHERE split = 'train') AS n_train,
+             count(*) FILTER (WHERE split = 'test') AS n_test,
+             count(*) FILTER (WHERE split = 'train' AND exact) AS x_train,
+             count(*) FILTER (WHERE split = 'test' AND exact) AS x_test FROM scored GROUP BY 1)
+SELECT checkpoint_id, n_train, n_test,
+       CASE WHEN n_train = 0 THEN NULL ELSE x_train::DOUBLE / n_train END AS train_accuracy,
+       CASE WHEN n_test = 0 THEN NULL ELSE x_test::DOUBLE / n_test END AS test_accuracy,
+       (CASE WHEN n_train = 0 THEN NULL ELSE x_train::DOUBLE / n_train END)
+         - (CASE WHEN n_test = 0 THEN NULL ELSE x_test::DOUBLE / n_test END) AS gap
+FROM g
+"""
+
+BEST_CHECKPOINT_SQL = f"""
+WITH decoded AS ({_DECODED_LABELLED}), {_SCORED},
+m AS (SELECT checkpoint_id, (count(*) FILTER (WHERE exact))::DOUBLE / count(*) AS accuracy,
+             CASE WHEN sum(total) = 0 THEN NULL ELSE sum(hits)::DOUBLE / sum(total) END AS letter_accuracy
+      FROM scored WHERE split = 'test' GROUP BY 1)
+SELECT m.checkpoint_id, name, epoch, val_loss, accuracy, letter_accuracy
+FROM m LEFT JOIN checkpoints c USING (checkpoint_id)
+ORDER BY letter_accuracy DESC NULLS LAST, accuracy DESC NULLS LAST, m.checkpoint_id LIMIT 1
+"""

@@ -141,3 +141,18 @@ SELECT file_name, CASE WHEN lo = hi THEN lo END AS label, t.t AS labeled_at, n A
        coalesce(lo <> hi, false) AS conflict
 FROM t LEFT JOIN w USING (file_name)
 """
+
+ATTACH_SIDECAR_LABELS_SQL = f"""
+WITH cur AS ({MERGE_SIDECAR_LABELS_SQL})
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name, cur.label, cur.file_name IS NOT NULL AS has_entry
+FROM image_files LEFT JOIN cur ON cur.file_name = regexp_extract(path, '[^/]*$')
+"""
+
+LABEL_DISAGREEMENT_AUDIT_SQL = f"""
+WITH cur AS ({MERGE_SIDECAR_LABELS_SQL}),
+f AS (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM image_files)
+SELECT path, substr(f.file_name, 1, greatest(length(f.file_name) - 4, 0)) AS name_label,
+       cur.label AS sidecar_label, cur.labeled_at
+FROM f JOIN cur USING (file_name)
+WHERE cur.label IS NOT NULL AND cur.label <> substr(f.file_name, 1, greatest(length(f.file_name) - 4, 0))
+"""

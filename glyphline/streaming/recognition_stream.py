@@ -98,7 +98,9 @@ def latency_windows(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataF
     return (d.groupBy(F.window("logged_at", "1 day").alias("w"), "checkpoint_name")
             .agg(F.count("elapsed_s").alias("n_timed"), F.sum("elapsed_s").alias("total_s"),
                  F.max("elapsed_s").alias("max_s"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "checkpoint_name", "n_timed", "total_s",
+            # Windows are aligned to UTC midnight; name each by its UTC date whatever the session zone.
+            .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
+                    .alias("day"), "checkpoint_name", "n_timed", "total_s",
                     F.try_divide(F.col("total_s"), F.col("n_timed").cast("double")).alias("seconds_per_image"),
                     "max_s"))
 

@@ -40,6 +40,18 @@ CASES = [
     (img.rename_plates_width9, img.RENAME_PLATES_WIDTH9_SQL),
     (img.flatten_word_dataset, img.FLATTEN_WORD_DATASET_SQL),
     (sc.merge_sidecar_labels, sc.MERGE_SIDECAR_LABELS_SQL),
+    (sc.attach_sidecar_labels, sc.ATTACH_SIDECAR_LABELS_SQL),
+    (sc.label_disagreement_audit, sc.LABEL_DISAGREEMENT_AUDIT_SQL),
+    (fe.class_frequency, fe.CLASS_FREQUENCY_SQL), (fe.decode_labels, fe.DECODE_LABELS_SQL),
+    (img.scan_images, img.SCAN_IMAGES_SQL), (img.scan_image_tree, img.SCAN_IMAGE_TREE_SQL),
+    (img.infeasible_labels, img.INFEASIBLE_LABELS_SQL), (img.alphabet_coverage, img.ALPHABET_COVERAGE_SQL),
+    (img.label_length_profile, img.LABEL_LENGTH_PROFILE_SQL),
+    (sf.accuracy_by_label_length, sf.ACCURACY_BY_LABEL_LENGTH_SQL),
+    (sf.checkpoint_sweep, sf.CHECKPOINT_SWEEP_SQL), (sf.train_test_gap, sf.TRAIN_TEST_GAP_SQL),
+    (sf.best_checkpoint, sf.BEST_CHECKPOINT_SQL),
+    (rst.dedupe_recognition_log, rec.DEDUPE_RECOGNITION_LOG_SQL),
+    (rst.stream_accuracy_windows, rec.STREAM_ACCURACY_WINDOWS_SQL),
+    (rst.stream_latency_by_checkpoint, rec.STREAM_LATENCY_BY_CHECKPOINT_SQL),
 ]
 
 
