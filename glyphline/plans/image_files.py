@@ -55,9 +55,15 @@ def labels_from_filenames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_labeled_files(spark: SparkSession, data_dir: str, ext: str = ".jpg",
-                         max_len: int = 20) -> DataFrame:
-    """Files with exactly ``ext`` (case-sensitive) and a stem of at most ``max_len`` characters."""
+                         max_len: int = 20, exclude: list[str] | None = None) -> DataFrame:
+    """Files with exactly ``ext`` (case-sensitive) and a stem of at most ``max_len`` characters.
+
+    Names listed in ``exclude`` (such as a notebook or a labels file kept in
+    the same folder) are skipped.
+    """
     f = visible(files(spark, data_dir, "path", "length")).withColumn("file_name", L.file_name("path"))
+    if exclude:
+        f = f.filter(~F.col("file_name").isin(list(exclude)))
     f = f.withColumn("stem_length", F.length(L.stem("file_name")).cast("int"))
     return (f.filter((L.extension("file_name") == ext) & (F.col("stem_length") <= max_len))
             .select("path", "stem_length"))
@@ -343,12 +349,17 @@ def write_training_table(samples: DataFrame, out_dir: str) -> DataFrame:
                     F.coalesce("rejected", F.lit(0)).alias("rejected")))
 
 
-def pad_word_canvas(spark: SparkSession, data_dir: str, cell: int = CANVAS_CELL,
-                    max_chars: int = CANVAS_CHARS) -> DataFrame:
-    """Word images scaled to ``cell`` px of width per label character and padded to a fixed canvas."""
-    f = visible(in_collection(files(spark, data_dir, "path", "length", "content"), "words"))
-    f = f.withColumn("trimmed_length",
-                     F.length(L.strip_unicode(L.label_drop4(L.file_name("path")))).cast("int"))
+def resize_to_label_length(df: DataFrame, cell: int = CANVAS_CELL, max_chars: int = CANVAS_CHARS,
+                           canvas: bool = True) -> DataFrame:
+    """Scale each image to ``cell`` px of width per trimmed label character, height 64.
+
+    ``df`` holds ``path, length, content``. With ``canvas`` the result is padded
+    with black on the right to ``cell * max_chars`` columns. A trimmed label of
+    0 or more than ``max_chars`` characters, or bytes that do not decode, give
+    an error row.
+    """
+    f = df.withColumn("trimmed_length",
+                      F.length(L.strip_unicode(L.label_drop4(L.file_name("path")))).cast("int"))
     n = F.col("trimmed_length")
     f = f.withColumns({
         "target_width": (n * cell).cast("int"),
@@ -356,13 +367,19 @@ def pad_word_canvas(spark: SparkSession, data_dir: str, cell: int = CANVAS_CELL,
                              F.concat(F.lit("label length "), n.cast("string"), F.lit(" does not fit the canvas"))),
     })
     spec = PixelSpec(size=(cell * max_chars, IMAGE_HEIGHT), width_column="target_width", quantize=False,
-                     canvas_width=cell * max_chars)
+                     canvas_width=cell * max_chars if canvas else None)
     g = gray_images(f, spec, ["path", "trimmed_length"], error_column="size_error")
     ok = F.col("error").isNull()
     return g.select("path", "trimmed_length", F.when(ok, F.col("height")).alias("height"),
                     F.when(ok, F.col("width")).alias("width"), "pixels", "error")
 
 
+def pad_word_canvas(spark: SparkSession, data_dir: str, cell: int = CANVAS_CELL,
+                    max_chars: int = CANVAS_CHARS) -> DataFrame:
+    """Word images scaled to ``cell`` px of width per label character and padded to a fixed canvas."""
+    f = visible(in_collection(files(spark, data_dir, "path", "length", "content"), "words"))
+    return resize_to_label_length(f, cell, max_chars, canvas=True)
+
 
 # DuckDB statements for the name-based jobs, over a view ``image_files``.
 _NAME = "regexp_extract(path, '[^/]*$')"

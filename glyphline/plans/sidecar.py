@@ -37,15 +37,18 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def summarize(entries: DataFrame) -> DataFrame:
-    """Summary per file name of a set of *distinct* entry rows."""
-    counts = entries.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_entries"))
-    at_time = (entries.filter(F.col("label").isNotNull())
-               .groupBy("file_name", "labeled_at")
-               .agg(F.min("label").alias("lo"), F.max("label").alias("hi")))
-    latest = (at_time.groupBy("file_name")
-              .agg(F.max(F.struct("labeled_at", "lo", "hi")).alias("w"))
-              .select("file_name", "w.labeled_at", "w.lo", "w.hi"))
-    return counts.join(latest, "file_name", "left").select(*SUMMARY_SCHEMA.names)
+    """Summary per file name of a set of *distinct* entry rows.
+
+    Two grouped aggregates and no join: per (file name, time) the entry count
+    and the smallest and greatest non-NULL label, then per file name the
+    total count and the latest time that has a label.
+    """
+    at_time = (entries.groupBy("file_name", "labeled_at")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")))
+    labelled = F.when(F.col("lo").isNotNull(), F.struct("labeled_at", "lo", "hi"))
+    return (at_time.groupBy("file_name")
+            .agg(F.sum("n").alias("n_entries"), F.max(labelled).alias("w"))
+            .select("file_name", "n_entries", "w.labeled_at", "w.lo", "w.hi"))
 
 
 def combine(a: DataFrame, b: DataFrame) -> DataFrame:
