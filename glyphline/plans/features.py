@@ -22,9 +22,13 @@ from glyphline.sources.tables import CHECKPOINTS, FRAME_FEATURES, HEAD_WEIGHTS,
 
 
 def samples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per sample_id with the requested columns."""
+    """One row per sample_id with the requested columns.
+
+    Rows sharing a sample_id are copies, so ``distinct`` over the pruned
+    columns keeps one of each with a hash aggregate.
+    """
     ff = read_table(spark, data_dir, FRAME_FEATURES, "sample_id", *columns)
-    return ff.dropDuplicates(["sample_id"])
+    return ff.distinct()
 
 
 def in_alphabet(label: str = "label", alphabet: str = PLATE_ALPHABET) -> F.Column:
@@ -39,7 +43,7 @@ def training_samples(spark: SparkSession, data_dir: str, split: str = "train",
     ff = ff.filter((F.col("split") == split) & F.col("features").isNotNull() & F.col("label").isNotNull()
                    & F.length("label").between(1, max_length))
     ff = ff.withColumn("label_ids", encode_ids("label", PLATE_ALPHABET)).filter(F.col("label_ids").isNotNull())
-    return ff.dropDuplicates(["sample_id"])
+    return ff.distinct()
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +126,7 @@ def build_training_batches(spark: SparkSession, data_dir: str, seed: int = 0, ep
     s = (read_table(spark, data_dir, FRAME_FEATURES, "sample_id", "split", "label", "features")
          .filter((F.col("split") == split) & F.col("label").isNotNull() & F.col("features").isNotNull())
          .select("sample_id", F.length("label").cast("int").alias("label_length"))
-         .dropDuplicates(["sample_id"]))
+         .distinct())
     b = assemble(epoch_positions(s, seed, epochs), batch_size, ["sample_id", "label_length"])
     return b.select("epoch", "batch_id", F.col("sample_id").alias("sample_ids"),
                     F.col("label_length").alias("label_lengths"), "n_items")
@@ -138,7 +142,7 @@ def write_training_batches(spark: SparkSession, data_dir: str, out_dir: str, see
     """
     base = (read_table(spark, data_dir, FRAME_FEATURES, "sample_id", "split", "label", "features")
             .filter((F.col("split") == split) & F.col("label").isNotNull() & F.col("features").isNotNull())
-            .dropDuplicates(["sample_id"]))
+            .distinct())
     pos = epoch_positions(base.select("sample_id"), seed, epochs)
     full = pos.join(base, "sample_id").withColumn("label_length", F.length("label").cast("int"))
     batches = assemble(full, batch_size, ["sample_id", "label", "label_length", "features"])
@@ -214,18 +218,22 @@ def evaluate_recognizer(spark: SparkSession, data_dir: str, checkpoint_id: int |
     layer = _layer(spark, data_dir, checkpoint_id)
     ff = read_table(spark, data_dir, FRAME_FEATURES, "sample_id", "split", "label", "features")
     usable = F.col("features").isNotNull() & F.col("label").isNotNull()
-    # Decide skipping on the full rows, then score only the usable ones.
-    kinds = ff.withColumn("usable", usable)
-    skipped = (kinds.filter(~F.col("usable")).select("sample_id", "split").distinct()
-               .groupBy("split").agg(F.count(F.lit(1)).alias("n_skipped")))
-    good = kinds.filter(F.col("usable"))
+    # Score the usable rows; carry the others along unscored so that one
+    # aggregation per split counts both, with no join.
+    good = ff.filter(usable)
+    skipped = ff.filter(~usable).select("sample_id", "split", "label", F.lit(None).cast("string").alias("predicted"))
     preds = with_greedy_text(score_features(good, layer, ["sample_id", "split", "label"]), "top_ids")
-    preds = with_scores(preds.drop("top_ids").distinct())
-    metrics = preds.groupBy("split").agg(*accuracy_aggs())
-    out = metrics.join(skipped, "split", "full_outer")
-    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-              for c in ["n_samples", "n_exact", "letter_hits", "letter_total", "n_skipped"]}
-    out = with_ratios(out.withColumns(counts)).select(
+    rows = preds.drop("top_ids").withColumn("scored", F.lit(True)).unionByName(
+        skipped.withColumn("scored", F.lit(False))).distinct()
+    preds = with_scores(rows.filter("scored").drop("scored"))
+    scored = with_scores(rows)
+    is_scored = F.col("scored")
+    out = with_ratios(scored.groupBy("split").agg(
+        F.count_if(is_scored).alias("n_samples"),
+        F.count_if(is_scored & F.col("exact")).alias("n_exact"),
+        F.coalesce(F.sum(F.when(is_scored, F.col("letter_hits"))), F.lit(0)).cast("bigint").alias("letter_hits"),
+        F.coalesce(F.sum(F.when(is_scored, F.col("letter_total"))), F.lit(0)).cast("bigint").alias("letter_total"),
+        F.count_if(~is_scored).alias("n_skipped"))).select(
         "split", "n_samples", "n_exact", "letter_hits", "letter_total", "accuracy", "letter_accuracy",
         "n_skipped")
     if output_dir:

@@ -67,10 +67,10 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, letter accuracy and seconds per image for each recognition run."""
     lines = with_scores(distinct_lines(spark, data_dir, "run_id", "checkpoint_name", "split",
                                        "label", "predicted", "elapsed_s"))
-    return (lines.groupBy("run_id")
-            .agg(F.min("checkpoint_name").alias("checkpoint_name"),
-                 F.min("split").alias("split"),
-                 F.count(F.lit(1)).alias("n_images"),
+    # A run reads one folder with one checkpoint, so both are grouping keys
+    # (constant per run) rather than string aggregates.
+    return (lines.groupBy("run_id", "checkpoint_name", "split")
+            .agg(F.count(F.lit(1)).alias("n_images"),
                  F.count_if(F.col("predicted").isNull()).alias("n_failed"),
                  F.count_if("exact").alias("n_exact"),
                  F.sum("letter_hits").alias("hits"),
@@ -154,17 +154,16 @@ def latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
 def approx_frequent_labels(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Labels making up at least ``share`` of all lines, with their counts.
 
-    One aggregation pass computes per-label counts and the grand total at
-    once (grouping sets), each pre-aggregated per partition; the single total
-    row is then broadcast back. Counts are exact, so they are within any
-    error bound, and labels under the share are never returned.
+    One aggregation computes per-label counts and the grand total together
+    (grouping sets, each pre-aggregated per partition); the total is read
+    back as a scalar subquery of that same aggregation, so no join is needed.
+    Counts are exact, which is within any error bound, and labels under the
+    share are never returned.
     """
     lines = distinct_lines(spark, data_dir, "label")
     counts = lines.rollup("label").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
-    total = counts.filter(F.col("g") == 1).select(F.col("n").alias("total"))
-    return (counts.filter(F.col("g") == 0)
-            .crossJoin(F.broadcast(total))
-            .filter(F.col("n") >= F.lit(share) * F.col("total"))
+    total = counts.filter(F.col("g") == 1).select("n").scalar()
+    return (counts.filter((F.col("g") == 0) & (F.col("n") >= F.lit(share) * total))
             .select("label", F.col("n").alias("est_count")))
 
 

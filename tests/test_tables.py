@@ -145,3 +145,64 @@ def test_label_jobs_stay_in_the_jvm(spark, data_root):
     for job in (rec.letter_accuracy, sf.ctc_greedy_decode, fe.encode_labels, img.flatten_word_dataset):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def _numpy_layer(folder, checkpoint_id):
+    hw = pq.read_table(f"{folder}/head_weights.parquet").to_pylist()
+    rows = {r["class_id"]: r for r in hw if r["checkpoint_id"] == checkpoint_id}
+    bias = np.array([rows[c]["bias"] for c in range(42)], dtype=np.float64)
+    weights = np.array([rows[c]["weights"] for c in range(42)], dtype=np.float64)
+    return bias, weights
+
+
+def _greedy(top, alphabet="adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789"):
+    merged = [k for j, k in enumerate(top) if j == 0 or k != top[j - 1]]
+    return "".join(alphabet[k] for k in merged if k < 41)
+
+
+def test_output_layer_jobs_match_numpy(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    ck = fe.last_complete_checkpoint(spark, folder)
+    bias, weights = _numpy_layer(folder, ck)
+    ff = pq.read_table(f"{folder}/frame_features.parquet").to_pylist()
+    want, per_split = {}, {}
+    for r in ff:
+        if r["features"] is None:
+            continue
+        z = np.array(r["features"], dtype=np.float64) @ weights.T + bias
+        pred = _greedy(list(np.argmax(z[2:], axis=1)))
+        want[r["sample_id"]] = pred
+        if r["label"] is not None:
+            l = r["label"]
+            hits = sum(a == b for a, b in zip(pred, l))
+            per_split.setdefault(r["split"], {})[r["sample_id"]] = (pred == l, hits, max(len(pred), len(l)))
+    got = {r["sample_id"]: r["predicted"] for r in fe.decode_feature_predictions(spark, folder).collect()}
+    assert got == want
+    metrics = {r["split"]: r for r in fe.evaluate_recognizer(spark, folder).collect()}
+    for split, rows in per_split.items():
+        m = metrics[split]
+        assert m["n_samples"] == len(rows)
+        assert m["n_exact"] == sum(x for x, _, _ in rows.values())
+        assert m["letter_hits"] == sum(h for _, h, _ in rows.values())
+        assert m["letter_total"] == sum(t for _, _, t in rows.values())
+
+
+def test_predicted_frames_are_softmax_of_the_layer(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    ck = fe.last_complete_checkpoint(spark, folder)
+    bias, weights = _numpy_layer(folder, ck)
+    feats = {r["sample_id"]: r["features"] for r in pq.read_table(f"{folder}/frame_features.parquet").to_pylist()
+             if r["features"] is not None}
+    out = fe.predict_frames(spark, folder).collect()
+    assert {r["sample_id"] for r in out} == set(feats)
+    for r in out:
+        z = np.array(feats[r["sample_id"]], dtype=np.float64) @ weights.T + bias
+        p = np.exp(z - z.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        np.testing.assert_allclose(np.array(r["scores"]), p, rtol=1e-4, atol=1e-7)
+
+
+def test_missing_checkpoint_weights_fail(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    with pytest.raises(ValueError):
+        fe.predict_frames(spark, folder, checkpoint_id=987654)
