@@ -23,17 +23,20 @@ def order_key(seed: int, epoch: F.Column, sample_id: F.Column) -> F.Column:
 
 
 def epoch_positions(samples: DataFrame, seed: int = 0, epochs: int = 1,
-                    sample_id: str = "sample_id") -> DataFrame:
+                    sample_id: str = "sample_id", bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
     """Every sample once per epoch with its 0-based position ``pos``.
 
     ``samples`` must hold each ``sample_id`` once. Adds ``epoch`` and ``pos``
-    (and keeps every other column).
+    (and keeps every other column). Each epoch is cut into
+    ``16 ** bucket_digits`` equal-odds buckets; raise the digits when one
+    bucket (samples / 16 ** digits rows) would be too large for one task.
+    The broadcast offsets table has ``epochs * 16 ** bucket_digits`` rows.
     """
     if epochs < 1:
         raise ValueError("epochs must be at least 1")
     rows = (samples.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
             .withColumn("_key", order_key(seed, F.col("epoch"), F.col(sample_id)))
-            .withColumn("_bucket", F.substring("_key", 1, BUCKET_DIGITS)))
+            .withColumn("_bucket", F.substring("_key", 1, bucket_digits)))
     sizes = rows.groupBy("epoch", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

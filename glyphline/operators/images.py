@@ -63,11 +63,29 @@ def _process(gray: np.ndarray, spec: PixelSpec, target_width: int | None):
     return h, w, flat
 
 
+# Upper bound on the pixel bytes one output batch holds, so wide rows (a word
+# canvas is 64 x 1280 floats) are emitted in proportionally fewer rows.
+CHUNK_BYTES = 8 << 20
+
+
+def chunk_rows(spec: PixelSpec) -> int:
+    """Rows per Arrow chunk for a spec, from its known output size."""
+    if spec.output != "pixels":
+        return CHUNK_ROWS
+    width = spec.canvas_width or (spec.size[0] if spec.size else None)
+    height = spec.size[1] if spec.size else None
+    if width is None or height is None:
+        return CHUNK_ROWS
+    return max(1, min(CHUNK_ROWS, CHUNK_BYTES // (4 * width * height)))
+
+
 def _kernel(keep: list[str], content: str, spec: PixelSpec, error_column: str | None):
+    step = chunk_rows(spec)
+
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(start, CHUNK_ROWS)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 blobs = part.column(content).to_pylist()
                 widths = part.column(spec.width_column).to_pylist() if spec.width_column else None
                 prior = part.column(error_column).to_pylist() if error_column else None

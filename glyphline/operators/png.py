@@ -55,12 +55,27 @@ def _unfilter(raw: memoryview, height: int, stride: int, bpp: int) -> np.ndarray
     return out
 
 
+# Largest image accepted, in pixels; larger declared sizes are reported as errors
+# instead of being inflated in memory.
+MAX_PIXELS = 1 << 28
+
+
 def decode_png_gray(content: bytes) -> tuple[np.ndarray, bool]:
     """Decode PNG bytes to an ``(h, w)`` uint8 gray matrix.
 
     Colour is reduced with round(0.299 R + 0.587 G + 0.114 B); alpha is
-    ignored. Returns the matrix and whether the source had colour.
+    ignored. Returns the matrix and whether the source had colour. Any
+    malformed input raises ``ValueError``.
     """
+    try:
+        return _decode(content)
+    except ValueError:
+        raise
+    except (struct.error, IndexError, KeyError, TypeError, zlib.error, OverflowError) as exc:
+        raise ValueError(f"corrupt PNG: {exc}") from None
+
+
+def _decode(content: bytes) -> tuple[np.ndarray, bool]:
     if content is None or len(content) < 8 or bytes(content[:8]) != SIGNATURE:
         raise ValueError("not a PNG image")
     buf = memoryview(content)
@@ -100,14 +115,17 @@ def decode_png_gray(content: bytes) -> tuple[np.ndarray, bool]:
         raise ValueError(f"unsupported PNG format (depth {depth}, colour type {color})")
     if interlace:
         raise ValueError("interlaced PNG is not supported")
+    if width * height > MAX_PIXELS:
+        raise ValueError(f"PNG of {width} x {height} pixels is larger than allowed")
     channels = _CHANNELS[color]
     stride = width * channels
+    expected = height * (stride + 1)
     inflater = zlib.decompressobj()
     try:
-        raw = inflater.decompress(b"".join(idat))
+        raw = inflater.decompress(b"".join(idat), expected + 1)
     except zlib.error as exc:
         raise ValueError(f"corrupt PNG data: {exc}") from None
-    if not inflater.eof or len(raw) != height * (stride + 1):
+    if not inflater.eof or len(raw) != expected:
         raise ValueError("PNG pixel data is incomplete")
     px = _unfilter(memoryview(raw), height, stride, channels).reshape(height, width, channels)
     if color == 3:

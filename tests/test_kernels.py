@@ -124,3 +124,12 @@ def test_normalize_and_layout():
     assert im.width_major(np.array([[1, 2, 3], [4, 5, 6]])).tolist() == [1, 4, 2, 5, 3, 6]
     padded = im.pad_right(np.ones((64, 128)), 1280)
     assert padded.shape == (64, 1280) and padded[:, 128:].sum() == 0
+
+
+def test_malformed_headers_raise_value_error():
+    good = encode_png_gray(np.zeros((4, 4), dtype=np.uint8))
+    short_header = good[:8] + struct.pack(">I", 5) + b"IHDR" + b"\x00" * 5 + struct.pack(">I", zlib.crc32(b"\x00" * 5, zlib.crc32(b"IHDR")))
+    with pytest.raises(ValueError):
+        decode_png_gray(short_header + good[33:])
+    with pytest.raises(ValueError):
+        decode_png_gray(good[:-12])  # no end chunk
