@@ -306,3 +306,20 @@ DECODE_LABELS_SQL = """
 SELECT DISTINCT label, label AS decoded, true AS round_trip FROM frame_features
 WHERE label IS NOT NULL AND NOT regexp_matches(label, '[^adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789]')
 """
+
+ASSEMBLE_BATCHES_SQL = """
+WITH s AS (SELECT DISTINCT sample_id, label FROM frame_features
+           WHERE split = 'train' AND features IS NOT NULL AND label IS NOT NULL
+             AND length(label) BETWEEN 1 AND 9
+             AND NOT regexp_matches(label, '[^adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789]')),
+p AS (SELECT sample_id, label, row_number() OVER (ORDER BY md5('0:0:' || sample_id), sample_id) - 1 AS pos FROM s),
+b AS (SELECT pos // 32 AS batch_id, count(*) AS n,
+             list(sample_id ORDER BY pos) AS sample_ids,
+             list(list_transform(string_split(label, ''),
+                                 lambda c: CAST(strpos('adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789', c) - 1 AS INTEGER))
+                  ORDER BY pos) AS label_ids,
+             list(CAST(30 AS INTEGER) ORDER BY pos) AS input_lengths,
+             list(CAST(length(label) AS INTEGER) ORDER BY pos) AS label_lengths
+      FROM p GROUP BY 1)
+SELECT CAST(batch_id AS BIGINT) AS batch_id, sample_ids, label_ids, input_lengths, label_lengths FROM b WHERE n = 32
+"""

@@ -519,3 +519,8 @@ SELECT {_SEG.format(i=1)} AS collection,
        count(*) AS n_files, CAST(max(length({_DROP4})) AS INTEGER) AS max_stem_length
 FROM image_files WHERE {_VISIBLE} GROUP BY 1, 2
 """
+
+WRITE_IMAGE_DATASET_SQL = f"""
+SELECT path, {_SEG.format(i=2)} AS split, {_NAME} AS file_name, length, sha256(content) AS sha256
+FROM image_files WHERE starts_with(path, '/data/ocr/plates/') AND {_VISIBLE}
+"""

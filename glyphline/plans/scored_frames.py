@@ -232,3 +232,14 @@ SELECT m.checkpoint_id, name, epoch, val_loss, accuracy, letter_accuracy
 FROM m LEFT JOIN checkpoints c USING (checkpoint_id)
 ORDER BY letter_accuracy DESC NULLS LAST, accuracy DESC NULLS LAST, m.checkpoint_id LIMIT 1
 """
+
+
+def _localize_sql(col: str) -> str:
+    from glyphline.plans.recognition import _localize_sql as loc
+    return loc(col)
+
+
+LOCALIZED_READOUT_SQL = f"""
+WITH decoded AS ({CTC_GREEDY_DECODE_SQL})
+SELECT checkpoint_id, sample_id, predicted, {_localize_sql('predicted')} AS plate_text FROM decoded
+"""

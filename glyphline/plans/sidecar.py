@@ -86,7 +86,7 @@ def upsert_entries(spark: SparkSession, entries: DataFrame, table_dir: str, batc
     are recognised by value, so re-applying them changes nothing; replaying a
     batch number rebuilds that version from the one before it.
     """
-    entries = entries.select(*ENTRY_COLUMNS).distinct()
+    entries = entries.select(*ENTRY_COLUMNS).distinct().persist()
     entry_schema = T.StructType([T.StructField(c, t) for c, t in
                                  [("file_name", T.StringType()), ("label", T.StringType()),
                                   ("annotator", T.StringType()), ("labeled_at", T.TimestampType())]])
@@ -108,6 +108,7 @@ def upsert_entries(spark: SparkSession, entries: DataFrame, table_dir: str, batc
         write_version(untouched.unionByName(merged), f"{table_dir}/summary", batch_id)
     finally:
         new.unpersist()
+        entries.unpersist()
 
 
 def read_label_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -66,10 +66,14 @@ def upsert_windows(table_dir: str, keys: list[str], schema):
     """
     def apply(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.select(*schema.names)
-        old = read_latest(spark, table_dir, schema, below=batch_id)
-        keep = old.join(updates.select(*keys), keys, "left_anti")
-        write_version(keep.unionByName(updates), table_dir, batch_id)
+        # The batch is used twice (its keys and its rows); compute it once.
+        updates = updates.select(*schema.names).persist()
+        try:
+            old = read_latest(spark, table_dir, schema, below=batch_id)
+            keep = old.join(updates.select(*keys), keys, "left_anti")
+            write_version(keep.unionByName(updates), table_dir, batch_id)
+        finally:
+            updates.unpersist()
     return apply
 
 

@@ -50,6 +50,8 @@ CASES = [
     (sf.checkpoint_sweep, sf.CHECKPOINT_SWEEP_SQL), (sf.train_test_gap, sf.TRAIN_TEST_GAP_SQL),
     (sf.best_checkpoint, sf.BEST_CHECKPOINT_SQL),
     (rst.dedupe_recognition_log, rec.DEDUPE_RECOGNITION_LOG_SQL),
+    (fe.assemble_batches, fe.ASSEMBLE_BATCHES_SQL), (sf.localized_readout, sf.LOCALIZED_READOUT_SQL),
+    (img.write_image_dataset, img.WRITE_IMAGE_DATASET_SQL),
     (rst.stream_accuracy_windows, rec.STREAM_ACCURACY_WINDOWS_SQL),
     (rst.stream_latency_by_checkpoint, rec.STREAM_LATENCY_BY_CHECKPOINT_SQL),
 ]
@@ -206,3 +208,44 @@ def test_missing_checkpoint_weights_fail(spark, data_root):
     folder = os.path.join(data_root, "odd")
     with pytest.raises(ValueError):
         fe.predict_frames(spark, folder, checkpoint_id=987654)
+
+
+def test_full_batch_steps_match_a_numpy_run(spark, data_root):
+    from glyphline.operators.ctc_math import ctc_loss_and_grad, softmax
+    from glyphline.plans import training as tr
+    folder = os.path.join(data_root, "odd")
+    init = fe.warm_start_checkpoint(spark, folder)
+    bias, weights = _numpy_layer(folder, init)
+    alphabet = "adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789"
+    rows = {}
+    for r in pq.read_table(f"{folder}/frame_features.parquet").to_pylist():
+        lab = r["label"]
+        if (r["split"] == "train" and r["features"] is not None and lab is not None and 1 <= len(lab) <= 9
+                and all(c in alphabet for c in lab)):
+            rows[r["sample_id"]] = (np.array(r["features"], dtype=np.float64), [alphabet.index(c) for c in lab])
+    theta = np.concatenate([bias[:, None], weights], axis=1)
+    acc_g = np.zeros_like(theta)
+    acc_u = np.zeros_like(theta)
+
+    def loss_and_grad(theta):
+        total, grad = 0.0, np.zeros_like(theta)
+        for f, ids in rows.values():
+            y = softmax(f @ theta[:, 1:].T + theta[:, 0])
+            nll, g, _ = ctc_loss_and_grad(y[None, 2:], np.array([ids]), 41)
+            total += nll[0]
+            grad[:, 0] += g[0].sum(axis=0)
+            grad[:, 1:] += g[0].T @ f[2:]
+        return total / len(rows), grad / len(rows)
+
+    want = []
+    for step in range(6):
+        loss, g = loss_and_grad(theta)
+        want.append(loss)
+        if step < 5:
+            acc_g = 0.95 * acc_g + 0.05 * g ** 2
+            u = g * np.sqrt(acc_u + 1e-6) / np.sqrt(acc_g + 1e-6)
+            theta = theta - u
+            acc_u = 0.95 * acc_u + 0.05 * u ** 2
+    got = [r["mean_loss"] for r in sorted(tr.ctc_head_full_batch_steps(spark, folder).collect(), key=lambda r: r["step"])]
+    np.testing.assert_allclose(got, want, rtol=1e-9)
+    assert all(b < a for a, b in zip(got, got[1:]))
