@@ -81,7 +81,7 @@ def chars(s: Column | str) -> Column:
 def adjacent_repeats(s: Column | str) -> Column:
     """Number of positions i where character i equals character i + 1."""
     cs = chars(s)
-    return F.size(F.filter(cs, lambda c, i: (i > 0) & (c == F.get(cs, i - 1))))
+    return F.when(_col(s).isNotNull(), F.size(F.filter(cs, lambda c, i: (i > 0) & (c == F.get(cs, i - 1)))))
 
 
 def encode_ids(label: Column | str, alphabet: str) -> Column:

@@ -18,9 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def letter_hits(predicted: Column | str, label: Column | str) -> Column:
-    """Positions where both strings hold the same character."""
-    pairs = F.zip_with(chars(predicted), chars(label), lambda a, b: a == b)
-    return F.size(F.filter(pairs, lambda x: x))
+    """Positions where both strings hold the same character; NULL when either is NULL."""
+    p, l = _col(predicted), _col(label)
+    pairs = F.zip_with(chars(p), chars(l), lambda a, b: a == b)
+    return F.when(p.isNotNull() & l.isNotNull(), F.size(F.filter(pairs, lambda x: x)))
 
 
 def letter_total(predicted: Column | str, label: Column | str) -> Column:

@@ -1,11 +1 @@
-"""Operators that run Python on executors (Arrow batches and NumPy).
-
-Their kernels are pickled by value, so executors need numpy and pyarrow but
-not this package installed.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__.rsplit(".", 1)[0]])
+"""Operators that run Python on executors: Arrow batches processed with NumPy."""
