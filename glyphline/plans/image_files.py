@@ -475,11 +475,19 @@ def write_renamed_plates(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 
 
 def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write each padded word canvas as a PNG under its original file name."""
+    """Write each padded word canvas as a PNG under its original file name.
+
+    Names repeat across folders, so for each name only the file with the
+    greatest path is written, as in the flattened dataset; the returned rows
+    say which file each written canvas came from.
+    """
     from glyphline.sources.sinks import write_png_images
     canvas = pad_word_canvas(spark, data_dir).withColumn("file_name", L.file_name("path"))
-    write_png_images(canvas.filter(F.col("error").isNull()), out_dir)
-    return canvas.drop("file_name")
+    good = canvas.filter(F.col("error").isNull())
+    winners = good.groupBy("file_name").agg(F.max("path").alias("path"))
+    chosen = good.join(winners, ["file_name", "path"], "left_semi")
+    write_png_images(chosen, out_dir)
+    return chosen.drop("file_name")
 
 SCAN_IMAGES_SQL = f"""
 SELECT CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '/data/ocr/plates/train/b000000' THEN 'train'
