@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from glyphline.config import (INPUT_LENGTH, LABEL_WIDTH, PLATE_ALPHABET, TRAIN_BATCH,
                               VALIDATION_BATCH)
 from glyphline.functions.decode import with_greedy_text
-from glyphline.functions.labels import chars, decode_ids, encode_ids
-from glyphline.functions.scoring import accuracy_aggs, ratio, with_ratios, with_scores
+from glyphline.functions.labels import decode_ids, encode_ids
+from glyphline.functions.scoring import ratio, with_ratios, with_scores
 from glyphline.operators.batching import assemble, epoch_positions
 from glyphline.operators.frames import load_output_layer, score_features
 from glyphline.sources.tables import CHECKPOINTS, FRAME_FEATURES, HEAD_WEIGHTS, read_table
@@ -31,10 +30,6 @@ def samples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return ff.distinct()
 
 
-def in_alphabet(label: str = "label", alphabet: str = PLATE_ALPHABET) -> F.Column:
-    return encode_ids(label, alphabet).isNotNull()
-
-
 def training_samples(spark: SparkSession, data_dir: str, split: str = "train",
                      max_length: int = LABEL_WIDTH, with_features: bool = True) -> DataFrame:
     """Samples a model can train on: features present, label of 1..max_length encodable characters."""
@@ -243,11 +238,6 @@ def evaluate_recognizer(spark: SparkSession, data_dir: str, checkpoint_id: int |
     return out
 
 
-PREDICTION_SCHEMA = T.StructType([
-    T.StructField("sample_id", T.LongType()), T.StructField("split", T.StringType()),
-    T.StructField("label", T.StringType()), T.StructField("predicted", T.StringType()),
-])
-
 # DuckDB statements for the label and batching jobs, over views named like the tables.
 ENCODE_LABELS_SQL = """
 SELECT label,
