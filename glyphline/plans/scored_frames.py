@@ -39,33 +39,56 @@ def decoded_frames(spark: SparkSession, data_dir: str, labelled: bool = False,
     return with_best_path_text(fs).drop("scores").distinct()
 
 
+def write_decoded_frames(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Decode every scored sample once and keep the text, partitioned by checkpoint.
+
+    The reports below accept this table as ``decoded``, so a set of reports
+    reads the small decoded rows instead of decoding every score matrix again.
+    """
+    decoded_frames(spark, data_dir).write.mode("overwrite").partitionBy("checkpoint_id").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def _decoded(spark: SparkSession, data_dir: str, decoded: DataFrame | None, labelled: bool = False,
+             split: str | None = None) -> DataFrame:
+    if decoded is None:
+        return decoded_frames(spark, data_dir, labelled=labelled, split=split)
+    if labelled:
+        decoded = decoded.filter(F.col("label").isNotNull())
+    if split is not None:
+        decoded = decoded.filter(F.col("split") == split)
+    return decoded
+
+
 def ctc_greedy_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-path text of every scored sample: skip two frames, merge repeats, drop blanks."""
     return decoded_frames(spark, data_dir).select(*KEY, "split", "label", "predicted")
 
 
-def localized_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+def localized_readout(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None) -> DataFrame:
     """Best-path text of every scored plate, and that text rendered in Korean."""
-    d = decoded_frames(spark, data_dir)
+    d = _decoded(spark, data_dir, decoded)
     return d.select(*KEY, "predicted", localize("predicted").alias("plate_text"))
 
 
-def accuracy_by_label_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_label_length(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None) -> DataFrame:
     """Exact and letter accuracy per checkpoint and true-label length."""
-    d = with_scores(decoded_frames(spark, data_dir, labelled=True))
+    d = with_scores(_decoded(spark, data_dir, decoded, labelled=True))
     d = d.withColumn("label_length", F.length("label").cast("int"))
     return with_ratios(d.groupBy("checkpoint_id", "label_length").agg(*accuracy_aggs()))
 
 
-def checkpoint_metrics(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+def checkpoint_metrics(spark: SparkSession, data_dir: str, split: str | None = None,
+                       decoded: DataFrame | None = None) -> DataFrame:
     """Per checkpoint: counts, exact and letter accuracy of the decoded frames."""
-    d = with_scores(decoded_frames(spark, data_dir, labelled=True, split=split))
+    d = with_scores(_decoded(spark, data_dir, decoded, labelled=True, split=split))
     return with_ratios(d.groupBy("checkpoint_id").agg(*accuracy_aggs()))
 
 
-def best_checkpoint(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
+def best_checkpoint(spark: SparkSession, data_dir: str, split: str = "test",
+                    decoded: DataFrame | None = None) -> DataFrame:
     """The checkpoint with the best letter accuracy on ``split`` (then accuracy, then id)."""
-    m = checkpoint_metrics(spark, data_dir, split)
+    m = checkpoint_metrics(spark, data_dir, split, decoded)
     best = (m.orderBy(F.col("letter_accuracy").desc_nulls_last(), F.col("accuracy").desc_nulls_last(),
                       F.col("checkpoint_id").asc()).limit(1))
     ck = read_table(spark, data_dir, CHECKPOINTS, "checkpoint_id", "name", "epoch", "val_loss")
@@ -80,7 +103,7 @@ def weight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_sweep(spark: SparkSession, data_dir: str, split: str = "test",
-                     start: int = 0, drop_last: int = 0) -> DataFrame:
+                     start: int = 0, drop_last: int = 0, decoded: DataFrame | None = None) -> DataFrame:
     """Accuracy of a range of saved checkpoints, ordered by name, on the same samples.
 
     The folder listing is small and fixed in size, so numbering it by name is
@@ -90,7 +113,7 @@ def checkpoint_sweep(spark: SparkSession, data_dir: str, split: str = "test",
     numbered = (cands.withColumn("position", (F.row_number().over(Window.orderBy("name")) - 1).cast("int"))
                 .withColumn("n_cands", F.count(F.lit(1)).over(Window.partitionBy())))
     kept = numbered.filter((F.col("position") >= start) & (F.col("position") < F.col("n_cands") - drop_last))
-    m = checkpoint_metrics(spark, data_dir, split)
+    m = checkpoint_metrics(spark, data_dir, split, decoded)
     out = kept.join(m, "checkpoint_id", "left")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in
               ["n_samples", "n_exact", "letter_hits", "letter_total"]}
@@ -100,9 +123,9 @@ def checkpoint_sweep(spark: SparkSession, data_dir: str, split: str = "test",
         "accuracy", "letter_accuracy")
 
 
-def train_test_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_gap(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None) -> DataFrame:
     """Exact-match accuracy on training against test samples, per checkpoint."""
-    d = with_scores(decoded_frames(spark, data_dir, labelled=True))
+    d = with_scores(_decoded(spark, data_dir, decoded, labelled=True))
     is_train, is_test = F.col("split") == "train", F.col("split") == "test"
     g = d.groupBy("checkpoint_id").agg(
         F.count_if(is_train).alias("n_train"), F.count_if(is_test).alias("n_test"),

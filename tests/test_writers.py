@@ -83,3 +83,14 @@ def test_report_lines_are_written_per_run(spark, data_root, tmp_path):
     rec.write_prediction_report(report, out)
     written = spark.read.text(out).collect()
     assert sorted(r["value"] for r in written) == sorted(r["line"] for r in report.collect() if r["line"] is not None)
+
+
+def test_reports_from_a_decoded_table_equal_the_direct_ones(spark, data_root, tmp_path):
+    from glyphline.plans import scored_frames as sf
+    folder = _odd(data_root)
+    decoded = sf.write_decoded_frames(spark, folder, str(tmp_path / "decoded"))
+    for job in (sf.localized_readout, sf.accuracy_by_label_length, sf.best_checkpoint, sf.checkpoint_sweep,
+                sf.train_test_gap):
+        direct = job(spark, folder)
+        reused = job(spark, folder, decoded=decoded).select(*direct.columns)
+        assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, reused.collect())), job.__name__
