@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from glyphline.functions.labels import file_name as file_name_of
 from glyphline.functions.labels import label_drop4
 from glyphline.sources.tables import IMAGE_FILES, LABEL_SIDECAR, read_table
-from glyphline.sources.versioned import read_latest, write_version
+from glyphline.sources.versioned import latest_version, read_latest, write_version
 
 ENTRY_COLUMNS = ["file_name", "label", "annotator", "labeled_at"]
 
@@ -37,32 +37,29 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def summarize(entries: DataFrame) -> DataFrame:
-    """Summary per file name of a set of *distinct* entry rows.
+    """Summary per file name of a set of *distinct* entry rows."""
+    return combine(entries.select("file_name", F.lit(1).cast("long").alias("n_entries"), "labeled_at",
+                                  F.col("label").alias("lo"), F.col("label").alias("hi")))
+
+
+def combine(*summaries: DataFrame) -> DataFrame:
+    """Merge summaries of disjoint entry sets into one row per file name.
 
     Two grouped aggregates and no join: per (file name, time) the entry count
-    and the smallest and greatest non-NULL label, then per file name the
-    total count and the latest time that has a label.
+    and the smallest and greatest label, then per file name the total count
+    and the latest time that has a label.
     """
-    at_time = (entries.groupBy("file_name", "labeled_at")
-               .agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")))
+    u = summaries[0].select(*SUMMARY_SCHEMA.names)
+    for other in summaries[1:]:
+        u = u.unionByName(other.select(*SUMMARY_SCHEMA.names))
+    at_time = (u.groupBy("file_name", "labeled_at")
+               .agg(F.sum("n_entries").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")))
     labelled = F.when(F.col("lo").isNotNull(), F.struct("labeled_at", "lo", "hi"))
     return (at_time.groupBy("file_name")
             .agg(F.sum("n").alias("n_entries"), F.max(labelled).alias("w"))
             .select("file_name", "n_entries", "w.labeled_at", "w.lo", "w.hi"))
 
 
-def combine(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two summaries (of disjoint entry sets) per file name."""
-    u = a.select(*SUMMARY_SCHEMA.names).unionByName(b.select(*SUMMARY_SCHEMA.names))
-    tmax = (u.groupBy("file_name")
-            .agg(F.sum("n_entries").alias("n_entries"), F.max("labeled_at").alias("t")))
-    at = (u.join(tmax.select("file_name", "t"), "file_name")
-          .filter(F.col("labeled_at") == F.col("t"))
-          .groupBy("file_name").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    return (tmax.join(at, "file_name", "left")
-            .select("file_name", "n_entries", F.col("t").alias("labeled_at"), "lo", "hi"))
-
-
 def current_labels(summary: DataFrame) -> DataFrame:
     """The public view of a summary: label, labeled_at, n_entries and conflict."""
     agree = F.col("lo") == F.col("hi")
@@ -78,42 +75,81 @@ def merge_sidecar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_labels(summarize(entries))
 
 
-def upsert_entries(spark: SparkSession, entries: DataFrame, table_dir: str, batch_id: int) -> None:
+# A persistent label table is append-only:
+#   entries/batch=<n>   the entries first seen in batch n
+#   parts/batch=<n>     the summary of those entries
+#   base/v=<n>          optional compaction of every part up to batch n
+# Batch n rewrites only its own two folders, so a replay replaces its first
+# attempt, and its cost follows the batch, not the table.
+
+ENTRY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("label", T.StringType()),
+                             T.StructField("annotator", T.StringType()),
+                             T.StructField("labeled_at", T.TimestampType())])
+
+
+def _batches(spark: SparkSession, folder: str, schema: T.StructType, below: int | None = None,
+             above: int | None = None) -> DataFrame:
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(folder)
+    if below is not None:
+        df = df.filter(F.col("batch") < below)
+    if above is not None:
+        df = df.filter(F.col("batch") > above)
+    return df.drop("batch")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert_entries(spark: SparkSession, entries: DataFrame, table_dir: str, batch_id: int,
+                   already_new: bool = False) -> None:
     """Fold a batch of entries into the persistent label table at ``table_dir``.
 
-    The table keeps every distinct entry (``entries/``) and the summary per
-    file name (``summary/``), both as numbered versions. Entries already seen
-    are recognised by value, so re-applying them changes nothing; replaying a
-    batch number rebuilds that version from the one before it.
+    Entries already in the table are recognised by value and ignored, so
+    re-applying them changes nothing; pass ``already_new`` when the caller
+    has removed them (a stream does, with its deduplication state).
+    Replaying a batch number replaces what its earlier attempt wrote.
     """
-    entries = entries.select(*ENTRY_COLUMNS).distinct().persist()
-    entry_schema = T.StructType([T.StructField(c, t) for c, t in
-                                 [("file_name", T.StringType()), ("label", T.StringType()),
-                                  ("annotator", T.StringType()), ("labeled_at", T.TimestampType())]])
-    seen = read_latest(spark, f"{table_dir}/entries", entry_schema, below=batch_id)
-    touched = entries.select("file_name").distinct()
-    seen_here = seen.join(touched, "file_name", "left_semi")
-    # Entries may hold NULLs, so "already seen" compares null-safely.
-    same = [entries[c].eqNullSafe(seen_here[c]) for c in ENTRY_COLUMNS]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    new = entries.join(seen_here, cond, "left_anti")
-    new = new.persist()
+    entries = entries.select(*ENTRY_COLUMNS).distinct()
+    if not already_new:
+        touched = entries.select("file_name").distinct()
+        seen = _batches(spark, f"{table_dir}/entries", ENTRY_SCHEMA, below=batch_id)
+        seen = seen.join(touched, "file_name", "left_semi")
+        # Entries may hold NULLs, so "already seen" compares null-safely.
+        same = [entries[c].eqNullSafe(seen[c]) for c in ENTRY_COLUMNS]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        entries = entries.join(seen, cond, "left_anti")
+    entries = entries.persist()
     try:
-        write_version(seen.unionByName(new), f"{table_dir}/entries", batch_id)
-        old = read_latest(spark, f"{table_dir}/summary", SUMMARY_SCHEMA, below=batch_id)
-        merged = combine(old.join(touched, "file_name", "left_semi"), summarize(new))
-        untouched = old.join(touched, "file_name", "left_anti")
-        write_version(untouched.unionByName(merged), f"{table_dir}/summary", batch_id)
+        entries.write.mode("overwrite").parquet(f"{table_dir}/entries/batch={batch_id}")
+        summarize(entries).write.mode("overwrite").parquet(f"{table_dir}/parts/batch={batch_id}")
     finally:
-        new.unpersist()
         entries.unpersist()
 
 
+def _summary(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    base_v = latest_version(spark, f"{table_dir}/base", below=None if upto is None else upto + 1)
+    parts = _batches(spark, f"{table_dir}/parts", SUMMARY_SCHEMA,
+                     below=None if upto is None else upto + 1, above=base_v)
+    if base_v is None:
+        return combine(parts)
+    return combine(read_latest(spark, f"{table_dir}/base", SUMMARY_SCHEMA, below=base_v + 1), parts)
+
+
+def compact_label_table(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Fold every part up to ``batch_id`` into one base version, so reads stay short."""
+    write_version(_summary(spark, table_dir, upto=batch_id), f"{table_dir}/base", batch_id)
+
+
 def read_label_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current labels of a persistent label table."""
-    return current_labels(read_latest(spark, f"{table_dir}/summary", SUMMARY_SCHEMA))
+    return current_labels(_summary(spark, table_dir))
 
 
 def attach_sidecar_labels(spark: SparkSession, data_dir: str) -> DataFrame:

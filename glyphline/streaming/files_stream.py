@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphline.plans.image_files import training_table
-from glyphline.plans.sidecar import read_label_table, upsert_entries
+from glyphline.plans.sidecar import ENTRY_COLUMNS, compact_label_table, read_label_table, upsert_entries
 from glyphline.session import new_state_dir
 from glyphline.sources.tables import IMAGE_FILES, LABEL_SIDECAR, stream_table
 
@@ -24,11 +24,21 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def label_upserts_to(spark: SparkSession, entries: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Fold each micro-batch of side-car entries into the label table at ``table_dir``."""
+def label_upserts_to(spark: SparkSession, entries: DataFrame, table_dir: str, checkpoint: str,
+                     compact_every: int = 50) -> None:
+    """Fold each micro-batch of side-car entries into the label table at ``table_dir``.
+
+    The stream's own deduplication state (kept in the checkpoint) drops
+    entries seen in earlier batches, so each batch appends only new entries
+    and their partial summary; every ``compact_every`` batches the parts are
+    folded into one base version.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_entries(batch.sparkSession, batch, table_dir, batch_id)
-    _run(entries.writeStream.foreachBatch(apply), checkpoint)
+        upsert_entries(batch.sparkSession, batch, table_dir, batch_id, already_new=True)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_label_table(batch.sparkSession, table_dir, batch_id)
+    new_entries = entries.select(*ENTRY_COLUMNS).dropDuplicates()
+    _run(new_entries.writeStream.foreachBatch(apply), checkpoint)
 
 
 def stream_label_upserts(spark: SparkSession, data_dir: str, table_dir: str | None = None,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from glyphline.operators.batching import assemble, epoch_positions
-from glyphline.plans.sidecar import ENTRY_COLUMNS, current_labels, read_label_table, summarize, upsert_entries
+from glyphline.plans.sidecar import (ENTRY_COLUMNS, compact_label_table, current_labels, read_label_table,
+                                     summarize, upsert_entries)
 
 
 def test_epoch_order_is_a_seeded_permutation_independent_of_partitions(spark):
@@ -65,6 +66,8 @@ def test_upserts_in_batches_equal_one_merge(spark, tmp_path, order):
     for batch_id, i in enumerate(order):
         upsert_entries(spark, _entries(spark, chunks[i]), table, batch_id)
     upsert_entries(spark, _entries(spark, chunks[order[0]]), table, len(order))  # the same entries again
+    upsert_entries(spark, _entries(spark, chunks[order[1]]), table, 1)  # batch 1 replayed
+    compact_label_table(spark, table, 1)
     got = sorted(tuple(r) for r in read_label_table(spark, table).collect())
     want = sorted(tuple(r) for r in current_labels(summarize(_entries(spark, ENTRIES).distinct())).collect())
     assert got == want
