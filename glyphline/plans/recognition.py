@@ -297,7 +297,8 @@ FROM (SELECT DISTINCT ON (log_id) * FROM recognition_log)
 """
 
 
-def _localize_sql(col: str) -> str:
+def localize_sql(col: str) -> str:
+    """DuckDB expression rendering a plate column in Korean, like ``functions.plates.localize``."""
     from glyphline.config import region_map, syllable_map
     regions = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in region_map().items())
     syll = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in syllable_map().items())
@@ -308,13 +309,13 @@ def _localize_sql(col: str) -> str:
 
 
 LOCALIZE_PLATES_SQL = f"""
-SELECT plate, {_localize_sql('plate')} AS localized FROM (
+SELECT plate, {localize_sql('plate')} AS localized FROM (
   SELECT predicted AS plate FROM recognition_log WHERE predicted IS NOT NULL
   UNION SELECT label FROM recognition_log WHERE label IS NOT NULL)
 """
 
 PREDICTION_REPORT_SQL = PREDICTION_REPORT_SQL_TEMPLATE.format(
-    loc_p=_localize_sql("predicted"), loc_l=_localize_sql("label"))
+    loc_p=localize_sql("predicted"), loc_l=localize_sql("label"))
 
 # The stream jobs' final tables, stated over the whole log.
 DEDUPE_RECOGNITION_LOG_SQL = """

@@ -17,6 +17,7 @@ from glyphline.functions.labels import encode_ids
 from glyphline.functions.plates import localize
 from glyphline.functions.scoring import accuracy_aggs, ratio, with_ratios, with_scores
 from glyphline.operators.frames import ctc_loss_rows
+from glyphline.plans.recognition import localize_sql
 from glyphline.sources.tables import CHECKPOINTS, FRAME_SCORES, read_table
 
 KEY = ["checkpoint_id", "sample_id"]
@@ -257,12 +258,7 @@ ORDER BY letter_accuracy DESC NULLS LAST, accuracy DESC NULLS LAST, m.checkpoint
 """
 
 
-def _localize_sql(col: str) -> str:
-    from glyphline.plans.recognition import _localize_sql as loc
-    return loc(col)
-
-
 LOCALIZED_READOUT_SQL = f"""
 WITH decoded AS ({CTC_GREEDY_DECODE_SQL})
-SELECT checkpoint_id, sample_id, predicted, {_localize_sql('predicted')} AS plate_text FROM decoded
+SELECT checkpoint_id, sample_id, predicted, {localize_sql('predicted')} AS plate_text FROM decoded
 """
