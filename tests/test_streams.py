@@ -12,6 +12,25 @@ from glyphline.streaming import files_stream as fst
 from glyphline.streaming import recognition_stream as rst
 
 
+def _spread_log(folder, tmp_path, late_share=0.05):
+    """The odd log with its lines spread over 48 hours (test-made times), written
+    in arrival order: by time, except a share of lines that arrive three hours late."""
+    import datetime as dt
+    import pyarrow as pa
+    log = pq.read_table(f"{folder}/recognition_log.parquet")
+    ids = log.column("log_id").to_numpy()
+    hours = np.abs(ids) % 48
+    times = [t + dt.timedelta(hours=int(h)) for t, h in zip(log.column("logged_at").to_pylist(), hours)]
+    log = log.set_column(log.schema.get_field_index("logged_at"), "logged_at",
+                         pa.array(times, type=log.schema.field("logged_at").type))
+    late = (np.abs(ids) % 997) < late_share * 997
+    arrival = np.array([t.timestamp() for t in times]) + np.where(late, 3 * 3600, 0)
+    log = log.take(np.argsort(arrival, kind="stable"))
+    src = tmp_path / "spread.parquet"
+    pq.write_table(log, src)
+    return str(src)
+
+
 def _arrivals(src, landing, parts):
     """Yield after copying each slice of ``src`` into ``landing`` as a new file."""
     table = pq.read_table(src)
@@ -23,14 +42,22 @@ def _arrivals(src, landing, parts):
 
 def test_accuracy_windows_count_each_line_once_across_restarts(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
+    src = _spread_log(folder, tmp_path)
     landing = tmp_path / "recognition_log.parquet"
     table, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt")
-    for _ in _arrivals(f"{folder}/recognition_log.parquet", landing, 3):
+    for _ in _arrivals(src, landing, 5):
         source = spark.readStream.schema(SCHEMAS["recognition_log"]).parquet(str(landing))
         got = rst.run_window_table(spark, rst.accuracy_windows(source), ["window_start", "checkpoint_name"],
                                    table, ckpt)
-    once = rst.stream_accuracy_windows(spark, folder)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, once.collect()))
+    single = tmp_path / "single" / "recognition_log.parquet"
+    single.mkdir(parents=True)
+    pq.write_table(pq.read_table(src), single / "all.parquet")
+    source = spark.readStream.schema(SCHEMAS["recognition_log"]).parquet(str(single))
+    once = rst.run_window_table(spark, rst.accuracy_windows(source), ["window_start", "checkpoint_name"],
+                                str(tmp_path / "once"), str(tmp_path / "ckpt-once"))
+    got, once = sorted(map(tuple, got.collect())), sorted(map(tuple, once.collect()))
+    assert len(once) > 10
+    assert got == once
 
 
 def test_latency_windows_across_restarts(spark, data_root, tmp_path):
@@ -69,3 +96,35 @@ def test_image_ingest_across_restarts_equals_the_batch_table(spark, data_root, t
     want = img.prepare_training_table(spark, folder).select("path", "label", "label_ids", "error").collect()
     assert sorted(map(tuple, map(lambda r: (r[0], r[1], tuple(r[2] or ()), r[3] is None), got))) == \
         sorted(map(tuple, map(lambda r: (r[0], r[1], tuple(r[2] or ()), r[3] is None), want)))
+
+
+def test_final_only_windows_are_emitted_once_with_final_figures(spark, data_root, tmp_path):
+    import datetime as dt
+    import pyarrow as pa
+    folder = os.path.join(data_root, "odd")
+    log = pq.read_table(f"{folder}/recognition_log.parquet")
+    # Spread the lines over 48 hours (test-made times), keeping repeated lines equal.
+    hours = np.abs(log.column("log_id").to_numpy()) % 48
+    times = [t + dt.timedelta(hours=int(h)) for t, h in zip(log.column("logged_at").to_pylist(), hours)]
+    log = log.set_column(log.schema.get_field_index("logged_at"), "logged_at",
+                         pa.array(times, type=log.schema.field("logged_at").type))
+    log = log.sort_by("logged_at")
+    src = tmp_path / "spread.parquet"
+    pq.write_table(log, src)
+    landing = tmp_path / "recognition_log.parquet"
+    final, ckpt = str(tmp_path / "final"), str(tmp_path / "ckpt")
+    for _ in _arrivals(str(src), landing, 4):
+        source = spark.readStream.schema(SCHEMAS["recognition_log"]).parquet(str(landing))
+        got = rst.run_window_table(spark, rst.accuracy_windows(source), ["window_start", "checkpoint_name"],
+                                   final, ckpt, final_only=True)
+    emitted = got.collect()
+    assert emitted
+    keys = [(r["window_start"], r["checkpoint_name"]) for r in emitted]
+    assert len(keys) == len(set(keys))
+    source = spark.readStream.schema(SCHEMAS["recognition_log"]).parquet(str(landing))
+    complete = rst.run_window_table(spark, rst.accuracy_windows(source), ["window_start", "checkpoint_name"],
+                                    str(tmp_path / "all"), str(tmp_path / "ckpt2"))
+    complete = {(r["window_start"], r["checkpoint_name"]): tuple(r) for r in complete.collect()}
+    assert len(complete) > len(emitted)
+    for r in emitted:
+        assert complete[(r["window_start"], r["checkpoint_name"])] == tuple(r)
