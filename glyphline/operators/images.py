@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from glyphline.operators import image_math as im
 from glyphline.operators.arrow_util import CHUNK_ROWS, list_array
-from glyphline.operators.png import decode_png_gray
+from glyphline.operators.png import decode_png_gray, png_shape
 
 
 @dataclass(frozen=True)
@@ -96,9 +96,13 @@ def _kernel(keep: list[str], content: str, spec: PixelSpec, error_column: str |
                         err = prior[i]
                     else:
                         try:
-                            gray, color = decode_png_gray(blob)
                             if spec.output == "none":
-                                h, w = gray.shape
+                                h, w, color = png_shape(blob)
+                                gray = None
+                            else:
+                                gray, color = decode_png_gray(blob)
+                            if spec.output == "none":
+                                pass
                             elif spec.output == "data":
                                 h, w = gray.shape
                                 out = gray.tobytes()

@@ -67,15 +67,28 @@ def decode_png_gray(content: bytes) -> tuple[np.ndarray, bool]:
     ignored. Returns the matrix and whether the source had colour. Any
     malformed input raises ``ValueError``.
     """
+    return _guarded(content, pixels=True)
+
+
+def png_shape(content: bytes) -> tuple[int, int, bool]:
+    """Height, width and colour of a PNG that decodes completely.
+
+    The pixel stream is inflated and its length checked, exactly as for
+    decoding, but not unfiltered or converted to gray.
+    """
+    return _guarded(content, pixels=False)
+
+
+def _guarded(content: bytes, pixels: bool):
     try:
-        return _decode(content)
+        return _decode(content, pixels)
     except ValueError:
         raise
     except (struct.error, IndexError, KeyError, TypeError, zlib.error, OverflowError) as exc:
         raise ValueError(f"corrupt PNG: {exc}") from None
 
 
-def _decode(content: bytes) -> tuple[np.ndarray, bool]:
+def _decode(content: bytes, pixels: bool = True):
     if content is None or len(content) < 8 or bytes(content[:8]) != SIGNATURE:
         raise ValueError("not a PNG image")
     buf = memoryview(content)
@@ -127,6 +140,10 @@ def _decode(content: bytes) -> tuple[np.ndarray, bool]:
         raise ValueError(f"corrupt PNG data: {exc}") from None
     if not inflater.eof or len(raw) != expected:
         raise ValueError("PNG pixel data is incomplete")
+    if color == 3 and palette is None:
+        raise ValueError("palette PNG without PLTE")
+    if not pixels:
+        return height, width, color in (2, 3, 6)
     px = _unfilter(memoryview(raw), height, stride, channels).reshape(height, width, channels)
     if color == 3:
         if palette is None:

@@ -133,3 +133,13 @@ def test_malformed_headers_raise_value_error():
         decode_png_gray(short_header + good[33:])
     with pytest.raises(ValueError):
         decode_png_gray(good[:-12])  # no end chunk
+
+
+def test_shape_only_reading_agrees_with_decoding():
+    from glyphline.operators.png import png_shape
+    img = (np.arange(12 * 7) % 256).astype(np.uint8).reshape(7, 12)
+    png = encode_png_gray(img)
+    assert png_shape(png) == (7, 12, False)
+    assert png_shape(_png(1, 1, 2, [[1, 2, 3]])) == (1, 1, True)
+    with pytest.raises(ValueError):
+        png_shape(png[:-20])

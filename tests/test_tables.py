@@ -249,3 +249,37 @@ def test_full_batch_steps_match_a_numpy_run(spark, data_root):
     got = [r["mean_loss"] for r in sorted(tr.ctc_head_full_batch_steps(spark, folder).collect(), key=lambda r: r["step"])]
     np.testing.assert_allclose(got, want, rtol=1e-9)
     assert all(b < a for a, b in zip(got, got[1:]))
+
+
+def test_image_size_profile_matches_a_python_count(spark, data_root):
+    from glyphline.operators.png import decode_png_gray
+    folder = os.path.join(data_root, "odd")
+    want = {}
+    for r in pq.read_table(f"{folder}/image_files.parquet").to_pylist():
+        parts = r["path"].split("/")
+        key = (parts[3], parts[4])
+        w = want.setdefault(key, {"n_files": 0, "n_hidden": 0, "n_empty": 0, "n_undecodable": 0, "n_color": 0,
+                                  "widths": [], "heights": [], "total_bytes": 0})
+        w["n_files"] += 1
+        w["total_bytes"] += r["length"]
+        w["n_hidden"] += parts[-1][:1] in ("_", ".")
+        if r["length"] == 0:
+            w["n_empty"] += 1
+            continue
+        try:
+            gray, color = decode_png_gray(r["content"])
+        except ValueError:
+            w["n_undecodable"] += 1
+            continue
+        w["n_color"] += color
+        w["heights"].append(gray.shape[0])
+        w["widths"].append(gray.shape[1])
+    got = {(r["collection"], r["split"]): r for r in img.image_size_profile(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        for c in ("n_files", "n_hidden", "n_empty", "n_undecodable", "n_color", "total_bytes"):
+            assert g[c] == w[c], (key, c)
+        assert (g["min_width"], g["max_width"]) == (min(w["widths"]), max(w["widths"]))
+        assert (g["min_height"], g["max_height"]) == (min(w["heights"]), max(w["heights"]))
+        assert g["mean_width"] == pytest.approx(np.mean(w["widths"]))
