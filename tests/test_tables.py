@@ -283,3 +283,87 @@ def test_image_size_profile_matches_a_python_count(spark, data_root):
         assert (g["min_width"], g["max_width"]) == (min(w["widths"]), max(w["widths"]))
         assert (g["min_height"], g["max_height"]) == (min(w["heights"]), max(w["heights"]))
         assert g["mean_width"] == pytest.approx(np.mean(w["widths"]))
+
+
+def test_decoded_pixels_match_the_python_decoder(spark, data_root):
+    from glyphline.operators.png import decode_png_gray
+    folder = os.path.join(data_root, "odd")
+    raw = {r["path"]: r for r in pq.read_table(f"{folder}/image_files.parquet").to_pylist()}
+    got = {r["path"]: r for r in img.decode_images(spark, folder).collect()}
+    visible = {p for p, r in raw.items() if r["length"] > 0 and p.rsplit("/", 1)[1][:1] not in ("_", ".")}
+    assert set(got) == visible
+    for p, r in got.items():
+        try:
+            gray, _ = decode_png_gray(raw[p]["content"])
+        except ValueError:
+            assert r["error"] is not None and r["data"] is None and r["height"] is None
+            continue
+        assert r["error"] is None and (r["height"], r["width"]) == gray.shape
+        assert bytes(r["data"]) == gray.tobytes()
+
+
+def test_word_canvas_matches_numpy(spark, data_root):
+    from glyphline.operators.image_math import pad_right, resize_bilinear
+    from glyphline.operators.png import decode_png_gray
+    folder = os.path.join(data_root, "odd")
+    raw = {r["path"]: r["content"] for r in pq.read_table(f"{folder}/image_files.parquet").to_pylist()}
+    rows = img.pad_word_canvas(spark, folder).collect()
+    assert rows
+    for r in rows:
+        label = r["path"].rsplit("/", 1)[1][:-4]
+        n = len(label.strip())
+        assert r["trimmed_length"] == n
+        if n == 0 or n > 20:
+            assert r["error"] is not None and r["pixels"] is None
+            continue
+        try:
+            gray, _ = decode_png_gray(raw[r["path"]])
+        except ValueError:
+            assert r["error"] is not None
+            continue
+        want = pad_right(resize_bilinear(gray, 64 * n, 64), 1280)
+        np.testing.assert_allclose(np.array(r["pixels"]).reshape(64, 1280), want, atol=1e-3)
+
+
+def test_latency_quantiles_are_group_values_within_rank_error(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    lines = {}
+    for r in pq.read_table(f"{folder}/recognition_log.parquet").to_pylist():
+        lines[r["log_id"]] = r
+    groups = {}
+    for r in lines.values():
+        if r["elapsed_s"] is not None:
+            groups.setdefault(r["checkpoint_name"], []).append(r["elapsed_s"])
+    got = {r["checkpoint_name"]: r for r in rec.latency_quantiles(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for name, values in groups.items():
+        values = sorted(values)
+        n = len(values)
+        assert got[name]["n"] == n
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            v = got[name][col]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_distinct_label_estimates_within_five_percent(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    exact = {}
+    for r in pq.read_table(f"{folder}/image_files.parquet", columns=["path"]).to_pylist():
+        parts = r["path"].split("/")
+        exact.setdefault((parts[3], parts[4]), set()).add(parts[-1][:-4] if len(parts[-1]) > 4 else "")
+    got = {(r["collection"], r["split"]): r for r in img.approx_distinct_labels(spark, folder).collect()}
+    for key, labels in exact.items():
+        assert abs(got[key]["distinct_labels"] - len(labels)) <= 0.05 * len(labels)
+
+
+def test_frequent_labels_respect_both_thresholds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    lines = {r["log_id"]: r["label"] for r in pq.read_table(f"{folder}/recognition_log.parquet").to_pylist()}
+    n = len(lines)
+    counts = {}
+    for lab in lines.values():
+        counts[lab] = counts.get(lab, 0) + 1
+    got = {r["label"]: r["est_count"] for r in rec.approx_frequent_labels(spark, folder).collect()}
+    assert {lab for lab, c in counts.items() if c >= 0.01 * n} <= set(got)
+    assert all(counts[lab] >= 0.005 * n and abs(c - counts[lab]) <= 0.005 * n for lab, c in got.items())
