@@ -34,11 +34,17 @@ def plate_fields(plate: Column | str) -> dict[str, Column]:
     }
 
 
-def localize(plate: Column | str) -> Column:
-    """Korean rendering: region name (Z: none), digits, syllable, serial."""
+def localize(plate: Column | str, regions: dict[str, str] | None = None,
+             syllables: dict[str, str] | None = None) -> Column:
+    """Korean rendering: region name (Z: none), digits, syllable, serial.
+
+    ``regions`` (letter -> name with its trailing space) and ``syllables``
+    (two-letter code -> syllable) replace the built-in code tables; both are
+    small literal maps evaluated inside the expression.
+    """
     f = plate_fields(plate)
-    regions = _map_literal(region_map())
-    syllables = _map_literal(syllable_map())
+    regions = _map_literal(region_map() if regions is None else regions)
+    syllables = _map_literal(syllable_map() if syllables is None else syllables)
     region = (F.when(f["region_code"] == "Z", F.lit(""))
               .otherwise(F.coalesce(F.try_element_at(regions, f["region_code"]), f["region_code"])))
     syllable = F.coalesce(F.try_element_at(syllables, f["syllable_code"]), f["syllable_code"])
