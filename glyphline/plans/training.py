@@ -209,7 +209,7 @@ def train_ctc_head(spark: SparkSession, data_dir: str, init: int | None = None,
 
 
 def early_stopped_training(spark: SparkSession, data_dir: str, init: int | None = None,
-                           max_epochs: int = 60, patience: int = 3, min_delta: float = 0.0,
+                           max_epochs: int = 30, patience: int = 3, min_delta: float = 0.0,
                            out_dir: str | None = None) -> DataFrame:
     """Train until the test loss has not improved for ``patience`` epochs.
 
