@@ -147,7 +147,11 @@ def history(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _fit(spark: SparkSession, data_dir: str, init: int | None, epochs: int, save_every: int,
          out_dir: str, patience: int | None = None, min_delta: float = 0.0):
-    """Shared loop of plain and early-stopped training. Returns (theta, classes, stopped_epoch)."""
+    """Shared loop of plain and early-stopped training.
+
+    Returns (final weights, classes, epoch at which training stopped early or None,
+    epoch with the lowest test loss).
+    """
     layer = _init_layer(spark, data_dir, init)
     classes = layer.classes
     opt = Adadelta(to_theta(layer).size)
