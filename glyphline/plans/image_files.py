@@ -195,12 +195,17 @@ def flatten_word_dataset(spark: SparkSession, data_dir: str, width: int = CANVAS
     f = f.withColumn("file_name", L.file_name("path"))
     stem, e = L.stem("file_name"), L.extension("file_name")
     f = f.withColumn("accepted", (e == ext) & (F.length(stem) <= width))
-    f = f.withColumn("new_name", F.when(F.col("accepted"), F.concat(L.fit_width(stem, width), e)))
-    w = _winners(f.filter("accepted"), ["new_name"])
-    out = f.join(w, "new_name", "left")
-    return out.select("path", "accepted", "new_name",
-                      F.coalesce("n_collisions", F.lit(0)).cast("bigint").alias("n_collisions"),
-                      F.coalesce(F.col("path") == F.col("_winner"), F.lit(False)).alias("kept"))
+    accepted = f.filter("accepted").withColumn("new_name", F.concat(L.fit_width(stem, width), e))
+    # Rejected files take no part in collisions; they skip the join, so they
+    # cannot pile up under one NULL key.
+    rejected = f.filter(~F.col("accepted")).select(
+        "path", "accepted", F.lit(None).cast("string").alias("new_name"),
+        F.lit(0).cast("bigint").alias("n_collisions"), F.lit(False).alias("kept"))
+    w = _winners(accepted, ["new_name"])
+    named = accepted.join(w, "new_name").select(
+        "path", "accepted", "new_name", F.col("n_collisions").cast("bigint"),
+        (F.col("path") == F.col("_winner")).alias("kept"))
+    return named.unionByName(rejected)
 
 
 def rename_plates_width9(spark: SparkSession, data_dir: str, width: int = LABEL_WIDTH,
