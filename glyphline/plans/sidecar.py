@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from glyphline.functions.labels import file_name as file_name_of
 from glyphline.functions.labels import label_drop4
 from glyphline.sources.tables import IMAGE_FILES, LABEL_SIDECAR, read_table
-from glyphline.sources.versioned import latest_version, read_latest, write_version
+from glyphline.sources.versioned import exists, latest_version, read_latest, write_version
 
 ENTRY_COLUMNS = ["file_name", "label", "annotator", "labeled_at"]
 
@@ -89,7 +89,7 @@ ENTRY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.Struc
 
 def _batches(spark: SparkSession, folder: str, schema: T.StructType, below: int | None = None,
              above: int | None = None) -> DataFrame:
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(folder)
     if below is not None:
@@ -99,12 +99,6 @@ def _batches(spark: SparkSession, folder: str, schema: T.StructType, below: int
     return df.drop("batch")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def upsert_entries(spark: SparkSession, entries: DataFrame, table_dir: str, batch_id: int,
                    already_new: bool = False) -> None:
     """Fold a batch of entries into the persistent label table at ``table_dir``.

@@ -17,7 +17,6 @@ run resumes from the latest complete one.
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 from pyspark import StorageLevel
@@ -27,8 +26,9 @@ from pyspark.sql import types as T
 
 from glyphline.operators.frames import OutputLayer, load_output_layer, mean_loss_and_gradient
 from glyphline.plans.features import training_samples, warm_start_checkpoint
-from glyphline.session import is_local_fs, local_path, new_state_dir
+from glyphline.session import new_state_dir
 from glyphline.sources.tables import HEAD_WEIGHTS, read_table
+from glyphline.sources.versioned import complete_children
 
 RATE, RHO, EPSILON = 1.0, 0.95, 1e-6
 
@@ -99,20 +99,7 @@ def ctc_head_full_batch_steps(spark: SparkSession, data_dir: str, init: int | No
 
 
 def _saved_epochs(spark: SparkSession, out_dir: str) -> list[int]:
-    if is_local_fs(out_dir):
-        root = local_path(out_dir)
-        if not os.path.isdir(root):
-            return []
-        return sorted(int(n.split("=", 1)[1]) for n in os.listdir(root)
-                      if n.startswith("epoch=") and os.path.exists(os.path.join(root, n, "_SUCCESS")))
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-                  if st.getPath().getName().startswith("epoch=")
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    return complete_children(spark, out_dir, "epoch=")
 
 
 def _save(spark: SparkSession, out_dir: str, epoch: int, theta: np.ndarray, opt: Adadelta,

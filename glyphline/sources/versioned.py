@@ -17,26 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from glyphline.session import is_local_fs, local_path
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    if is_local_fs(table_dir):
-        root = local_path(table_dir)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def complete_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<prefix><n>`` that hold a ``_SUCCESS`` marker, sorted."""
+    if is_local_fs(folder):
+        root = local_path(folder)
         if not os.path.isdir(root):
             return []
-        names = os.listdir(root)
-        done = [n for n in names if n.startswith("v=") and os.path.exists(os.path.join(root, n, "_SUCCESS"))]
-        return sorted(int(n[2:]) for n in done)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        names = [n for n in os.listdir(root)
+                 if n.startswith(prefix) and os.path.exists(os.path.join(root, n, "_SUCCESS"))]
+    else:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path)
+                 if st.getPath().getName().startswith(prefix)
+                 and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return sorted(int(n[len(prefix):]) for n in names if n[len(prefix):].isdigit())
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return complete_children(spark, table_dir, "v=")
 
 
 def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
