@@ -73,6 +73,7 @@ def class_frequency(spark: SparkSession, data_dir: str, split: str = "train") ->
                  .agg(F.sum("e.k").cast("bigint").alias("n_occurrences"),
                       F.count(F.lit(1)).alias("n_samples")))
     classes = spark.createDataFrame(list(enumerate(PLATE_ALPHABET)), "class_id INT, ch STRING")
+    # per_class has at most one row per class id (41), whatever the data size.
     out = (classes.join(F.broadcast(per_class), "class_id", "left")
            .withColumns({"n_occurrences": F.coalesce("n_occurrences", F.lit(0)).cast("bigint"),
                          "n_samples": F.coalesce("n_samples", F.lit(0)).cast("bigint")}))

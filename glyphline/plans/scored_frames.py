@@ -93,6 +93,7 @@ def best_checkpoint(spark: SparkSession, data_dir: str, split: str = "test",
     best = (m.orderBy(F.col("letter_accuracy").desc_nulls_last(), F.col("accuracy").desc_nulls_last(),
                       F.col("checkpoint_id").asc()).limit(1))
     ck = read_table(spark, data_dir, CHECKPOINTS, "checkpoint_id", "name", "epoch", "val_loss")
+    # The listing has one row per file in the model folder; the other side is one row.
     return (best.join(F.broadcast(ck), "checkpoint_id", "left")
             .select("checkpoint_id", "name", "epoch", "val_loss", "accuracy", "letter_accuracy"))
 
