@@ -112,8 +112,11 @@ def checkpoint_sweep(spark: SparkSession, data_dir: str, split: str = "test",
     a single-partition window over that listing, not over samples.
     """
     cands = weight_files(spark, data_dir).select("checkpoint_id", "name")
-    numbered = (cands.withColumn("position", (F.row_number().over(Window.orderBy("name")) - 1).cast("int"))
-                .withColumn("n_cands", F.count(F.lit(1)).over(Window.partitionBy())))
+    by_name = Window.orderBy("name")
+    everything = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = cands.select("checkpoint_id", "name",
+                            (F.row_number().over(by_name) - 1).cast("int").alias("position"),
+                            F.count(F.lit(1)).over(everything).alias("n_cands"))
     kept = numbered.filter((F.col("position") >= start) & (F.col("position") < F.col("n_cands") - drop_last))
     m = checkpoint_metrics(spark, data_dir, split, decoded)
     out = kept.join(m, "checkpoint_id", "left")
