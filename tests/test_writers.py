@@ -94,3 +94,24 @@ def test_reports_from_a_decoded_table_equal_the_direct_ones(spark, data_root, tm
         direct = job(spark, folder)
         reused = job(spark, folder, decoded=decoded).select(*direct.columns)
         assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, reused.collect())), job.__name__
+
+
+def test_image_folders_read_like_the_stored_table(spark, tmp_path):
+    from glyphline.plans.image_files import training_table
+    from glyphline.sources.files import read_image_folder
+    from glyphline.operators.png import encode_png_gray
+    root = tmp_path / "data" / "ocr" / "plates" / "train" / "b000000"
+    root.mkdir(parents=True)
+    img = (np.arange(40 * 90) % 256).astype(np.uint8).reshape(40, 90)
+    (root / "A18sk6897.jpg").write_bytes(encode_png_gray(img))
+    (root / "가나 %+#.jpg").write_bytes(encode_png_gray(img))  # a name with Hangul, a space and '%+#'
+    (root / "_skipped.jpg").write_bytes(encode_png_gray(img))
+    (root / "broken.jpg").write_bytes(b"made-up bytes that are not an image")
+    files = read_image_folder(spark, str(tmp_path / "data"), pattern="*.jpg")
+    names = sorted(r["path"].rsplit("/", 1)[1] for r in files.collect())
+    assert names == sorted(["A18sk6897.jpg", "가나 %+#.jpg", "broken.jpg"])
+    store_root = str(tmp_path / "data" / "ocr") + "/"
+    rows = {r["label"]: r for r in training_table(files, root=store_root).collect()}
+    assert rows["A18sk6897"]["error"] is None and len(rows["A18sk6897"]["pixels"]) == 128 * 64
+    assert rows["broken"]["error"] is not None
+    assert rows["가나 %+#"]["error"] is not None  # characters outside the plate alphabet
