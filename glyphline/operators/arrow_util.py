@@ -79,3 +79,4 @@ def fixed_matrix(col: pa.Array, rows: int, cols: int) -> tuple[np.ndarray, np.nd
         out[i] = vals[v0:v1].reshape(rows, cols)
         ok[i] = True
     return out, ok
+

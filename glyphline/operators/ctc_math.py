@@ -32,30 +32,6 @@ def _extended(labels: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
     return ext, skip
 
 
-def ctc_nll_gathered(g: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """-ln p(label) from probabilities already gathered per label position.
-
-    ``g`` is ``(n, T, L + 1)``: column j < L holds each frame's probability of
-    the label's j-th character and column L that of the blank. ``labels``
-    ``(n, L)`` are the class ids, used only to find repeated neighbours. The
-    result equals ``ctc_neg_log_likelihood`` on the full score matrices.
-    """
-    g = np.asarray(g, dtype=np.float64)
-    n, T, width = g.shape
-    L = width - 1
-    labels = np.asarray(labels, dtype=np.int64).reshape(n, L)
-    positions = np.broadcast_to(np.arange(L, dtype=np.int64), (n, L))
-    ext, _ = _extended(positions, L)
-    _, skip = _extended(labels, -1)
-    alpha, _, log_scale, ok = _forward(g, ext, skip)
-    S = ext.shape[1]
-    last = alpha[:, -1, S - 1] + (alpha[:, -1, S - 2] if S > 1 else 0.0)
-    ok &= last > 0
-    with np.errstate(divide="ignore"):
-        nll = -(log_scale + np.log(np.where(ok, last, 1.0)))
-    return np.where(ok, nll, np.inf)
-
-
 def _forward(y: np.ndarray, ext: np.ndarray, skip: np.ndarray):
     """Scaled forward variables. Returns (alpha_hat (n,T,S), log_scale (n,), ok (n,))."""
     n, T, _ = y.shape

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from glyphline.config import FRAMES, PLATE_BLANK, PLATE_CLASSES, SKIP_FRAMES
 from glyphline.operators.arrow_util import CHUNK_ROWS, fixed_matrix, list_array, matrix_list_array
-from glyphline.operators.ctc_math import (ctc_loss_and_grad, ctc_neg_log_likelihood, ctc_nll_gathered,
+from glyphline.operators.ctc_math import (ctc_loss_and_grad, ctc_neg_log_likelihood,
                                           required_frames, softmax)
 
 
@@ -30,6 +30,27 @@ def _group_by_length(ids_list):
     return groups
 
 
+def _losses(probs: np.ndarray, usable: np.ndarray, ids_list: list, blank: int, max_frames: int):
+    """Per row: (feasible, loss) with the rules of infeasibility applied."""
+    n = len(ids_list)
+    loss = np.full(n, np.nan)
+    feasible = np.zeros(n, dtype=bool)
+    for _, rows in _group_by_length(ids_list).items():
+        rows = [r for r in rows if usable[r]]
+        if not rows:
+            continue
+        fits = [r for r in rows if required_frames(np.asarray(ids_list[r])) <= max_frames]
+        if not fits:
+            continue
+        labels = np.array([ids_list[r] for r in fits], dtype=np.int64).reshape(len(fits), -1)
+        nll = ctc_neg_log_likelihood(probs[fits], labels, blank)
+        ok = np.isfinite(nll)
+        idx = np.asarray(fits)
+        feasible[idx[ok]] = True
+        loss[idx[ok]] = nll[ok]
+    return feasible, loss
+
+
 def ctc_loss_rows(df: DataFrame, keep: list[str], scores: str = "scores", label_ids: str = "label_ids",
                   classes: int = PLATE_CLASSES, blank: int = PLATE_BLANK,
                   skip: int = SKIP_FRAMES, frames: int = FRAMES) -> DataFrame:
@@ -37,49 +58,22 @@ def ctc_loss_rows(df: DataFrame, keep: list[str], scores: str = "scores", label_
 
     Only frames ``skip`` onwards count. A row is infeasible, with a NULL loss,
     when its label needs more frames than remain or its probability is 0.
-    Rows with NULL label ids or unusable scores (not ``frames`` x ``classes``,
-    or holding NULLs) get NULL for both.
+    Rows with NULL label ids or unusable scores get NULL for both.
 
-    The recursion only needs, per frame, the probabilities of the label's
-    characters and of the blank, so those are gathered in the JVM and only
-    ``(frames - skip) x (label length + 1)`` numbers per row cross into
-    Python instead of the whole score matrix.
+    Whole score matrices go to Python: gathering each frame's label and blank
+    probabilities in the JVM first was measured and did not pay off, since
+    the JVM-to-Python hop is a local copy and the gather costs about as much.
     """
     usable_frames = frames - skip
-    s, ids = F.col(scores), F.col(label_ids)
-    well_formed = (s.isNotNull() & (F.size(s) == frames)
-                   & F.forall(s, lambda f: f.isNotNull() & (F.size(f) == classes)))
-    gathered = F.transform(
-        F.slice(s, skip + 1, usable_frames),
-        lambda f: F.concat(F.transform(ids, lambda k: F.get(f, k)), F.array(F.get(f, F.lit(blank)))))
-    prepared = df.withColumn("__gathered", F.when(well_formed & ids.isNotNull(), gathered))
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 part = batch.slice(start, CHUNK_ROWS)
+                probs, usable = fixed_matrix(part.column(scores), frames, classes)
                 ids_list = part.column(label_ids).to_pylist()
-                mats = part.column("__gathered").to_pylist()
-                n = part.num_rows
-                loss = np.full(n, np.nan)
-                feasible = np.zeros(n, dtype=bool)
-                known = np.zeros(n, dtype=bool)
-                groups: dict[int, list[int]] = {}
-                for i, (m, lab) in enumerate(zip(mats, ids_list)):
-                    if m is None or lab is None or any(v is None for row in m for v in row):
-                        continue
-                    known[i] = True
-                    if required_frames(np.asarray(lab)) <= usable_frames:
-                        groups.setdefault(len(lab), []).append(i)
-                for length, rows in groups.items():
-                    g = np.array([mats[i] for i in rows], dtype=np.float64).reshape(len(rows), usable_frames,
-                                                                                   length + 1)
-                    labels = np.array([ids_list[i] for i in rows], dtype=np.int64).reshape(len(rows), length)
-                    nll = ctc_nll_gathered(g, labels)
-                    ok = np.isfinite(nll)
-                    idx = np.asarray(rows)
-                    feasible[idx[ok]] = True
-                    loss[idx[ok]] = nll[ok]
+                feasible, loss = _losses(probs[:, skip:, :], usable, ids_list, blank, usable_frames)
+                known = np.array([ids is not None for ids in ids_list]) & usable
                 cols = [part.column(k) for k in keep]
                 cols.append(pa.array(feasible, mask=~known))
                 cols.append(pa.array(loss, mask=~known | ~feasible))
@@ -88,8 +82,8 @@ def ctc_loss_rows(df: DataFrame, keep: list[str], scores: str = "scores", label_
     schema = T.StructType([df.schema[k] for k in keep]
                           + [T.StructField("feasible", T.BooleanType()),
                              T.StructField("loss", T.DoubleType())])
-    cols = list(dict.fromkeys(keep + [label_ids, "__gathered"]))
-    return prepared.select(*cols).mapInArrow(run, schema)
+    cols = list(dict.fromkeys(keep + [scores, label_ids]))
+    return df.select(*cols).mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)
