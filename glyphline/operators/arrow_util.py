@@ -51,32 +51,32 @@ def fixed_matrix(col: pa.Array, rows: int, cols: int) -> tuple[np.ndarray, np.nd
 
     Returns the array and a boolean mask of rows that are usable (not NULL and
     exactly ``rows`` x ``cols``, with no NULL frame or value); other rows are 0.
+    The checks use cumulative counts per row, with no loop over rows.
     """
-    n = len(col)
-    out = np.zeros((n, rows, cols))
-    ok = np.zeros(n, dtype=bool)
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
+    n = len(col)
+    out = np.zeros((n, rows, cols))
+    if n == 0:
+        return out, np.zeros(0, dtype=bool)
     valid = ~col.is_null().to_numpy(zero_copy_only=False)
     outer_len = pc.fill_null(col.value_lengths(), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     inner = col.flatten()
-    inner_valid = ~inner.is_null().to_numpy(zero_copy_only=False)
+    inner_bad = (inner.is_null().to_numpy(zero_copy_only=False)
+                 | (pc.fill_null(inner.value_lengths(), 0).to_numpy(zero_copy_only=False) != cols))
     inner_len = pc.fill_null(inner.value_lengths(), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     values = inner.flatten()
     vals = values.to_numpy(zero_copy_only=False).astype(np.float64)
-    vals_ok = ~values.is_null().to_numpy(zero_copy_only=False) if values.null_count else None
-    inner_start = np.concatenate([[0], np.cumsum(outer_len)])
-    val_start = np.concatenate([[0], np.cumsum(inner_len)])
-    for i in range(n):
-        if not valid[i] or outer_len[i] != rows:
-            continue
-        a, b = inner_start[i], inner_start[i + 1]
-        if not inner_valid[a:b].all() or not (inner_len[a:b] == cols).all():
-            continue
-        v0, v1 = val_start[a], val_start[b]
-        if vals_ok is not None and not vals_ok[v0:v1].all():
-            continue
-        out[i] = vals[v0:v1].reshape(rows, cols)
-        ok[i] = True
+    val_null = values.is_null().to_numpy(zero_copy_only=False)
+    frame_start = np.concatenate([[0], np.cumsum(outer_len)])
+    value_start = np.concatenate([[0], np.cumsum(inner_len)])
+    bad_frames = np.concatenate([[0], np.cumsum(inner_bad)])
+    null_values = np.concatenate([[0], np.cumsum(val_null)])
+    first, last = frame_start[:-1], frame_start[1:]
+    ok = valid & (outer_len == rows) & ((bad_frames[last] - bad_frames[first]) == 0)
+    ok &= (null_values[value_start[last]] - null_values[value_start[first]]) == 0
+    idx = np.flatnonzero(ok)
+    if len(idx):
+        cells = value_start[first[idx]][:, None] + np.arange(rows * cols)
+        out[idx] = vals[cells].reshape(len(idx), rows, cols)
     return out, ok
-
