@@ -29,21 +29,21 @@ def list_array(rows: list, value_type: pa.DataType = pa.float32()) -> pa.Array:
                                     mask=pa.array(mask) if mask.any() else None)
 
 
-def matrix_list_array(rows: list, value_type: pa.DataType = pa.float32()) -> pa.Array:
-    """A list<list<>> array from per-row 2-D arrays (None gives a NULL row)."""
-    outer = np.zeros(len(rows) + 1, dtype=np.int32)
-    mask = np.zeros(len(rows), dtype=bool)
-    inner_rows = []
-    for i, r in enumerate(rows):
-        if r is None:
-            mask[i] = True
-            outer[i + 1] = outer[i]
-        else:
-            inner_rows.extend(list(r))
-            outer[i + 1] = outer[i] + len(r)
-    inner = list_array(inner_rows, value_type)
-    return pa.ListArray.from_arrays(pa.array(outer), inner,
-                                    mask=pa.array(mask) if mask.any() else None)
+def fixed_list_array(block: np.ndarray, ok: np.ndarray, value_type: pa.DataType) -> pa.Array:
+    """A list array (or list of lists, for a 3-D block) from equally shaped rows.
+
+    ``block`` is ``(n, k)`` or ``(n, k, m)``; rows where ``ok`` is false are NULL.
+    Offsets are computed, not built row by row.
+    """
+    n = block.shape[0]
+    mask = pa.array(~ok) if not ok.all() else None
+    values = pa.array(np.ascontiguousarray(block).reshape(-1).astype(value_type.to_pandas_dtype()), type=value_type)
+    if block.ndim == 3:
+        k, m = block.shape[1], block.shape[2]
+        inner = pa.ListArray.from_arrays(pa.array(np.arange(n * k + 1, dtype=np.int32) * m), values)
+        return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * k), inner, mask=mask)
+    k = block.shape[1]
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * k), values, mask=mask)
 
 
 def fixed_matrix(col: pa.Array, rows: int, cols: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glyphline.config import FRAMES, PLATE_BLANK, PLATE_CLASSES, SKIP_FRAMES
-from glyphline.operators.arrow_util import CHUNK_ROWS, fixed_matrix, list_array, matrix_list_array
+from glyphline.operators.arrow_util import CHUNK_ROWS, fixed_list_array, fixed_matrix, list_array
 from glyphline.operators.ctc_math import (ctc_loss_and_grad, ctc_neg_log_likelihood,
                                           required_frames, softmax)
 
@@ -154,13 +154,11 @@ def score_features(df: DataFrame, layer: OutputLayer, keep: list[str], features:
                 names = list(keep)
                 if with_top:
                     top = np.argmax(z[:, skip:, :], axis=2).astype(np.int32)
-                    cols.append(list_array([top[i] if usable[i] else None for i in range(len(usable))],
-                                           pa.int32()))
+                    cols.append(fixed_list_array(top, usable, pa.int32()))
                     names.append("top_ids")
                 if with_scores:
                     p = softmax(z).astype(np.float32)
-                    cols.append(matrix_list_array([p[i] if usable[i] else None
-                                                   for i in range(len(usable))], pa.float32()))
+                    cols.append(fixed_list_array(p, usable, pa.float32()))
                     names.append("scores")
                 yield pa.RecordBatch.from_arrays(cols, names=names)
 
