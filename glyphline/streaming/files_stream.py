@@ -52,11 +52,11 @@ def stream_label_upserts(spark: SparkSession, data_dir: str, table_dir: str | No
 
 
 def ingest_images_to(spark: SparkSession, files: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Prepare each new batch of image files; good rows to ``samples``, bad to ``quarantine``."""
+    """Prepare each new batch of image files; good rows to ``samples`` (by split), bad to ``quarantine``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         prepared = training_table(batch.select("path", "length", "content")).persist()
         try:
-            (prepared.filter(F.col("error").isNull()).write.mode("overwrite")
+            (prepared.filter(F.col("error").isNull()).write.mode("overwrite").partitionBy("split")
              .parquet(f"{out_dir}/samples/batch={batch_id}"))
             (prepared.filter(F.col("error").isNotNull()).write.mode("overwrite")
              .parquet(f"{out_dir}/quarantine/batch={batch_id}"))
