@@ -18,7 +18,7 @@ from glyphline.functions.decode import with_greedy_text
 from glyphline.functions.scoring import accuracy_aggs, with_ratios, with_scores
 from glyphline.operators.images import PixelSpec, gray_images
 from glyphline.operators.model import NetworkFactory, predict_top_classes
-from glyphline.plans.image_files import files, visible
+from glyphline.plans.image_files import STORE_ROOT, files, visible
 from glyphline.plans.scored_frames import weight_files
 
 PREDICTION_SPEC = PixelSpec(size=(IMAGE_WIDTH, IMAGE_HEIGHT), quantize=False, normalize=True, width_major=True)
@@ -75,7 +75,7 @@ def recognize_image_folder(spark: SparkSession, data_dir: str, make_model: Netwo
 
 def evaluate_word_recognizer(spark: SparkSession, data_dir: str, make_model: NetworkFactory,
                              alphabet: str | None = None, split: str = "test", start: int = 0,
-                             drop_last: int = 0, collection: str = "words") -> DataFrame:
+                             drop_last: int = 0, collection: str = "words", root: str = STORE_ROOT) -> DataFrame:
     """Accuracy of each saved checkpoint of the word model on one split of the word images.
 
     The weight-file listing (a few dozen rows) is collected once and every
@@ -89,7 +89,7 @@ def evaluate_word_recognizer(spark: SparkSession, data_dir: str, make_model: Net
     ck = ck.filter((F.col("position") >= start) & (F.col("position") < F.col("n") - drop_last))
     listing = [(r["checkpoint_id"], r["path"]) for r in ck.select("checkpoint_id", "path").collect()]
     f = visible(files(spark, data_dir, "path", "length", "content")
-                .filter(F.col("path").startswith(f"/data/ocr/{collection}/{split}/")))
+                .filter(F.col("path").startswith(f"{root}{collection}/{split}/")))
     f = f.withColumn("label", L.label_drop4(L.file_name("path")))
     rows = recognize(f, make_model, [], alphabet, checkpoints=listing)
     m = with_ratios(rows.groupBy("checkpoint_id").agg(*accuracy_aggs(),
