@@ -14,6 +14,9 @@ PLATE_ALPHABET = "adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789"
 PLATE_BLANK = len(PLATE_ALPHABET)
 PLATE_CLASSES = PLATE_BLANK + 1
 
+# Folder under which image files are stored as <collection>/<split>/...
+STORE_ROOT = "/data/ocr/"
+
 # Model geometry shared by both recognisers.
 IMAGE_WIDTH = 128
 IMAGE_HEIGHT = 64

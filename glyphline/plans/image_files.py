@@ -14,15 +14,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphline.config import (CANVAS_CELL, CANVAS_CHARS, IMAGE_HEIGHT, IMAGE_WIDTH,
-                              INPUT_LENGTH, LABEL_WIDTH, PLATE_ALPHABET, USABLE_FRAMES)
+from glyphline.config import (CANVAS_CELL, CANVAS_CHARS, IMAGE_HEIGHT, IMAGE_WIDTH, INPUT_LENGTH,
+                              LABEL_WIDTH, PLATE_ALPHABET, STORE_ROOT, USABLE_FRAMES)
 from glyphline.functions import labels as L
 from glyphline.operators.images import PixelSpec, gray_images
 from glyphline.sources.tables import IMAGE_FILES, read_table
 
-STORE_ROOT = "/data/ocr/"
-
-
 def files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, IMAGE_FILES, *columns)
 

@@ -21,12 +21,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphline.config import STORE_ROOT
 from glyphline.functions.labels import file_name, path_segment_after
 from glyphline.session import local_path
 from glyphline.sources.versioned import latest_version, write_version
 
 
-def write_image_table(files: DataFrame, out_dir: str, root: str = "/data/ocr/") -> str:
+def write_image_table(files: DataFrame, out_dir: str, root: str = STORE_ROOT) -> str:
     """Write ``path, length, content`` rows as an image table partitioned by split.
 
     Returns the folder of the version written.
