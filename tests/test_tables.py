@@ -367,3 +367,14 @@ def test_frequent_labels_respect_both_thresholds(spark, data_root):
     got = {r["label"]: r["est_count"] for r in rec.approx_frequent_labels(spark, folder).collect()}
     assert {lab for lab, c in counts.items() if c >= 0.01 * n} <= set(got)
     assert all(counts[lab] >= 0.005 * n and abs(c - counts[lab]) <= 0.005 * n for lab, c in got.items())
+
+
+def test_no_single_partition_step_over_samples(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = [fe.shuffle_epochs, fe.assemble_batches, fe.build_training_batches, fe.epoch_plan, fe.encode_labels,
+            sf.ctc_greedy_decode, sf.accuracy_by_label_length, sf.train_test_gap, sf.ctc_loss,
+            rec.hardest_labels_top_k, rec.run_summary, rec.character_confusion, img.flatten_word_dataset,
+            img.rename_plates_width9, img.duplicate_image_content, sc.merge_sidecar_labels]
+    for job in jobs:
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, job.__name__
