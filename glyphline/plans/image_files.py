@@ -330,25 +330,31 @@ def prepare_word_training_table(spark: SparkSession, data_dir: str, alphabet: st
 
 
 def write_training_table(samples: DataFrame, out_dir: str) -> DataFrame:
-    """Write good samples partitioned by split and rejected files to a quarantine table.
+    """Write good samples and rejected files in one pass, and count both per split.
 
-    Returns kept and rejected counts per split, read back from what was written.
+    One write partitioned by ``status`` and ``split`` produces the samples
+    table (``out_dir/status=kept``, partitioned by split) and the quarantine
+    table (``out_dir/status=rejected``, with each file's error), so the images
+    are decoded once and nothing is cached. Counts are read back from what
+    was written.
     """
-    samples = samples.persist()
-    try:
-        (samples.filter(F.col("error").isNull()).drop("error")
-         .write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/samples"))
-        (samples.filter(F.col("error").isNotNull()).select("path", "split", "label", "error")
-         .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    finally:
-        samples.unpersist()
+    status = F.when(F.col("error").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+    samples.withColumn("status", status).write.mode("overwrite").partitionBy("status", "split").parquet(out_dir)
     spark = samples.sparkSession
-    kept = spark.read.parquet(f"{out_dir}/samples").groupBy("split").agg(F.count(F.lit(1)).alias("kept"))
-    rejected = (spark.read.parquet(f"{out_dir}/quarantine").groupBy("split")
-                .agg(F.count(F.lit(1)).alias("rejected")))
-    return (kept.join(rejected, "split", "full_outer")
-            .select("split", F.coalesce("kept", F.lit(0)).alias("kept"),
-                    F.coalesce("rejected", F.lit(0)).alias("rejected")))
+    written = spark.read.parquet(out_dir).select("status", "split")
+    return (written.groupBy("split")
+            .agg(F.count_if(F.col("status") == "kept").alias("kept"),
+                 F.count_if(F.col("status") == "rejected").alias("rejected")))
+
+
+def kept_samples(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The samples table written by ``write_training_table`` (partitioned by split)."""
+    return spark.read.parquet(f"{out_dir}/status=kept").drop("error")
+
+
+def quarantined_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected files written by ``write_training_table``, with their errors."""
+    return spark.read.parquet(f"{out_dir}/status=rejected").select("path", "split", "label", "error")
 
 
 def resize_to_label_length(df: DataFrame, cell: int = CANVAS_CELL, max_chars: int = CANVAS_CHARS,

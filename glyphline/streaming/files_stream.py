@@ -52,28 +52,26 @@ def stream_label_upserts(spark: SparkSession, data_dir: str, table_dir: str | No
 
 
 def ingest_images_to(spark: SparkSession, files: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Prepare each new batch of image files; good rows to ``samples`` (by split), bad to ``quarantine``."""
+    """Prepare each new batch of image files and append it, good and rejected rows apart.
+
+    Batch ``n`` is written in one pass to ``out_dir/batch=<n>``, partitioned by
+    ``status`` (``kept`` samples, ``rejected`` files with their error) and
+    split; a replayed batch overwrites its own folder only.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prepared = training_table(batch.select("path", "length", "content")).persist()
-        try:
-            (prepared.filter(F.col("error").isNull()).write.mode("overwrite").partitionBy("split")
-             .parquet(f"{out_dir}/samples/batch={batch_id}"))
-            (prepared.filter(F.col("error").isNotNull()).write.mode("overwrite")
-             .parquet(f"{out_dir}/quarantine/batch={batch_id}"))
-        finally:
-            prepared.unpersist()
+        prepared = training_table(batch.select("path", "length", "content"))
+        status = F.when(F.col("error").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+        (prepared.withColumn("status", status).write.mode("overwrite").partitionBy("status", "split")
+         .parquet(f"{out_dir}/batch={batch_id}"))
     _run(files.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, quarantine: bool = True) -> DataFrame:
-    """Samples (and, optionally, quarantined files) written by the ingestion stream."""
-    parts = [spark.read.parquet(f"{out_dir}/samples")]
-    if quarantine:
-        parts.append(spark.read.parquet(f"{out_dir}/quarantine"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("batch")
+    """Samples (and, optionally, rejected files) appended by the ingestion stream."""
+    rows = spark.read.parquet(out_dir)
+    if not quarantine:
+        rows = rows.filter(F.col("status") == "kept")
+    return rows.drop("batch", "status")
 
 
 def ingest_images_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,

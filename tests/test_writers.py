@@ -41,7 +41,10 @@ def test_training_table_goes_to_samples_and_quarantine(spark, data_root, tmp_pat
     for split, r in counts.items():
         assert r["kept"] == table.filter(f"split = '{split}' AND error IS NULL").count()
         assert r["rejected"] == table.filter(f"split = '{split}' AND error IS NOT NULL").count()
-    assert spark.read.parquet(f"{out}/quarantine").filter("error IS NULL").count() == 0
+    assert img.quarantined_files(spark, out).filter("error IS NULL").count() == 0
+    kept = img.kept_samples(spark, out)
+    assert kept.count() == table.filter("error IS NULL").count()
+    assert set(kept.columns) >= {"path", "split", "label", "label_ids", "pixels"}
 
 
 def test_flattened_copies_hold_the_kept_bytes(spark, data_root, tmp_path):
