@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from glyphline.config import STORE_ROOT
 from glyphline.functions.labels import file_name, path_segment_after
 from glyphline.session import local_path
-from glyphline.sources.versioned import latest_version, write_version
+from glyphline.sources.versioned import latest_version
 
 
 def write_image_table(files: DataFrame, out_dir: str, root: str = STORE_ROOT) -> str:
@@ -84,6 +84,3 @@ def write_png_images(df: DataFrame, out_dir: str, name: str = "file_name", pixel
             os.replace(tmp, final)
 
     df.select(name, pixels, height, width).foreachPartition(write_partition)
-
-
-__all__ = ["write_image_table", "image_table_manifest", "write_files", "write_png_images", "write_version"]
