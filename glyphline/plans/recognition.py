@@ -156,7 +156,9 @@ def approx_frequent_labels(spark: SparkSession, data_dir: str, share: float = 0.
 
     One aggregation computes per-label counts and the grand total together
     (grouping sets, each pre-aggregated per partition); the total is read
-    back as a scalar subquery of that same aggregation, so no join is needed.
+    back as a scalar subquery of that same aggregation, so no join is needed,
+    and at run time the subquery reuses the aggregation's shuffle output, so
+    the log is read once.
     Counts are exact, which is within any error bound, and labels under the
     share are never returned.
     """
