@@ -221,10 +221,19 @@ def evaluate_recognizer(spark: SparkSession, data_dir: str, checkpoint_id: int |
     preds = with_greedy_text(score_features(good, layer, ["sample_id", "split", "label"]), "top_ids")
     rows = preds.drop("top_ids").withColumn("scored", F.lit(True)).unionByName(
         skipped.withColumn("scored", F.lit(False))).distinct()
-    preds = with_scores(rows.filter("scored").drop("scored"))
-    scored = with_scores(rows)
+    if output_dir:
+        # Write the per-sample rows once and compute the metrics from them.
+        with_scores(rows).write.mode("overwrite").parquet(f"{output_dir}/predictions")
+        metrics = _split_metrics(spark.read.parquet(f"{output_dir}/predictions"))
+        metrics.write.mode("overwrite").parquet(f"{output_dir}/metrics")
+        return spark.read.parquet(f"{output_dir}/metrics")
+    return _split_metrics(with_scores(rows))
+
+
+def _split_metrics(scored: DataFrame) -> DataFrame:
+    """Per split: counts and accuracies of scored rows, and the skipped rows."""
     is_scored = F.col("scored")
-    out = with_ratios(scored.groupBy("split").agg(
+    return with_ratios(scored.groupBy("split").agg(
         F.count_if(is_scored).alias("n_samples"),
         F.count_if(is_scored & F.col("exact")).alias("n_exact"),
         F.coalesce(F.sum(F.when(is_scored, F.col("letter_hits"))), F.lit(0)).cast("bigint").alias("letter_hits"),
@@ -232,11 +241,6 @@ def evaluate_recognizer(spark: SparkSession, data_dir: str, checkpoint_id: int |
         F.count_if(~is_scored).alias("n_skipped"))).select(
         "split", "n_samples", "n_exact", "letter_hits", "letter_total", "accuracy", "letter_accuracy",
         "n_skipped")
-    if output_dir:
-        preds.write.mode("overwrite").parquet(f"{output_dir}/predictions")
-        out.write.mode("overwrite").parquet(f"{output_dir}/metrics")
-        return spark.read.parquet(f"{output_dir}/metrics")
-    return out
 
 
 # DuckDB statements for the label and batching jobs, over views named like the tables.

@@ -118,3 +118,12 @@ def test_image_folders_read_like_the_stored_table(spark, tmp_path):
     assert rows["A18sk6897"]["error"] is None and len(rows["A18sk6897"]["pixels"]) == 128 * 64
     assert rows["broken"]["error"] is not None
     assert rows["가나 %+#"]["error"] is not None  # characters outside the plate alphabet
+
+
+def test_evaluation_writes_predictions_next_to_the_metrics(spark, data_root, tmp_path):
+    folder = _odd(data_root)
+    out = str(tmp_path / "eval")
+    written = sorted(map(tuple, fe.evaluate_recognizer(spark, folder, output_dir=out).collect()))
+    assert written == sorted(map(tuple, fe.evaluate_recognizer(spark, folder).collect()))
+    preds = spark.read.parquet(f"{out}/predictions")
+    assert preds.filter("scored").count() == sum(r[1] for r in written)
