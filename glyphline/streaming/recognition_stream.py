@@ -8,7 +8,8 @@ twice with the same ``log_id``. Every job here
 * keeps its progress and operator state in a checkpoint folder, so a restart
   resumes where it stopped without counting a line twice;
 * writes through an exactly-once sink: the Parquet file sink for appended
-  lines, and versioned upserts keyed by batch number for window tables.
+  lines, and for window tables an append-only log of updated windows per
+  batch number, read as the newest row per window and compacted now and then.
 
 ``lateness`` is how late a line may arrive and still count (the watermark
 delay). The run helpers process everything available and stop, which is how
@@ -19,11 +20,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glyphline.functions.scoring import letter_hits, letter_total
 from glyphline.session import new_state_dir
 from glyphline.sources.tables import RECOGNITION_LOG, SCHEMAS, stream_table
-from glyphline.sources.versioned import read_latest, write_version
+from glyphline.sources.versioned import exists, latest_version, read_latest, write_version
 
 DEFAULT_LATENESS = "6 hours"
 
@@ -57,26 +59,43 @@ def dedupe_recognition_log(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.schema(SCHEMAS[RECOGNITION_LOG]).parquet(out_dir)
 
 
-def upsert_windows(table_dir: str, keys: list[str], schema):
-    """A ``foreachBatch`` function that upserts updated window rows by key.
+def upsert_windows(table_dir: str, keys: list[str], schema, compact_every: int = 50):
+    """A ``foreachBatch`` function that appends the windows a micro-batch updated.
 
-    Batch ``n`` writes version ``n`` = (latest version below ``n`` without the
-    updated keys) + the updated rows, so a replayed batch rebuilds the same
-    version.
+    In update mode each updated row carries the window's full current
+    figures, so the newest row per key wins. Batch ``n`` writes only
+    ``parts/batch=<n>`` (a replay overwrites it); every ``compact_every``
+    batches the parts are folded into ``base/v=<n>``.
     """
     def apply(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        # The batch is used twice (its keys and its rows); compute it once.
-        updates = updates.select(*schema.names).persist()
-        try:
-            old = read_latest(spark, table_dir, schema, below=batch_id)
-            keep = old.join(updates.select(*keys), keys, "left_anti")
-            write_version(keep.unionByName(updates), table_dir, batch_id)
-        finally:
-            updates.unpersist()
+        updates.select(*schema.names).write.mode("overwrite").parquet(f"{table_dir}/parts/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            write_version(read_window_table(updates.sparkSession, table_dir, keys, schema, upto=batch_id),
+                          f"{table_dir}/base", batch_id)
     return apply
 
 
+def read_window_table(spark: SparkSession, table_dir: str, keys: list[str], schema,
+                      upto: int | None = None) -> DataFrame:
+    """The newest row of every window, from the base version and the parts after it."""
+    limit = None if upto is None else upto + 1
+    base_v = latest_version(spark, f"{table_dir}/base", below=limit)
+    rows = read_latest(spark, f"{table_dir}/base", schema, below=limit).withColumn(
+        "batch", F.lit(-1 if base_v is None else base_v).cast("long"))
+    parts_dir = f"{table_dir}/parts"
+    if exists(spark, parts_dir):
+        parts = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])) \
+            .parquet(parts_dir)
+        if base_v is not None:
+            parts = parts.filter(F.col("batch") > base_v)
+        if limit is not None:
+            parts = parts.filter(F.col("batch") < limit)
+        rows = rows.unionByName(parts)
+    values = [c for c in schema.names if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*schema.names)
+
+
 def accuracy_windows(lines: DataFrame, window: str = "1 hour", lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Windowed line counts, failures, exact matches and letter scores per checkpoint."""
     d = distinct_line_stream(lines, lateness)
@@ -123,7 +142,7 @@ def run_window_table(spark: SparkSession, windows: DataFrame, keys: list[str], t
     schema = windows.schema
     _run(windows.writeStream.outputMode("update").foreachBatch(upsert_windows(table_dir, keys, schema)),
          checkpoint)
-    return read_latest(spark, table_dir, schema)
+    return read_window_table(spark, table_dir, keys, schema)
 
 
 def stream_accuracy_windows(spark: SparkSession, data_dir: str, table_dir: str | None = None,

@@ -128,3 +128,20 @@ def test_final_only_windows_are_emitted_once_with_final_figures(spark, data_root
     assert len(complete) > len(emitted)
     for r in emitted:
         assert complete[(r["window_start"], r["checkpoint_name"])] == tuple(r)
+
+
+def test_window_table_compaction_keeps_the_newest_rows(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    src = _spread_log(folder, tmp_path)
+    landing = tmp_path / "recognition_log.parquet"
+    table, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt")
+    for _ in _arrivals(src, landing, 5):
+        source = spark.readStream.schema(SCHEMAS["recognition_log"]).parquet(str(landing))
+        windows = rst.accuracy_windows(source)
+        got = rst.run_window_table(spark, windows, ["window_start", "checkpoint_name"], table, ckpt)
+    before = sorted(map(tuple, got.collect()))
+    keys = ["window_start", "checkpoint_name"]
+    from glyphline.sources.versioned import write_version
+    write_version(rst.read_window_table(spark, table, keys, windows.schema, upto=2), f"{table}/base", 2)
+    after = sorted(map(tuple, rst.read_window_table(spark, table, keys, windows.schema).collect()))
+    assert after == before
