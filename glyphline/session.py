@@ -12,8 +12,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "glyphline",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings these jobs assume (UTC, AQE, Arrow)."""
+                  shuffle_partitions: int | None = None, large_state: bool = False) -> SparkSession:
+    """A session with the settings these jobs assume (UTC, AQE with skew splitting, Arrow).
+
+    ``large_state`` keeps streaming state in RocksDB on local disk instead of
+    executor memory: use it when a stream's state is large, such as the
+    side-car label stream, whose deduplication state holds every distinct
+    entry. It costs a few seconds of start-up per stateful query.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "glyphline",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if large_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return builder.getOrCreate()
 
 
