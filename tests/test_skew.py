@@ -58,3 +58,32 @@ def test_aggregates_are_partial_before_each_shuffle(spark, hot_log, job):
     for i in shuffles:
         assert any(k in lines[i + 1] for k in ("HashAggregate", "SortAggregate", "ObjectHashAggregate",
                                                "WindowGroupLimit")), lines[i:i + 2]
+
+
+def _aggregation_shuffles_are_pre_aggregated(df) -> int:
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    found = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and i > 0 and "Aggregate" in lines[i - 1]:
+            assert "Aggregate" in lines[i + 1], lines[i - 1:i + 2]
+            found += 1
+    return found
+
+
+def test_every_aggregation_in_the_batch_jobs_is_pre_aggregated(spark, data_root):
+    import os
+    from glyphline.plans import features as fe
+    from glyphline.plans import image_files as img
+    from glyphline.plans import scored_frames as sf
+    from glyphline.plans import sidecar as sc
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = [img.label_length_profile, img.alphabet_coverage, img.approx_distinct_labels,
+            img.label_overlap_between_splits, img.duplicate_image_content, img.train_test_leakage,
+            img.flatten_word_dataset, img.rename_plates_width9, img.image_size_profile,
+            sc.merge_sidecar_labels, sc.attach_sidecar_labels, fe.class_frequency, fe.epoch_plan,
+            fe.assemble_batches, fe.evaluate_recognizer, sf.accuracy_by_label_length, sf.checkpoint_sweep,
+            sf.train_test_gap, sf.validation_loss_report, sf.checkpoint_progress, rec.mean_latency,
+            rec.sequence_accuracy, rec.letter_accuracy_by_position, rec.latency_quantiles,
+            rec.approx_frequent_labels]
+    checked = {job.__name__: _aggregation_shuffles_are_pre_aggregated(job(spark, folder)) for job in jobs}
+    assert sum(checked.values()) >= len(jobs), checked
