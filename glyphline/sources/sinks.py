@@ -47,29 +47,47 @@ def image_table_manifest(spark: SparkSession, version_dir: str) -> DataFrame:
     return t.select("path", "split", "file_name", "length", F.sha2("content", 256).alias("sha256"))
 
 
+def _remove_leftovers(target: str, run: str) -> None:
+    """Delete temporary files of this run that a failed task attempt left behind."""
+    prefix = f".glyphline-{run}-"
+    for folder, _, names in os.walk(target):
+        for n in names:
+            if n.startswith(prefix) and n.endswith(".part"):
+                os.remove(os.path.join(folder, n))
+
+
 def write_files(df: DataFrame, out_dir: str, name: str = "new_name", content: str = "content") -> None:
-    """Write each row's bytes to ``out_dir/<name>``, atomically per file."""
+    """Write each row's bytes to ``out_dir/<name>``, atomically per file.
+
+    Each file is written under a temporary name unique to this call and then
+    renamed into place, so readers never see a partial file; a task attempt
+    that dies mid-write leaves only its temporary file, which is removed when
+    the job has finished.
+    """
     target = local_path(out_dir)
     os.makedirs(target, exist_ok=True)
+    run = uuid.uuid4().hex
 
     def write_partition(rows):
         for r in rows:
             final = os.path.join(target, r[name])
             os.makedirs(os.path.dirname(final), exist_ok=True)
-            tmp = os.path.join(os.path.dirname(final), f".{uuid.uuid4().hex}.part")
+            tmp = os.path.join(os.path.dirname(final), f".glyphline-{run}-{uuid.uuid4().hex}.part")
             with open(tmp, "wb") as fh:
                 fh.write(bytes(r[content]))
             os.replace(tmp, final)
 
     df.select(name, content).foreachPartition(write_partition)
+    _remove_leftovers(target, run)
 
 
 def write_png_images(df: DataFrame, out_dir: str, name: str = "file_name", pixels: str = "pixels",
                      height: str = "height", width: str = "width") -> None:
-    """Encode row-major gray pixel arrays as PNG files named ``name``."""
+    """Encode row-major gray pixel arrays as PNG files named ``name``, atomically per file."""
     from glyphline.operators.png import encode_png_gray
     target = local_path(out_dir)
     os.makedirs(target, exist_ok=True)
+    run = uuid.uuid4().hex
 
     def write_partition(rows):
         for r in rows:
@@ -78,9 +96,10 @@ def write_png_images(df: DataFrame, out_dir: str, name: str = "file_name", pixel
             img = np.clip(np.floor(np.asarray(r[pixels], dtype=np.float64) + 0.5), 0, 255)
             img = img.astype(np.uint8).reshape(r[height], r[width])
             final = os.path.join(target, r[name])
-            tmp = os.path.join(target, f".{uuid.uuid4().hex}.part")
+            tmp = os.path.join(target, f".glyphline-{run}-{uuid.uuid4().hex}.part")
             with open(tmp, "wb") as fh:
                 fh.write(encode_png_gray(img))
             os.replace(tmp, final)
 
     df.select(name, pixels, height, width).foreachPartition(write_partition)
+    _remove_leftovers(target, run)
