@@ -31,6 +31,7 @@ def letter_total(predicted: Column | str, label: Column | str) -> Column:
 
 
 def exact(predicted: Column | str, label: Column | str) -> Column:
+    """Whether the prediction equals the label exactly (case, spaces and forms count)."""
     return _col(predicted) == _col(label)
 
 
@@ -61,6 +62,7 @@ def accuracy_aggs() -> list[Column]:
 
 
 def with_ratios(df):
+    """Add ``accuracy`` and ``letter_accuracy`` from the summed counts (NULL on a zero divisor)."""
     return df.withColumns({
         "accuracy": ratio("n_exact", "n_samples"),
         "letter_accuracy": ratio("letter_hits", "letter_total"),

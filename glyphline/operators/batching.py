@@ -21,6 +21,7 @@ MAX_BROADCAST_OFFSETS = 1 << 20
 
 
 def order_key(seed: int, epoch: F.Column, sample_id: F.Column) -> F.Column:
+    """Lowercase hex MD5 of ``seed:epoch:sample_id``: the sort key of one epoch."""
     return F.md5(F.concat_ws(":", F.lit(str(seed)), epoch.cast("string"), sample_id.cast("string")))
 
 

@@ -124,6 +124,7 @@ def ctc_loss_and_grad(y: np.ndarray, labels: np.ndarray, blank: int):
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
+    """Softmax over the last axis, shifted by the maximum for stability."""
     z = z - z.max(axis=-1, keepdims=True)
     e = np.exp(z)
     return e / e.sum(axis=-1, keepdims=True)

@@ -30,6 +30,7 @@ def resize_bilinear(img: np.ndarray, width: int, height: int) -> np.ndarray:
 
 
 def round_half_up(v: np.ndarray) -> np.ndarray:
+    """Round to integers, halves upwards (0.5 -> 1)."""
     return np.floor(v + 0.5)
 
 
@@ -44,6 +45,7 @@ def width_major(img: np.ndarray) -> np.ndarray:
 
 
 def pad_right(img: np.ndarray, width: int, fill: float = 0.0) -> np.ndarray:
+    """Append ``fill`` columns on the right up to ``width`` columns."""
     h, w = img.shape
     out = np.full((h, width), fill, dtype=img.dtype)
     out[:, :w] = img

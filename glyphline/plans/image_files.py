@@ -21,6 +21,7 @@ from glyphline.operators.images import PixelSpec, gray_images
 from glyphline.sources.tables import IMAGE_FILES, read_table
 
 def files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The stored image files, only the requested columns (the bytes stay unread unless asked for)."""
     return read_table(spark, data_dir, IMAGE_FILES, *columns)
 
 
@@ -39,6 +40,7 @@ def visible(df: DataFrame) -> DataFrame:
 
 
 def in_collection(df: DataFrame, collection: str, root: str = STORE_ROOT) -> DataFrame:
+    """Files of one collection (``plates`` or ``words``); a prefix filter the Parquet reader applies."""
     return df.filter(F.col("path").startswith(f"{root}{collection}/"))
 
 

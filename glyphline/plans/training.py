@@ -60,10 +60,12 @@ class Adadelta:
 
 
 def to_theta(layer: OutputLayer) -> np.ndarray:
+    """The layer as one flat vector, class by class: bias, then its weights."""
     return np.concatenate([layer.bias[:, None], layer.weights], axis=1).reshape(-1)
 
 
 def from_theta(theta: np.ndarray, classes: int) -> OutputLayer:
+    """The inverse of ``to_theta``."""
     m = theta.reshape(classes, -1)
     return OutputLayer(m[:, 0].copy(), m[:, 1:].copy())
 

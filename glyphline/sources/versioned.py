@@ -49,11 +49,13 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    """The highest complete version number (below ``below`` when given), or None."""
     vs = [v for v in _versions(spark, table_dir) if below is None or v < below]
     return vs[-1] if vs else None
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema, below: int | None = None) -> DataFrame:
+    """The rows of the latest complete version, or an empty table of ``schema``."""
     v = latest_version(spark, table_dir, below)
     if v is None:
         return spark.createDataFrame([], schema)
@@ -61,4 +63,5 @@ def read_latest(spark: SparkSession, table_dir: str, schema, below: int | None =
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:
+    """Write ``df`` as version ``version``; Spark marks it complete when the job commits."""
     df.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
