@@ -42,11 +42,11 @@ def label_upserts_to(spark: SparkSession, entries: DataFrame, table_dir: str, ch
 
 
 def stream_label_upserts(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The current label per file name after streaming every side-car entry."""
     base = new_state_dir(spark, "label-upserts")
     table_dir = table_dir or f"{base}/table"
-    label_upserts_to(spark, stream_table(spark, data_dir, LABEL_SIDECAR), table_dir,
+    label_upserts_to(spark, stream_table(spark, data_dir, LABEL_SIDECAR, max_files_per_trigger), table_dir,
                      checkpoint or f"{base}/checkpoint")
     return read_label_table(spark, table_dir)
 
@@ -75,11 +75,11 @@ def read_ingested(spark: SparkSession, out_dir: str, quarantine: bool = True) ->
 
 
 def ingest_images_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Plate images prepared once each as they land, good and rejected rows together."""
     base = new_state_dir(spark, "ingest-images")
     out_dir = out_dir or f"{base}/table"
-    ingest_images_to(spark, stream_table(spark, data_dir, IMAGE_FILES), out_dir,
+    ingest_images_to(spark, stream_table(spark, data_dir, IMAGE_FILES, max_files_per_trigger), out_dir,
                      checkpoint or f"{base}/checkpoint")
     return read_ingested(spark, out_dir).select(
         "path", "split", "label", "label_ids", "label_length", "input_length", "pixels", "error")

@@ -50,11 +50,11 @@ def dedupe_log_to(spark: SparkSession, source: DataFrame, out_dir: str, checkpoi
 
 
 def dedupe_recognition_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The recognition log streamed into a deduplicated log table, one row per log_id."""
     base = new_state_dir(spark, "dedupe-log")
     out_dir = out_dir or f"{base}/table"
-    dedupe_log_to(spark, stream_table(spark, data_dir, RECOGNITION_LOG), out_dir,
+    dedupe_log_to(spark, stream_table(spark, data_dir, RECOGNITION_LOG, max_files_per_trigger), out_dir,
                   checkpoint or f"{base}/checkpoint")
     return spark.read.schema(SCHEMAS[RECOGNITION_LOG]).parquet(out_dir)
 
@@ -146,18 +146,19 @@ def run_window_table(spark: SparkSession, windows: DataFrame, keys: list[str], t
 
 
 def stream_accuracy_windows(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly recognition accuracy per checkpoint, kept current as the log streams in."""
     base = new_state_dir(spark, "accuracy-windows")
-    w = accuracy_windows(stream_table(spark, data_dir, RECOGNITION_LOG))
+    w = accuracy_windows(stream_table(spark, data_dir, RECOGNITION_LOG, max_files_per_trigger))
     return run_window_table(spark, w, ["window_start", "checkpoint_name"], table_dir or f"{base}/table",
                             checkpoint or f"{base}/checkpoint")
 
 
 def stream_latency_by_checkpoint(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                                 checkpoint: str | None = None) -> DataFrame:
+                                 checkpoint: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily seconds-per-image figures per checkpoint, kept current as the log streams in."""
     base = new_state_dir(spark, "latency-windows")
-    w = latency_windows(stream_table(spark, data_dir, RECOGNITION_LOG))
+    w = latency_windows(stream_table(spark, data_dir, RECOGNITION_LOG, max_files_per_trigger))
     return run_window_table(spark, w, ["day", "checkpoint_name"], table_dir or f"{base}/table",
                             checkpoint or f"{base}/checkpoint")
