@@ -87,3 +87,29 @@ def test_every_aggregation_in_the_batch_jobs_is_pre_aggregated(spark, data_root)
             rec.approx_frequent_labels]
     checked = {job.__name__: _aggregation_shuffles_are_pre_aggregated(job(spark, folder)) for job in jobs}
     assert sum(checked.values()) >= len(jobs), checked
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    import os
+    from glyphline.plans import features as fe
+    from glyphline.plans import image_files as img
+    from glyphline.plans import scored_frames as sf
+    from glyphline.plans import sidecar as sc
+    folder = os.path.join(data_root, "odd")
+    jobs = [rec.run_summary, rec.hardest_labels_top_k, sf.checkpoint_sweep, sc.merge_sidecar_labels,
+            img.flatten_word_dataset, fe.assemble_batches, fe.class_frequency]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for n in ("1", "3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            for job in jobs:
+                # Sums of doubles may differ in their last bits with the summation order.
+                rows = sorted((tuple(tuple(v) if isinstance(v, list) else
+                                     float(f"{v:.9g}") if isinstance(v, float) else v for v in r)
+                               for r in job(spark, folder).collect()), key=repr)
+                results.setdefault(job.__name__, []).append(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name, runs in results.items():
+        assert runs[0] == runs[1] == runs[2], name
