@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glyphline.operators.frames import OutputLayer, load_output_layer, mean_loss_and_gradient
+from glyphline.operators.frames import OutputLayer, layer_table, load_output_layer, mean_loss_and_gradient
 from glyphline.plans.features import training_samples, warm_start_checkpoint
 from glyphline.session import new_state_dir
 from glyphline.sources.tables import HEAD_WEIGHTS, read_table
@@ -181,13 +181,6 @@ def _fit(spark: SparkSession, data_dir: str, init: int | None, epochs: int, save
     return theta, classes, stopped, best_epoch
 
 
-def _weights_frame(spark: SparkSession, theta: np.ndarray, classes: int) -> DataFrame:
-    layer = from_theta(theta, classes)
-    schema = T.StructType([T.StructField("class_id", T.IntegerType()), T.StructField("bias", T.FloatType()),
-                           T.StructField("weights", T.ArrayType(T.FloatType()))])
-    return spark.createDataFrame(layer.to_rows(), schema)
-
-
 def train_ctc_head(spark: SparkSession, data_dir: str, init: int | None = None, epochs: int = 30,
                    save_every: int = 1, out_dir: str | None = None) -> DataFrame:
     """Train the output layer from a warm start; returns the final weights per class.
@@ -198,7 +191,7 @@ def train_ctc_head(spark: SparkSession, data_dir: str, init: int | None = None,
     """
     out_dir = out_dir or new_state_dir(spark, "train-head")
     theta, classes, _, _ = _fit(spark, data_dir, init, epochs, save_every, out_dir)
-    return _weights_frame(spark, theta, classes)
+    return layer_table(spark, from_theta(theta, classes))
 
 
 def early_stopped_training(spark: SparkSession, data_dir: str, init: int | None = None,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,9 +75,3 @@ def local_path(uri: str) -> str:
 def is_local_fs(uri: str) -> bool:
     """Whether a path is on the local file system (no scheme, or ``file:``)."""
     return "://" not in uri or uri.startswith("file:")
-
-
-def ensure_dir(uri: str) -> None:
-    """Create a local folder if it does not exist; other file systems create folders on write."""
-    if is_local_fs(uri):
-        os.makedirs(local_path(uri), exist_ok=True)
