@@ -266,3 +266,64 @@ LOCALIZED_READOUT_SQL = f"""
 WITH decoded AS ({CTC_GREEDY_DECODE_SQL})
 SELECT checkpoint_id, sample_id, predicted, {localize_sql('predicted')} AS plate_text FROM decoded
 """
+
+
+# The CTC loss in DuckDB: the forward recursion over frames 2-31 as a recursive
+# query, one list of state probabilities per sample and frame, in plain doubles.
+_CTC_LOSS_CTES = """d AS (
+  SELECT DISTINCT ON (checkpoint_id, sample_id) checkpoint_id, sample_id, split, label, scores
+  FROM frame_scores WHERE scores IS NOT NULL AND label IS NOT NULL),
+enc AS (
+  SELECT *, NOT regexp_matches(label, '[^adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789]') AS encodable,
+         CASE WHEN label = '' THEN []::INTEGER[]
+              ELSE list_transform(string_split(label, ''), lambda c: CAST(strpos('adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789', c) - 1 AS INTEGER)) END AS ids
+  FROM d),
+prep AS (
+  SELECT *, len(ids) AS l,
+         list_transform(range(2 * len(ids) + 1), lambda s: CASE WHEN s % 2 = 0 THEN 41 ELSE ids[(s - 1) // 2 + 1] END) AS ext,
+         len(ids) + len(list_filter(range(greatest(len(ids) - 1, 0)), lambda i: ids[i + 1] = ids[i + 2])) AS need
+  FROM enc WHERE encodable),
+fwd AS (
+  SELECT checkpoint_id, sample_id, 0 AS t,
+         list_transform(range(2 * l + 1), lambda s: CASE WHEN s < 2 THEN CAST(scores[3][ext[s + 1] + 1] AS DOUBLE) ELSE 0.0 END) AS alpha
+  FROM prep
+  UNION ALL
+  SELECT f.checkpoint_id, f.sample_id, f.t + 1,
+         list_transform(range(2 * p.l + 1), lambda s:
+            (f.alpha[s + 1] + CASE WHEN s >= 1 THEN f.alpha[s] ELSE 0.0 END
+             + CASE WHEN s >= 3 AND s % 2 = 1 AND p.ext[s + 1] <> p.ext[s - 1] THEN f.alpha[s - 1] ELSE 0.0 END)
+            * CAST(p.scores[f.t + 4][p.ext[s + 1] + 1] AS DOUBLE))
+  FROM fwd f JOIN prep p USING (checkpoint_id, sample_id) WHERE f.t < 29),
+prob AS (
+  SELECT checkpoint_id, sample_id,
+         alpha[len(alpha)] + CASE WHEN len(alpha) > 1 THEN alpha[len(alpha) - 1] ELSE 0.0 END AS p
+  FROM fwd WHERE t = 29)"""
+
+_CTC_LOSS_SELECT = """SELECT e.checkpoint_id, e.sample_id, e.split, e.encodable,
+       coalesce(e.encodable AND p.need <= 30 AND pr.p > 0, false) AS feasible,
+       CASE WHEN e.encodable AND p.need <= 30 AND pr.p > 0 THEN -ln(pr.p) END AS loss
+FROM enc e LEFT JOIN prep p USING (checkpoint_id, sample_id) LEFT JOIN prob pr USING (checkpoint_id, sample_id)"""
+
+CTC_LOSS_SQL = f"WITH RECURSIVE {_CTC_LOSS_CTES}\n{_CTC_LOSS_SELECT}"
+
+VALIDATION_LOSS_REPORT_SQL = f"""
+WITH RECURSIVE {_CTC_LOSS_CTES},
+losses AS ({_CTC_LOSS_SELECT})
+SELECT checkpoint_id, split, count(*) FILTER (WHERE encodable) AS n_samples,
+       count(*) FILTER (WHERE encodable AND NOT feasible) AS n_infeasible,
+       count(*) FILTER (WHERE NOT encodable) AS n_unencodable, avg(loss) AS mean_loss
+FROM losses GROUP BY 1, 2
+"""
+
+CHECKPOINT_PROGRESS_SQL = f"""
+WITH RECURSIVE {_CTC_LOSS_CTES},
+losses AS ({_CTC_LOSS_SELECT}),
+decoded AS ({_DECODED_LABELLED}),
+scored AS (SELECT *, {_HITS} AS hits, greatest(length(predicted), length(label)) AS total
+           FROM decoded WHERE split = 'test'),
+m AS (SELECT l.checkpoint_id, count(*) AS n_samples, avg(l.loss) AS mean_loss,
+             sum(s.hits)::DOUBLE / nullif(sum(s.total), 0) AS letter_accuracy
+      FROM losses l JOIN scored s USING (checkpoint_id, sample_id) GROUP BY 1)
+SELECT c.checkpoint_id, name, epoch, val_loss, n_samples, mean_loss, letter_accuracy
+FROM checkpoints c LEFT JOIN m USING (checkpoint_id) WHERE contains(name, '.hdf5')
+"""

@@ -52,6 +52,8 @@ CASES = [
     (rst.dedupe_recognition_log, rec.DEDUPE_RECOGNITION_LOG_SQL),
     (fe.assemble_batches, fe.ASSEMBLE_BATCHES_SQL), (sf.localized_readout, sf.LOCALIZED_READOUT_SQL),
     (img.write_image_dataset, img.WRITE_IMAGE_DATASET_SQL),
+    (sf.ctc_loss, sf.CTC_LOSS_SQL), (sf.validation_loss_report, sf.VALIDATION_LOSS_REPORT_SQL),
+    (sf.checkpoint_progress, sf.CHECKPOINT_PROGRESS_SQL),
     (rst.stream_accuracy_windows, rec.STREAM_ACCURACY_WINDOWS_SQL),
     (rst.stream_latency_by_checkpoint, rec.STREAM_LATENCY_BY_CHECKPOINT_SQL),
 ]
