@@ -318,3 +318,51 @@ b AS (SELECT pos // 32 AS batch_id, count(*) AS n,
       FROM p GROUP BY 1)
 SELECT CAST(batch_id AS BIGINT) AS batch_id, sample_ids, label_ids, input_lengths, label_lengths FROM b WHERE n = 32
 """
+
+# Best-path text of every sample under the latest complete checkpoint's output
+# layer, as DuckDB CTEs: logits in double precision, top class per frame from
+# frame 2 on, repeats merged, blanks dropped.
+_HITS = ("len(list_filter(range(least(length(predicted), length(label))), "
+         "lambda i: substr(predicted, i + 1, 1) = substr(label, i + 1, 1)))")
+_FEATURE_PREDICTIONS = """ck AS (SELECT checkpoint_id FROM checkpoints WHERE ends_with(name, '.hdf5') AND epoch IS NOT NULL
+       ORDER BY epoch DESC, saved_at DESC, checkpoint_id LIMIT 1),
+w AS (SELECT class_id, any_value(bias) AS bias, any_value(weights) AS weights FROM head_weights
+      WHERE checkpoint_id = (SELECT checkpoint_id FROM ck) GROUP BY class_id),
+layer AS (SELECT list(CAST(bias AS DOUBLE) ORDER BY class_id) AS b,
+                 list(CAST(weights AS DOUBLE[]) ORDER BY class_id) AS wm FROM w),
+s AS (SELECT DISTINCT ON (sample_id) sample_id, split, label, features FROM frame_features WHERE features IS NOT NULL),
+frames AS (SELECT sample_id, unnest(features[3:]) AS f, generate_subscripts(features[3:], 1) AS t FROM s),
+top AS (SELECT sample_id, t, list_position(z, list_max(z)) - 1 AS k FROM (
+          SELECT sample_id, t, list_transform(range(42), lambda c: layer.b[c + 1]
+                   + list_inner_product(layer.wm[c + 1], CAST(f AS DOUBLE[]))) AS z
+          FROM frames, layer)),
+merged AS (SELECT *, lag(k) OVER (PARTITION BY sample_id ORDER BY t) AS prev FROM top),
+decoded AS (
+  SELECT s.sample_id, s.split, s.label,
+         coalesce(string_agg(substr('adefghjknqrstwABCDEFGHIJKLMNOPZ0123456789', k + 1, 1), '' ORDER BY t)
+                  FILTER (WHERE (prev IS NULL OR prev <> k) AND k < 41), '') AS predicted
+  FROM s LEFT JOIN merged m USING (sample_id) GROUP BY s.sample_id, s.split, s.label)"""
+
+DECODE_FEATURE_PREDICTIONS_SQL = f"""
+WITH {_FEATURE_PREDICTIONS}
+SELECT sample_id, split, label, predicted,
+       CASE WHEN label IS NOT NULL THEN predicted = label END AS exact,
+       CASE WHEN label IS NOT NULL THEN CAST({_HITS} AS INTEGER) END AS letter_hits,
+       CASE WHEN label IS NOT NULL THEN CAST(greatest(length(predicted), length(label)) AS INTEGER) END AS letter_total
+FROM decoded
+"""
+EVALUATE_RECOGNIZER_SQL = f"""
+WITH {_FEATURE_PREDICTIONS},
+all_rows AS (SELECT DISTINCT ON (sample_id) sample_id, split, features IS NOT NULL AND label IS NOT NULL AS usable
+             FROM frame_features),
+scored AS (SELECT sample_id, predicted = label AS exact, {_HITS} AS hits,
+                  greatest(length(predicted), length(label)) AS total FROM decoded WHERE label IS NOT NULL)
+SELECT split, count(*) FILTER (WHERE usable) AS n_samples,
+       count(*) FILTER (WHERE usable AND exact) AS n_exact,
+       CAST(coalesce(sum(hits) FILTER (WHERE usable), 0) AS BIGINT) AS letter_hits,
+       CAST(coalesce(sum(total) FILTER (WHERE usable), 0) AS BIGINT) AS letter_total,
+       (count(*) FILTER (WHERE usable AND exact))::DOUBLE / nullif(count(*) FILTER (WHERE usable), 0) AS accuracy,
+       (sum(hits) FILTER (WHERE usable))::DOUBLE / nullif(sum(total) FILTER (WHERE usable), 0) AS letter_accuracy,
+       count(*) FILTER (WHERE NOT usable) AS n_skipped
+FROM all_rows LEFT JOIN scored USING (sample_id) GROUP BY split
+"""
