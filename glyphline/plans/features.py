@@ -366,3 +366,22 @@ SELECT split, count(*) FILTER (WHERE usable) AS n_samples,
        count(*) FILTER (WHERE NOT usable) AS n_skipped
 FROM all_rows LEFT JOIN scored USING (sample_id) GROUP BY split
 """
+
+# Per-frame softmax probabilities under the latest complete checkpoint's
+# output layer, computed in double precision and stored as single precision.
+PREDICT_FRAMES_SQL = """
+WITH ck AS (SELECT checkpoint_id FROM checkpoints WHERE ends_with(name, '.hdf5') AND epoch IS NOT NULL
+            ORDER BY epoch DESC, saved_at DESC, checkpoint_id LIMIT 1),
+w AS (SELECT class_id, any_value(bias) AS bias, any_value(weights) AS weights FROM head_weights
+      WHERE checkpoint_id = (SELECT checkpoint_id FROM ck) GROUP BY class_id),
+layer AS (SELECT list(CAST(bias AS DOUBLE) ORDER BY class_id) AS b,
+                 list(CAST(weights AS DOUBLE[]) ORDER BY class_id) AS wm FROM w),
+s AS (SELECT DISTINCT ON (sample_id) sample_id, split, label, features FROM frame_features WHERE features IS NOT NULL),
+frames AS (SELECT sample_id, unnest(features) AS f, generate_subscripts(features, 1) AS t FROM s),
+z AS (SELECT sample_id, t, list_transform(range(42), lambda c: layer.b[c + 1]
+               + list_inner_product(layer.wm[c + 1], CAST(f AS DOUBLE[]))) AS z FROM frames, layer),
+p AS (SELECT sample_id, t, list_transform(z, lambda v: exp(v - list_max(z))) AS e FROM z),
+probs AS (SELECT sample_id, t, CAST(list_transform(e, lambda v: v / list_sum(e)) AS FLOAT[]) AS pr FROM p)
+SELECT s.sample_id, s.split, s.label, list(pr ORDER BY t) AS scores
+FROM s JOIN probs USING (sample_id) GROUP BY s.sample_id, s.split, s.label
+"""

@@ -55,7 +55,7 @@ CASES = [
     (sf.ctc_loss, sf.CTC_LOSS_SQL), (sf.validation_loss_report, sf.VALIDATION_LOSS_REPORT_SQL),
     (sf.checkpoint_progress, sf.CHECKPOINT_PROGRESS_SQL),
     (fe.decode_feature_predictions, fe.DECODE_FEATURE_PREDICTIONS_SQL),
-    (fe.evaluate_recognizer, fe.EVALUATE_RECOGNIZER_SQL),
+    (fe.evaluate_recognizer, fe.EVALUATE_RECOGNIZER_SQL), (fe.predict_frames, fe.PREDICT_FRAMES_SQL),
     (rst.stream_accuracy_windows, rec.STREAM_ACCURACY_WINDOWS_SQL),
     (rst.stream_latency_by_checkpoint, rec.STREAM_LATENCY_BY_CHECKPOINT_SQL),
 ]
