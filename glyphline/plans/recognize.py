@@ -94,5 +94,6 @@ def evaluate_word_recognizer(spark: SparkSession, data_dir: str, make_model: Net
     rows = recognize(f, make_model, [], alphabet, checkpoints=listing)
     m = with_ratios(rows.groupBy("checkpoint_id").agg(*accuracy_aggs(),
                                                      F.avg("elapsed_s").alias("seconds_per_image")))
-    return (ck.select("checkpoint_id", "name").join(m, "checkpoint_id", "left")
-            .withColumn("n_samples", F.coalesce("n_samples", F.lit(0))))
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+              for c in ["n_samples", "n_exact", "letter_hits", "letter_total"]}
+    return ck.select("checkpoint_id", "name").join(m, "checkpoint_id", "left").withColumns(counts)
