@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphline.llm.tables import saved, words
+from glyphline.llm.tables import saved, sifted, words
 
 #: A line in more distinct documents of one host than this is boilerplate there.
 MOST_DOCUMENTS = 100
@@ -118,12 +118,13 @@ def cleaned(docs: DataFrame, host: str = "source", most_documents: int = MOST_DO
     Verdicts go by ``doc_id``: rows that share one are rejected together, and a
     row without one stays as it is, as no verdict can name it.
     """
-    verdicts = (judged(docs, host, most_documents, most_lost).where("NOT kept OR lost_words > 0")
+    verdicts = saved(judged(docs, host, most_documents, most_lost).where("NOT kept OR lost_words > 0")
                 .groupBy(F.col("doc_id").alias("judged_id"))
-                .agg(F.min("kept").alias("passed"), F.flatten(F.collect_set("lost_lines")).alias("cut")))
-    joined = docs.select(F.struct("*").alias("d")).join(verdicts, F.col("d.doc_id") == F.col("judged_id"), "left")
+                .agg(F.min("kept").alias("passed"), F.flatten(F.collect_set("lost_lines")).alias("cut")), "verdicts")
+    maybe, others = sifted(docs, verdicts.select("judged_id"))
+    joined = maybe.select(F.struct("*").alias("d")).join(verdicts, F.col("d.doc_id") == F.col("judged_id"), "left")
     rest = F.array_join(F.filter(F.split("d.text", "\n", -1),
                                  lambda x: ~F.array_contains("cut", _hashed_line(x)["line"])), "\n")
     text = F.when(F.size("cut") > 0, rest).otherwise(F.col("d.text"))
     return (joined.where(F.coalesce("passed", F.lit(True)))
-            .select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]))
+            .select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]).union(others))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glyphline.llm.components import connected_components
-from glyphline.llm.tables import saved
+from glyphline.llm.tables import saved, sifted, without_ids
 from glyphline.llm.text_codes import mix, row_numbers, text_slices, word_codes
 
 REGISTERS = 128
@@ -216,7 +216,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
                 "shingles": pa.array([codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)],
                                      pa.binary())})
 
-    members = saved(docs.select("doc_id", "text").join(near, F.col("doc_id") == F.col("node"))
+    maybe, _ = sifted(docs.select("doc_id", "text"), near.select("node"))
+    members = saved(maybe.join(near, F.col("doc_id") == F.col("node"))
                     .select("node", "component", "text")
                     .mapInArrow(shingle, "id long, component long, shingles binary"), "members")
     linked = connected_components(linked_blocks(members, percent))
@@ -233,4 +234,4 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     Rows that share a ``doc_id`` stay or go together; rows without one stay.
     """
     copies = near_copy_groups(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return without_ids(docs, saved(copies, "copies"))

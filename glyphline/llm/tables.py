@@ -30,3 +30,31 @@ def words(text: Column) -> Column:
 def fold_number(doc_id: str, folds: int) -> Column:
     """A row's fold, from the crc32 of its id written as text."""
     return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+#: Slots that ids fall into when rows are sifted; as a table of 64-bit words it stays under 4 MB.
+SLOTS = 1 << 23
+
+
+def sifted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into rows whose integer ``doc_id`` may be in ``ids`` (one column), and rows where it is not.
+
+    A join can then leave the second part, with its texts, where it is. The table
+    of slots that does this has a fixed size, so it always fits a broadcast; with
+    very many ids it lets more rows through, and the join still decides.
+    """
+    slot, key = f"{{}} & {SLOTS - 1}L", ids.columns[0]
+    words = saved(ids.where(F.col(key).isNotNull()).selectExpr(f"{slot.format(f'`{key}`')} AS slot")
+                  .groupBy(F.shiftright("slot", 6).alias("word"))
+                  .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")), "slots")
+    rows = docs.select(F.struct("*").alias("d"), F.expr(slot.format("doc_id")).alias("slot"))
+    rows = rows.join(F.broadcast(words), F.shiftright("slot", 6) == F.col("word"), "left")
+    hit = F.expr("coalesce(shiftright(bits, CAST(slot & 63 AS INT)) & 1 = 1, false)")
+    return rows.where(hit).select("d.*"), rows.where(~hit).select("d.*")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids`` (one column); a NULL ``doc_id`` is in no table."""
+    maybe, others = sifted(docs, ids)
+    named = ids.select(F.col(ids.columns[0]).alias("removed_id"))
+    return maybe.join(named, F.col("doc_id") == F.col("removed_id"), "left_anti").union(others)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphline.llm.tables import saved
+from glyphline.llm.tables import saved, without_ids
 from glyphline.llm.text_codes import SIGNS, counted, row_numbers, text_slices, word_codes
 
 MOST_EXAMPLES = 20_000  # labelled documents that are learnt from, chosen by a hash of their id
@@ -221,4 +221,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents, all columns, that score under ``least``; rows without a ``doc_id`` stay."""
     toxic = saved(toxicity_scores(docs, labels).where(F.col("score") >= least).select("doc_id").distinct(), "toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return without_ids(docs, toxic)
