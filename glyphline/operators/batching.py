@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 # Hex digits of the key used to bucket rows; 16**3 = 4096 buckets per epoch.
 BUCKET_DIGITS = 3
-# Largest offsets table (epochs x buckets rows) that is broadcast; beyond it a shuffle join is used.
-MAX_BROADCAST_OFFSETS = 1 << 20
 
 
 def order_key(seed: int, epoch: F.Column, sample_id: F.Column) -> F.Column:
@@ -33,7 +31,7 @@ def epoch_positions(samples: DataFrame, seed: int = 0, epochs: int = 1,
     (and keeps every other column). Each epoch is cut into
     ``16 ** bucket_digits`` equal-odds buckets; raise the digits when one
     bucket (samples / 16 ** digits rows) would be too large for one task.
-    The broadcast offsets table has ``epochs * 16 ** bucket_digits`` rows.
+    The offsets table has ``epochs * 16 ** bucket_digits`` rows.
     """
     if epochs < 1:
         raise ValueError("epochs must be at least 1")
@@ -47,9 +45,6 @@ def epoch_positions(samples: DataFrame, seed: int = 0, epochs: int = 1,
                          .rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select("epoch", "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     within = Window.partitionBy("epoch", "_bucket").orderBy("_key", sample_id)
-    # The offsets table has at most epochs * 16**bucket_digits rows, known before running.
-    if epochs * 16 ** bucket_digits <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     return (rows.join(offsets, ["epoch", "_bucket"])
             .withColumn("pos", (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
             .drop("_key", "_bucket", "_offset"))

@@ -151,19 +151,4 @@ def gray_images(df: DataFrame, spec: PixelSpec, keep: list[str],
     inputs = list(dict.fromkeys(keep + [content]
                                 + ([spec.width_column] if spec.width_column else [])
                                 + ([error_column] if error_column else [])))
-    return spread(df.select(*inputs)).mapInArrow(_kernel(keep, content, spec, error_column),
-                                                 T.StructType(fields))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core for Python-heavy work on an input that arrives in few partitions.
-
-    A large image table is read in many partitions (one or more per Parquet
-    row group) and is left alone, so its bytes are never shuffled. Only an
-    input with fewer partitions than the cluster's default parallelism,
-    which means a small one, is spread round-robin first.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.select(*inputs).mapInArrow(_kernel(keep, content, spec, error_column), T.StructType(fields))

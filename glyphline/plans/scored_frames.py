@@ -24,8 +24,8 @@ KEY = ["checkpoint_id", "sample_id"]
 
 
 def decoded_frames(spark: SparkSession, data_dir: str, labelled: bool = False,
-                   split: str | None = None) -> DataFrame:
-    """Best-path text of every distinct scored sample.
+                   split: str | None = None, checkpoints: DataFrame | None = None) -> DataFrame:
+    """Best-path text of every distinct scored sample, of ``checkpoints`` (by ``checkpoint_id``) only if given.
 
     Columns: checkpoint_id, sample_id, split, label, predicted.
     """
@@ -35,6 +35,8 @@ def decoded_frames(spark: SparkSession, data_dir: str, labelled: bool = False,
         fs = fs.filter(F.col("label").isNotNull())
     if split is not None:
         fs = fs.filter(F.col("split") == split)
+    if checkpoints is not None:
+        fs = fs.join(checkpoints.select("checkpoint_id"), "checkpoint_id", "left_semi")
     # Repeated (checkpoint_id, sample_id) rows are copies: decode first, then
     # keep distinct small rows, so no score matrix is shuffled.
     return with_best_path_text(fs).drop("scores").distinct()
@@ -51,9 +53,9 @@ def write_decoded_frames(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 
 
 def _decoded(spark: SparkSession, data_dir: str, decoded: DataFrame | None, labelled: bool = False,
-             split: str | None = None) -> DataFrame:
+             split: str | None = None, checkpoints: DataFrame | None = None) -> DataFrame:
     if decoded is None:
-        return decoded_frames(spark, data_dir, labelled=labelled, split=split)
+        return decoded_frames(spark, data_dir, labelled=labelled, split=split, checkpoints=checkpoints)
     if labelled:
         decoded = decoded.filter(F.col("label").isNotNull())
     if split is not None:
@@ -80,9 +82,9 @@ def accuracy_by_label_length(spark: SparkSession, data_dir: str, decoded: DataFr
 
 
 def checkpoint_metrics(spark: SparkSession, data_dir: str, split: str | None = None,
-                       decoded: DataFrame | None = None) -> DataFrame:
+                       decoded: DataFrame | None = None, checkpoints: DataFrame | None = None) -> DataFrame:
     """Per checkpoint: counts, exact and letter accuracy of the decoded frames."""
-    d = with_scores(_decoded(spark, data_dir, decoded, labelled=True, split=split))
+    d = with_scores(_decoded(spark, data_dir, decoded, labelled=True, split=split, checkpoints=checkpoints))
     return with_ratios(d.groupBy("checkpoint_id").agg(*accuracy_aggs()))
 
 
@@ -93,8 +95,7 @@ def best_checkpoint(spark: SparkSession, data_dir: str, split: str = "test",
     best = (m.orderBy(F.col("letter_accuracy").desc_nulls_last(), F.col("accuracy").desc_nulls_last(),
                       F.col("checkpoint_id").asc()).limit(1))
     ck = read_table(spark, data_dir, CHECKPOINTS, "checkpoint_id", "name", "epoch", "val_loss")
-    # The listing has one row per file in the model folder; the other side is one row.
-    return (best.join(F.broadcast(ck), "checkpoint_id", "left")
+    return (best.join(ck, "checkpoint_id", "left")
             .select("checkpoint_id", "name", "epoch", "val_loss", "accuracy", "letter_accuracy"))
 
 
@@ -118,7 +119,7 @@ def checkpoint_sweep(spark: SparkSession, data_dir: str, split: str = "test",
                             (F.row_number().over(by_name) - 1).cast("int").alias("position"),
                             F.count(F.lit(1)).over(everything).alias("n_cands"))
     kept = numbered.filter((F.col("position") >= start) & (F.col("position") < F.col("n_cands") - drop_last))
-    m = checkpoint_metrics(spark, data_dir, split, decoded)
+    m = checkpoint_metrics(spark, data_dir, split, decoded, checkpoints=kept)
     out = kept.join(m, "checkpoint_id", "left")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in
               ["n_samples", "n_exact", "letter_hits", "letter_total"]}

@@ -153,7 +153,7 @@ def _fit(spark: SparkSession, data_dir: str, init: int | None, epochs: int, save
     train, test = _rows(spark, data_dir, "train"), _rows(spark, data_dir, "test")
     best, best_epoch, stale = math.inf, 0, 0
     if patience is not None and saved:
-        for r in history(spark, out_dir).collect():
+        for r in history(spark, out_dir).orderBy("epoch").collect():
             if r["test_loss"] is not None and r["test_loss"] < best - min_delta:
                 best, best_epoch = r["test_loss"], r["epoch"]
         stale = saved[-1] - best_epoch

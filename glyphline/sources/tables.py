@@ -99,7 +99,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     file is read once; progress lives in the query's checkpoint.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # A file counts however old it is; by default those a week older than the newest are skipped.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):

@@ -3,16 +3,17 @@
 Lines arrive out of time order (up to hours late) and some are delivered
 twice with the same ``log_id``. Every job here
 
-* deduplicates by ``log_id`` with ``dropDuplicatesWithinWatermark``, whose
-  state is bounded by the watermark instead of growing with every key;
+* deduplicates by ``log_id``, however late a line comes; the keys seen so far
+  are kept as state (in RocksDB if the session is built for large state);
 * keeps its progress and operator state in a checkpoint folder, so a restart
   resumes where it stopped without counting a line twice;
 * writes through an exactly-once sink: the Parquet file sink for appended
   lines, and for window tables an append-only log of updated windows per
   batch number, read as the newest row per window and compacted now and then.
 
-``lateness`` is how late a line may arrive and still count (the watermark
-delay). The run helpers process everything available and stop, which is how
+``lateness`` sets a limit to how late a line may arrive and still count (the
+watermark delay). Only windows that are emitted once, when they are final, need
+one; it also bounds the state. The run helpers process everything available and stop, which is how
 a scheduled job or a test drives them; a service would use a time trigger.
 """
 
@@ -27,11 +28,13 @@ from glyphline.session import new_state_dir
 from glyphline.sources.tables import RECOGNITION_LOG, SCHEMAS, stream_table
 from glyphline.sources.versioned import exists, latest_version, read_latest, write_version
 
-DEFAULT_LATENESS = "6 hours"
+FINAL_LATENESS = "6 hours"
 
 
-def distinct_line_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One row per ``log_id`` among lines no later than ``lateness``."""
+def distinct_line_stream(lines: DataFrame, lateness: str | None = None) -> DataFrame:
+    """One row per ``log_id``; with ``lateness``, among lines that are no later."""
+    if lateness is None:
+        return lines.dropDuplicates(["log_id"])
     return lines.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["log_id"])
 
 
@@ -43,7 +46,7 @@ def _run(query_builder, checkpoint: str):
 
 
 def dedupe_log_to(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
-                  lateness: str = DEFAULT_LATENESS) -> None:
+                  lateness: str | None = None) -> None:
     """Append each distinct line once to the Parquet table at ``out_dir``."""
     lines = distinct_line_stream(source, lateness).select(*SCHEMAS[RECOGNITION_LOG].names)
     _run(lines.writeStream.format("parquet").outputMode("append").option("path", out_dir), checkpoint)
@@ -96,7 +99,7 @@ def read_window_table(spark: SparkSession, table_dir: str, keys: list[str], sche
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*schema.names)
 
 
-def accuracy_windows(lines: DataFrame, window: str = "1 hour", lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def accuracy_windows(lines: DataFrame, window: str = "1 hour", lateness: str | None = None) -> DataFrame:
     """Windowed line counts, failures, exact matches and letter scores per checkpoint."""
     d = distinct_line_stream(lines, lateness)
     ok = F.col("predicted").isNotNull()
@@ -115,7 +118,7 @@ def accuracy_windows(lines: DataFrame, window: str = "1 hour", lateness: str = D
                     "n_exact", "letter_hits", "letter_total"))
 
 
-def latency_windows(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def latency_windows(lines: DataFrame, lateness: str | None = None) -> DataFrame:
     """Daily timed-line counts, total and maximum seconds per checkpoint."""
     d = distinct_line_stream(lines, lateness)
     return (d.groupBy(F.window("logged_at", "1 day").alias("w"), "checkpoint_name")
@@ -146,12 +149,17 @@ def run_window_table(spark: SparkSession, windows: DataFrame, keys: list[str], t
 
 
 def stream_accuracy_windows(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly recognition accuracy per checkpoint, kept current as the log streams in."""
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                            final_only: bool = False) -> DataFrame:
+    """Hourly recognition accuracy per checkpoint, kept current as the log streams in.
+
+    With ``final_only`` each window is written once, ``FINAL_LATENESS`` after its end.
+    """
     base = new_state_dir(spark, "accuracy-windows")
-    w = accuracy_windows(stream_table(spark, data_dir, RECOGNITION_LOG, max_files_per_trigger))
+    w = accuracy_windows(stream_table(spark, data_dir, RECOGNITION_LOG, max_files_per_trigger),
+                         lateness=FINAL_LATENESS if final_only else None)
     return run_window_table(spark, w, ["window_start", "checkpoint_name"], table_dir or f"{base}/table",
-                            checkpoint or f"{base}/checkpoint")
+                            checkpoint or f"{base}/checkpoint", final_only)
 
 
 def stream_latency_by_checkpoint(spark: SparkSession, data_dir: str, table_dir: str | None = None,

@@ -115,8 +115,8 @@ def test_final_only_windows_are_emitted_once_with_final_figures(spark, data_root
     final, ckpt = str(tmp_path / "final"), str(tmp_path / "ckpt")
     for _ in _arrivals(str(src), landing, 4):
         source = spark.readStream.schema(SCHEMAS["recognition_log"]).parquet(str(landing))
-        got = rst.run_window_table(spark, rst.accuracy_windows(source), ["window_start", "checkpoint_name"],
-                                   final, ckpt, final_only=True)
+        got = rst.run_window_table(spark, rst.accuracy_windows(source, lateness=rst.FINAL_LATENESS),
+                                   ["window_start", "checkpoint_name"], final, ckpt, final_only=True)
     emitted = got.collect()
     assert emitted
     keys = [(r["window_start"], r["checkpoint_name"]) for r in emitted]
@@ -145,3 +145,19 @@ def test_window_table_compaction_keeps_the_newest_rows(spark, data_root, tmp_pat
     write_version(rst.read_window_table(spark, table, keys, windows.schema, upto=2), f"{table}/base", 2)
     after = sorted(map(tuple, rst.read_window_table(spark, table, keys, windows.schema).collect()))
     assert after == before
+
+
+def test_late_lines_and_old_files_count_after_a_restart(spark, data_root, tmp_path):
+    import pyarrow.compute as pc
+    log = pq.read_table(os.path.join(data_root, "odd", "recognition_log.parquet")).sort_by("logged_at")
+    landing = tmp_path / "recognition_log.parquet"
+    landing.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    half = log.num_rows // 2
+    # The earlier half arrives last, in a file dated ten days back.
+    for n, (part, age) in enumerate(((log.slice(half), 0), (log.slice(0, half), 10 * 86400))):
+        name = landing / f"{n}.parquet"
+        pq.write_table(part, name)
+        os.utime(name, (name.stat().st_mtime - age,) * 2)
+        got = rst.dedupe_recognition_log(spark, str(tmp_path), out, ckpt)
+    assert got.count() == pc.count_distinct(log["log_id"]).as_py()
