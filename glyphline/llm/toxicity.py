@@ -24,7 +24,7 @@ MOST_WORDS = 4096  # words that span the space
 #: Likelihood ratio from which a word tells the labels apart; by chance under one word in a million passes.
 CLEAR = 28.0
 NEAREST = 15
-BLOCK = 64
+BLOCK = 1024
 PRIOR_VOTES = 0.5  # weight of the overall rate among the votes
 
 
