@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds the scratch memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes between words: white space, or everything in ASCII but letters and digits.
 SPACES, SIGNS = np.zeros((2, 256), bool)
@@ -79,7 +79,7 @@ def run_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
     A run is a polynomial of its bytes, and one running sum over all bytes gives every run's.
     """
-    room = 1 << max(len(data), SLICE_BYTES).bit_length()
+    room = 1 << (max(len(data), SLICE_BYTES) - 1).bit_length()
     total = np.concatenate([np.zeros(1, np.uint64),
                             np.cumsum((data + np.uint64(1)) * _powers(_BASE, room)[:len(data)])])
     return mix((total[ends] - total[starts]) * _powers(_UNBASE, room)[starts])

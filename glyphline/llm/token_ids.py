@@ -18,8 +18,7 @@ import pyarrow as pa
 from glyphline.llm.text_codes import run_codes, text_bytes, text_slices, worker_memory
 
 #: Distinct pieces whose ids a task keeps (about 30 bytes each); beyond that it starts afresh.
-KEPT_PIECES = 4_000_000
-SLICE_BYTES = 4 << 20
+KEPT_PIECES = 1_000_000
 
 # Kinds of bytes. Signs exclude the apostrophe, which can join letters ('s), and
 # the signs of added tokens such as <|endoftext|>. Bytes that may begin a white
@@ -145,6 +144,6 @@ def encoded_texts(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id
         kept[tokenizer_file] = TextEncoder(tokenizer_file)
     encoder = kept[tokenizer_file]
     for batch in batches:
-        for part in text_slices(batch, column, SLICE_BYTES):
+        for part in text_slices(batch, column):
             ids, bounds = encoder.encode(part.column(column))
             yield part, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
