@@ -11,15 +11,24 @@ from glyphline.session import new_state_dir
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
+#: Python workers get rows in Arrow batches of about this size, however long the texts are.
+BATCH_BYTES = 4 << 20
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared state folder and read it back.
 
     Later steps then start from files that outlive any executor, and what made
     the table is not computed again.
     """
-    path = new_state_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, setting = df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+    path, before = new_state_dir(spark, purpose), spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words(text: Column) -> Column:
