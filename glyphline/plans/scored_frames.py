@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glyphline.config import PLATE_ALPHABET
+from glyphline.config import PLATE_ALPHABET, SKIP_FRAMES
 from glyphline.functions.decode import with_best_path_text
 from glyphline.functions.labels import encode_ids
 from glyphline.functions.plates import localize
@@ -81,6 +81,27 @@ def accuracy_by_label_length(spark: SparkSession, data_dir: str, decoded: DataFr
     return with_ratios(d.groupBy("checkpoint_id", "label_length").agg(*accuracy_aggs()))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str, buckets: int = 50) -> DataFrame:
+    """Exact-match accuracy per checkpoint and bucket of confidence, to see whether scores flag misreads.
+
+    A sample's confidence is the mean over its usable frames of the highest
+    class probability; one without usable frames has none and is left out.
+    """
+    fs = read_table(spark, data_dir, FRAME_SCORES, *KEY, "label", "scores")
+    fs = with_best_path_text(fs.filter(F.col("scores").isNotNull() & F.col("label").isNotNull()))
+    top = F.transform(F.slice("scores", SKIP_FRAMES + 1, F.greatest(F.size("scores"), F.lit(1))),
+                      lambda f: F.array_max(f).cast("double"))
+    confidence = ratio(F.aggregate(top, F.lit(0.0), lambda a, x: a + x), F.size(top))
+    samples = (fs.select(*KEY, (F.col("predicted") == F.col("label")).alias("exact"), confidence.alias("confidence"))
+               .dropDuplicates(KEY).filter(F.col("confidence").isNotNull()))
+    bucket = F.least(F.floor(F.col("confidence") * buckets), F.lit(buckets - 1)).cast("int")
+    return (samples.groupBy("checkpoint_id", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n_samples"), F.count_if("exact").alias("n_exact"),
+                 F.avg("confidence").alias("mean_confidence"))
+            .select("checkpoint_id", "bucket", "n_samples", "n_exact", ratio("n_exact", "n_samples").alias("accuracy"),
+                    "mean_confidence"))
+
+
 def checkpoint_metrics(spark: SparkSession, data_dir: str, split: str | None = None,
                        decoded: DataFrame | None = None, checkpoints: DataFrame | None = None) -> DataFrame:
     """Per checkpoint: counts, exact and letter accuracy of the decoded frames."""
@@ -208,6 +229,17 @@ FROM d LEFT JOIN merged m USING (checkpoint_id, sample_id)
 GROUP BY d.checkpoint_id, d.sample_id, d.split, d.label
 """
 
+CONFIDENCE_CALIBRATION_SQL = f"""
+WITH d AS ({CTC_GREEDY_DECODE_SQL}),
+c AS (SELECT DISTINCT ON (checkpoint_id, sample_id) checkpoint_id, sample_id,
+             list_avg(list_transform(scores[3:], lambda f: CAST(list_max(f) AS DOUBLE))) AS confidence
+      FROM frame_scores WHERE scores IS NOT NULL AND label IS NOT NULL)
+SELECT checkpoint_id, CAST(least(floor(confidence * 50), 49) AS INTEGER) AS bucket, count(*) AS n_samples,
+       count(*) FILTER (WHERE predicted = label) AS n_exact,
+       count(*) FILTER (WHERE predicted = label) / count(*) AS accuracy, avg(confidence) AS mean_confidence
+FROM d JOIN c USING (checkpoint_id, sample_id) GROUP BY 1, 2
+"""
+
 # The best-path text of every distinct labelled, scored sample, as a DuckDB CTE body.
 _DECODED_LABELLED = CTC_GREEDY_DECODE_SQL.replace(
     "FROM frame_scores WHERE scores IS NOT NULL", "FROM frame_scores WHERE scores IS NOT NULL AND label IS NOT NULL")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from glyphline.functions.labels import file_name as file_name_of
 from glyphline.functions.labels import label_drop4
+from glyphline.functions.scoring import ratio
 from glyphline.sources.tables import IMAGE_FILES, LABEL_SIDECAR, read_table
 from glyphline.sources.versioned import exists, latest_version, read_latest, write_version
 
@@ -38,8 +39,13 @@ SUMMARY_SCHEMA = T.StructType([
 
 def summarize(entries: DataFrame) -> DataFrame:
     """Summary per file name of a set of *distinct* entry rows."""
-    return combine(entries.select("file_name", F.lit(1).cast("long").alias("n_entries"), "labeled_at",
-                                  F.col("label").alias("lo"), F.col("label").alias("hi")))
+    return combine(_single(entries))
+
+
+def _single(entries: DataFrame) -> DataFrame:
+    """Every entry as the summary of itself, its annotator kept."""
+    return entries.select("annotator", "file_name", F.lit(1).cast("long").alias("n_entries"), "labeled_at",
+                          F.col("label").alias("lo"), F.col("label").alias("hi"))
 
 
 def combine(*summaries: DataFrame) -> DataFrame:
@@ -52,12 +58,16 @@ def combine(*summaries: DataFrame) -> DataFrame:
     u = summaries[0].select(*SUMMARY_SCHEMA.names)
     for other in summaries[1:]:
         u = u.unionByName(other.select(*SUMMARY_SCHEMA.names))
-    at_time = (u.groupBy("file_name", "labeled_at")
+    return _latest(u, "file_name")
+
+
+def _latest(summaries: DataFrame, *keys: str) -> DataFrame:
+    at_time = (summaries.groupBy(*keys, "labeled_at")
                .agg(F.sum("n_entries").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")))
     labelled = F.when(F.col("lo").isNotNull(), F.struct("labeled_at", "lo", "hi"))
-    return (at_time.groupBy("file_name")
+    return (at_time.groupBy(*keys)
             .agg(F.sum("n").alias("n_entries"), F.max(labelled).alias("w"))
-            .select("file_name", "n_entries", "w.labeled_at", "w.lo", "w.hi"))
+            .select(*keys, "n_entries", "w.labeled_at", "w.lo", "w.hi"))
 
 
 def current_labels(summary: DataFrame) -> DataFrame:
@@ -75,6 +85,26 @@ def merge_sidecar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_labels(summarize(entries))
 
 
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotator, how often their latest labels match the file names and the current labels.
+
+    Entries without an annotator form one group. A file whose latest entries by
+    an annotator disagree, or have no label, counts as not labelled by them.
+    """
+    entries = read_table(spark, data_dir, LABEL_SIDECAR, *ENTRY_COLUMNS).distinct()
+    own = _latest(_single(entries), "annotator", "file_name").withColumn(
+        "label", F.when(F.col("lo") == F.col("hi"), F.col("lo")))
+    current = current_labels(summarize(entries)).select("file_name", F.col("label").alias("current"))
+    counts = (own.join(current, "file_name", "left").groupBy("annotator").agg(
+        F.sum("n_entries").alias("n_entries"), F.count("file_name").alias("n_files"),
+        F.count("label").alias("n_labelled"),
+        F.count_if(F.col("label") == label_drop4("file_name")).alias("name_matches"),
+        F.count_if(F.col("label").isNotNull() & F.col("current").isNotNull()).alias("n_compared"),
+        F.count_if(F.col("label") == F.col("current")).alias("current_matches")))
+    return counts.withColumns({"name_agreement": ratio("name_matches", "n_labelled"),
+                               "current_agreement": ratio("current_matches", "n_compared")})
+
+
 # A persistent label table is append-only:
 #   entries/batch=<n>   the entries first seen in batch n
 #   parts/batch=<n>     the summary of those entries
@@ -176,6 +206,24 @@ SELECT file_name, CASE WHEN lo = hi THEN lo END AS label, t.t AS labeled_at, n A
 FROM t LEFT JOIN w USING (file_name)
 """
 
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH cur AS ({MERGE_SIDECAR_LABELS_SQL}),
+e AS (SELECT DISTINCT file_name, label, annotator, labeled_at FROM label_sidecar),
+ranked AS (SELECT *, rank() OVER (PARTITION BY annotator, file_name
+                                  ORDER BY label IS NULL, labeled_at DESC NULLS LAST) AS r FROM e),
+own AS (SELECT annotator, file_name, count(*) AS n,
+               CASE WHEN count(DISTINCT label) FILTER (WHERE r = 1) = 1 THEN min(label) FILTER (WHERE r = 1) END AS label
+        FROM ranked GROUP BY 1, 2),
+c AS (SELECT own.annotator, sum(n)::BIGINT AS n_entries, count(own.file_name) AS n_files, count(own.label) AS n_labelled,
+             count(*) FILTER (WHERE own.label = substr(own.file_name, 1, greatest(length(own.file_name) - 4, 0)))
+               AS name_matches,
+             count(*) FILTER (WHERE own.label IS NOT NULL AND cur.label IS NOT NULL) AS n_compared,
+             count(*) FILTER (WHERE own.label = cur.label) AS current_matches
+      FROM own LEFT JOIN cur USING (file_name) GROUP BY 1)
+SELECT *, name_matches / nullif(n_labelled, 0) AS name_agreement,
+       current_matches / nullif(n_compared, 0) AS current_agreement FROM c
+"""
+
 ATTACH_SIDECAR_LABELS_SQL = f"""
 WITH cur AS ({MERGE_SIDECAR_LABELS_SQL})
 SELECT path, regexp_extract(path, '[^/]*$') AS file_name, cur.label, cur.file_name IS NOT NULL AS has_entry

@@ -10,8 +10,10 @@ which applies the update. The training rows are cached once and reread from
 memory (or local disk) by every step.
 
 Checkpoints are Parquet folders ``epoch=<n>`` holding one row per class with
-its weights, the optimiser's accumulators and the epoch's losses; a stopped
-run resumes from the latest complete one.
+its weights, the optimiser's accumulators and the losses of every epoch since
+the checkpoint before it; a stopped run resumes from the latest complete one.
+An epoch's train loss is measured on the weights it starts with, as part of the
+step, and its test loss on the weights it ends with.
 """
 
 from __future__ import annotations
@@ -39,8 +41,11 @@ CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("acc_grad", T.ArrayType(T.DoubleType())),
     T.StructField("acc_update", T.ArrayType(T.DoubleType())),
     T.StructField("theta", T.ArrayType(T.DoubleType())),
-    T.StructField("train_loss", T.DoubleType()),
-    T.StructField("test_loss", T.DoubleType()),
+    T.StructField("losses", T.ArrayType(T.StructType([
+        T.StructField("epoch", T.IntegerType()),
+        T.StructField("train_loss", T.DoubleType()),
+        T.StructField("test_loss", T.DoubleType()),
+    ]))),
 ])
 
 
@@ -105,14 +110,13 @@ def _saved_epochs(spark: SparkSession, out_dir: str) -> list[int]:
 
 
 def _save(spark: SparkSession, out_dir: str, epoch: int, theta: np.ndarray, opt: Adadelta,
-          classes: int, train_loss: float, test_loss: float) -> None:
+          classes: int, losses: list[tuple[int, float, float]]) -> None:
     layer = from_theta(theta, classes)
     per = theta.size // classes
+    known = [(e, *(None if math.isnan(x) else float(x) for x in pair)) for e, *pair in losses]
     rows = [(c, float(layer.bias[c]), [float(x) for x in layer.weights[c]],
              opt.acc_grad[c * per:(c + 1) * per].tolist(), opt.acc_update[c * per:(c + 1) * per].tolist(),
-             theta[c * per:(c + 1) * per].tolist(),
-             None if math.isnan(train_loss) else float(train_loss),
-             None if math.isnan(test_loss) else float(test_loss))
+             theta[c * per:(c + 1) * per].tolist(), known)
             for c in range(classes)]
     spark.createDataFrame(rows, CHECKPOINT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{out_dir}/epoch={epoch}")
@@ -127,9 +131,9 @@ def _load(spark: SparkSession, out_dir: str, epoch: int, opt: Adadelta) -> np.nd
 
 
 def history(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Mean train and test loss of every saved epoch."""
-    return (spark.read.schema(CHECKPOINT_SCHEMA).option("basePath", out_dir).parquet(f"{out_dir}/epoch=*")
-            .withColumn("epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("int"))
+    """Mean train and test loss of every epoch up to the latest checkpoint."""
+    return (spark.read.schema(CHECKPOINT_SCHEMA).parquet(f"{out_dir}/epoch=*")
+            .filter(F.col("class_id") == 0).select(F.inline("losses"))
             .groupBy("epoch").agg(F.first("train_loss").alias("train_loss"),
                                   F.first("test_loss").alias("test_loss")))
 
@@ -157,7 +161,7 @@ def _fit(spark: SparkSession, data_dir: str, init: int | None, epochs: int, save
             if r["test_loss"] is not None and r["test_loss"] < best - min_delta:
                 best, best_epoch = r["test_loss"], r["epoch"]
         stale = saved[-1] - best_epoch
-    stopped = None
+    stopped, losses = None, []
     try:
         for epoch in range(start, epochs + 1):
             if patience is not None and stale >= patience:
@@ -168,13 +172,15 @@ def _fit(spark: SparkSession, data_dir: str, init: int | None, epochs: int, save
                 raise ValueError("no trainable rows")
             theta = opt.step(theta, grad)
             test_loss, _, _ = mean_loss_and_gradient(test, from_theta(theta, classes), with_grad=False)
+            losses.append((epoch, loss, test_loss))
             if patience is not None:
                 if test_loss < best - min_delta:
                     best, best_epoch, stale = test_loss, epoch, 0
                 else:
                     stale += 1
             if epoch % save_every == 0 or epoch == epochs or (patience is not None and stale >= patience):
-                _save(spark, out_dir, epoch, theta, opt, classes, loss, test_loss)
+                _save(spark, out_dir, epoch, theta, opt, classes, losses)
+                losses = []
     finally:
         train.unpersist()
         test.unpersist()
@@ -185,9 +191,10 @@ def train_ctc_head(spark: SparkSession, data_dir: str, init: int | None = None,
                    save_every: int = 1, out_dir: str | None = None) -> DataFrame:
     """Train the output layer from a warm start; returns the final weights per class.
 
-    Weights, optimiser state and the epoch's mean train and test loss are
-    saved every ``save_every`` epochs under ``out_dir``; rerunning with the
-    same ``out_dir`` resumes after the latest saved epoch.
+    Weights and optimiser state are saved every ``save_every`` epochs under
+    ``out_dir``, with the mean train and test loss of every epoch (see
+    ``history``); rerunning with the same ``out_dir`` resumes after the latest
+    saved epoch.
     """
     out_dir = out_dir or new_state_dir(spark, "train-head")
     theta, classes, _, _ = _fit(spark, data_dir, init, epochs, save_every, out_dir)

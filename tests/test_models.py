@@ -95,6 +95,16 @@ def test_training_lowers_held_out_loss_and_resumes(spark, odd, tmp_path):
     assert all(r["test_loss"] is not None and r["train_loss"] is not None for r in hist)
 
 
+def test_every_epoch_keeps_its_losses_when_weights_are_saved_less_often(spark, odd, tmp_path):
+    tr.train_ctc_head(spark, odd, epochs=5, out_dir=str(tmp_path / "each"))
+    tr.train_ctc_head(spark, odd, epochs=2, save_every=2, out_dir=str(tmp_path / "some"))
+    tr.train_ctc_head(spark, odd, epochs=5, save_every=2, out_dir=str(tmp_path / "some"))
+    each, some = (tr.history(spark, str(tmp_path / d)).orderBy("epoch").collect() for d in ("each", "some"))
+    assert [r["epoch"] for r in some] == [1, 2, 3, 4, 5]
+    np.testing.assert_allclose([r[1:] for r in some], [r[1:] for r in each], rtol=1e-6)
+    assert sorted(f.name for f in (tmp_path / "some").iterdir()) == ["epoch=2", "epoch=4", "epoch=5"]
+
+
 def test_training_needs_existing_weights(spark, odd):
     with pytest.raises(ValueError):
         tr.train_ctc_head(spark, odd, init=424242, epochs=1)

@@ -58,6 +58,8 @@ CASES = [
     (fe.evaluate_recognizer, fe.EVALUATE_RECOGNIZER_SQL), (fe.predict_frames, fe.PREDICT_FRAMES_SQL),
     (rst.stream_accuracy_windows, rec.STREAM_ACCURACY_WINDOWS_SQL),
     (rst.stream_latency_by_checkpoint, rec.STREAM_LATENCY_BY_CHECKPOINT_SQL),
+    (sc.annotator_agreement, sc.ANNOTATOR_AGREEMENT_SQL),
+    (sf.confidence_calibration, sf.CONFIDENCE_CALIBRATION_SQL),
 ]
 
 
