@@ -71,7 +71,7 @@ def syllable_map() -> dict[str, str]:
 
 
 def text_alphabet() -> str:
-    """Default alphabet of the short-text model.
+    """An alphabet for short texts where no trained model's table of classes is at hand.
 
     ASCII letters, digits, the punctuation that appears in word labels, the
     space (a real class, distinct from the blank) and every precomposed Hangul

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphline.config import (CANVAS_CELL, CANVAS_CHARS, IMAGE_HEIGHT, IMAGE_WIDTH, INPUT_LENGTH,
                               LABEL_WIDTH, PLATE_ALPHABET, STORE_ROOT, USABLE_FRAMES)
 from glyphline.functions import labels as L
 from glyphline.operators.images import PixelSpec, gray_images
-from glyphline.sources.tables import IMAGE_FILES, read_table
+from glyphline.sources.tables import IMAGE_FILES, TEXT_ALPHABET, read_table
 
 def files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The stored image files, only the requested columns (the bytes stay unread unless asked for)."""
@@ -182,10 +182,23 @@ def _winners(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_collisions"), F.max("path").alias("_winner"))
 
 
-def flatten_word_dataset(spark: SparkSession, data_dir: str, width: int = CANVAS_CHARS,
-                         ext: str = ".jpg", collection: str = "words") -> DataFrame:
+def _copied(manifest: DataFrame, stored: DataFrame, out_dir: str, target: Column) -> DataFrame:
+    """Save the manifest as the table ``<out_dir>-manifest``, copy its kept files, and return it as saved."""
+    from glyphline.sources.sinks import write_files
+    table = f"{out_dir.rstrip('/')}-manifest"
+    manifest.write.parquet(table)
+    manifest = manifest.sparkSession.read.parquet(table)
+    write_files(manifest.filter("kept").join(stored, "path").withColumn("target", target), out_dir, name="target")
+    return manifest
+
+
+def flatten_word_dataset(spark: SparkSession, data_dir: str, width: int = CANVAS_CHARS, ext: str = ".jpg",
+                         collection: str = "words", out_dir: str | None = None) -> DataFrame:
     """Manifest that merges a nested tree into one folder of ``width``-character padded names.
 
+    With ``out_dir``, the kept files are copied into that folder under their new
+    names, and the manifest is saved beside it as ``<out_dir>-manifest``.
+
     Collisions are resolved by a grouped aggregate (count and greatest path
     per new name) joined back to the files, not by a window, so a name shared
     by a large share of the files is pre-aggregated instead of sorted in one task.
@@ -204,18 +217,29 @@ def flatten_word_dataset(spark: SparkSession, data_dir: str, width: int = CANVAS
     named = accepted.join(w, "new_name").select(
         "path", "accepted", "new_name", F.col("n_collisions").cast("bigint"),
         (F.col("path") == F.col("_winner")).alias("kept"))
-    return named.unionByName(rejected)
+    manifest = named.unionByName(rejected)
+    if out_dir is None:
+        return manifest
+    return _copied(manifest, files(spark, data_dir, "path", "content"), out_dir, F.col("new_name"))
 
 
 def rename_plates_width9(spark: SparkSession, data_dir: str, width: int = LABEL_WIDTH,
-                         collection: str = "plates") -> DataFrame:
-    """Manifest giving every plate image a fixed-width name, with collisions per folder."""
+                         collection: str = "plates", out_dir: str | None = None) -> DataFrame:
+    """Manifest giving every plate image a fixed-width name, with collisions per folder.
+
+    With ``out_dir``, the kept files are copied under their new names into copies of
+    their folders there, and the manifest is saved beside it as ``<out_dir>-manifest``.
+    """
     f = visible(in_collection(files(spark, data_dir, "path", "length"), collection))
     f = f.withColumns({"file_name": L.file_name("path"), "folder": L.folder("path")})
     f = f.withColumn("new_name", F.concat(L.fit_width(L.stem("file_name"), width), L.extension("file_name")))
     w = _winners(f, ["folder", "new_name"])
-    return f.join(w, ["folder", "new_name"]).select(
+    manifest = f.join(w, ["folder", "new_name"]).select(
         "path", "new_name", "n_collisions", (F.col("path") == F.col("_winner")).alias("kept"))
+    if out_dir is None:
+        return manifest
+    return _copied(manifest, files(spark, data_dir, "path", "content"), out_dir,
+                   F.concat(F.substring(L.folder("path"), 2, 1 << 30), F.lit("/"), F.col("new_name")))
 
 
 def infeasible_labels(spark: SparkSession, data_dir: str, width: int = CANVAS_CHARS,
@@ -321,13 +345,20 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_table(files(spark, data_dir, "path", "length", "content"))
 
 
+def stored_alphabet(spark: SparkSession, data_dir: str) -> str:
+    """The short-text model's characters by class id, repeated ones included (one small row per class)."""
+    rows = read_table(spark, data_dir, TEXT_ALPHABET).distinct().orderBy("class_id").collect()
+    if [r["class_id"] for r in rows] != list(range(len(rows))):
+        raise ValueError("the text alphabet needs one character for every class id from 0")
+    return "".join(r["ch"] for r in rows)
+
+
 def prepare_word_training_table(spark: SparkSession, data_dir: str, alphabet: str | None = None,
                                 max_length: int = LABEL_WIDTH) -> DataFrame:
     """Word image files as training samples of the short-text model, labels encoded
-    against the text alphabet (Latin, digits, punctuation, space and Hangul)."""
-    from glyphline.config import text_alphabet
+    with the class ids of the ``text_alphabet`` table (or of ``alphabet``)."""
     return training_table(files(spark, data_dir, "path", "length", "content"),
-                          alphabet=alphabet or text_alphabet(), max_length=max_length,
+                          alphabet=alphabet or stored_alphabet(spark, data_dir), max_length=max_length,
                           collection="words")
 
 
@@ -466,22 +497,12 @@ def write_image_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def write_flattened_words(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Copy each kept word file under its padded name into one flat folder; returns the manifest."""
-    from glyphline.sources.sinks import write_files
-    manifest = flatten_word_dataset(spark, data_dir)
-    kept = manifest.filter("kept").join(files(spark, data_dir, "path", "content"), "path")
-    write_files(kept, out_dir, name="new_name")
-    return manifest
+    return flatten_word_dataset(spark, data_dir, out_dir=out_dir)
 
 
 def write_renamed_plates(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Copy each kept plate file under its fixed-width name into a copy of its folder."""
-    from glyphline.sources.sinks import write_files
-    manifest = rename_plates_width9(spark, data_dir)
-    kept = (manifest.filter("kept").join(files(spark, data_dir, "path", "content"), "path")
-            .withColumn("target", F.concat(F.substring(L.folder("path"), 2, 1 << 30), F.lit("/"),
-                                           F.col("new_name"))))
-    write_files(kept, out_dir, name="target")
-    return manifest
+    return rename_plates_width9(spark, data_dir, out_dir=out_dir)
 
 
 def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ HEAD_WEIGHTS = "head_weights"
 FRAME_FEATURES = "frame_features"
 FRAME_SCORES = "frame_scores"
 RECOGNITION_LOG = "recognition_log"
+TEXT_ALPHABET = "text_alphabet"
 
 SCHEMAS = {
     IMAGE_FILES: T.StructType([
@@ -45,6 +46,10 @@ SCHEMAS = {
         T.StructField("bias", T.FloatType()),
         T.StructField("weights", T.ArrayType(T.FloatType())),
     ]),
+    TEXT_ALPHABET: T.StructType([
+        T.StructField("class_id", T.LongType()),
+        T.StructField("ch", T.StringType()),
+    ]),
     FRAME_FEATURES: T.StructType([
         T.StructField("sample_id", T.LongType()),
         T.StructField("split", T.StringType()),

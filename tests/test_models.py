@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from glyphline.config import text_alphabet
 from glyphline.functions.labels import decode_ids
 from glyphline.operators.frames import OutputLayer, load_output_layer, mean_loss_and_gradient
 from glyphline.operators.png import decode_png_gray
@@ -120,7 +119,9 @@ def test_early_stopping_stops_after_patience(spark, odd, tmp_path):
 
 
 def test_word_training_labels_round_trip(spark, odd):
-    alphabet = text_alphabet()
+    alphabet = img.stored_alphabet(spark, odd)
+    # Class ids of the trained text model; 1,125 itself is its blank.
+    assert (alphabet[26], alphabet[1124], len(alphabet)) == ("A", " ", 1125)
     t = img.prepare_word_training_table(spark, odd)
     good = t.filter("error IS NULL").select("label", decode_ids("label_ids", alphabet).alias("back")).collect()
     assert good and all(r["label"] == r["back"] for r in good)

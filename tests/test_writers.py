@@ -53,6 +53,8 @@ def test_flattened_copies_hold_the_kept_bytes(spark, data_root, tmp_path):
     manifest = img.write_flattened_words(spark, folder, str(out)).filter("kept").collect()
     content = {r["path"]: r["content"] for r in pq.read_table(f"{folder}/image_files.parquet").to_pylist()}
     assert sorted(os.listdir(out)) == sorted(r["new_name"] for r in manifest)
+    saved = spark.read.parquet(f"{out}-manifest")
+    assert sorted(saved.collect(), key=repr) == sorted(img.flatten_word_dataset(spark, folder).collect(), key=repr)
     for r in manifest:
         assert (out / r["new_name"]).read_bytes() == content[r["path"]]
 
