@@ -8,7 +8,7 @@ aggregates. No score matrix is ever shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphline.config import PLATE_ALPHABET, SKIP_FRAMES
@@ -102,6 +102,29 @@ def confidence_calibration(spark: SparkSession, data_dir: str, buckets: int = 50
                     "mean_confidence"))
 
 
+def compare_checkpoints_paired(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None) -> DataFrame:
+    """For every two checkpoints, what each reads right and wrong of the samples both have read.
+
+    Samples that the same checkpoints read alike are counted together first, so
+    pairs are formed once per such pattern and not once per sample.
+    """
+    d = _decoded(spark, data_dir, decoded, labelled=True).dropDuplicates(KEY).filter(F.col("sample_id").isNotNull())
+    read = F.struct("checkpoint_id", (F.col("predicted") == F.col("label")).alias("right"))
+    patterns = (d.groupBy("sample_id").agg(F.array_sort(F.collect_list(read)).alias("reads"))
+                .groupBy("reads").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (patterns.select("reads", "n", F.explode("reads").alias("a")).select("a", "n", F.explode("reads").alias("b"))
+             .filter(F.col("a.checkpoint_id") < F.col("b.checkpoint_id")))
+
+    def total(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("n")).otherwise(F.lit(0).cast("long")))
+
+    first, second = F.col("a.right"), F.col("b.right")
+    return pairs.groupBy(F.col("a.checkpoint_id").alias("first_id"), F.col("b.checkpoint_id").alias("second_id")).agg(
+        F.sum("n").alias("n_common"), total(first & second).alias("n_both_right"),
+        total(first & ~second).alias("n_only_first"), total(~first & second).alias("n_only_second"),
+        total(~first & ~second).alias("n_both_wrong"))
+
+
 def checkpoint_metrics(spark: SparkSession, data_dir: str, split: str | None = None,
                        decoded: DataFrame | None = None, checkpoints: DataFrame | None = None) -> DataFrame:
     """Per checkpoint: counts, exact and letter accuracy of the decoded frames."""
@@ -229,6 +252,15 @@ FROM d LEFT JOIN merged m USING (checkpoint_id, sample_id)
 GROUP BY d.checkpoint_id, d.sample_id, d.split, d.label
 """
 
+COMPARE_CHECKPOINTS_PAIRED_SQL = f"""
+WITH d AS (SELECT checkpoint_id, sample_id, predicted = label AS ok FROM ({CTC_GREEDY_DECODE_SQL}) WHERE label IS NOT NULL)
+SELECT a.checkpoint_id AS first_id, b.checkpoint_id AS second_id, count(*) AS n_common,
+       count(*) FILTER (WHERE a.ok AND b.ok) AS n_both_right, count(*) FILTER (WHERE a.ok AND NOT b.ok) AS n_only_first,
+       count(*) FILTER (WHERE b.ok AND NOT a.ok) AS n_only_second,
+       count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS n_both_wrong
+FROM d a JOIN d b ON a.sample_id = b.sample_id AND a.checkpoint_id < b.checkpoint_id GROUP BY 1, 2
+"""
+
 CONFIDENCE_CALIBRATION_SQL = f"""
 WITH d AS ({CTC_GREEDY_DECODE_SQL}),
 c AS (SELECT DISTINCT ON (checkpoint_id, sample_id) checkpoint_id, sample_id,

@@ -60,6 +60,7 @@ CASES = [
     (rst.stream_latency_by_checkpoint, rec.STREAM_LATENCY_BY_CHECKPOINT_SQL),
     (sc.annotator_agreement, sc.ANNOTATOR_AGREEMENT_SQL),
     (sf.confidence_calibration, sf.CONFIDENCE_CALIBRATION_SQL),
+    (sf.compare_checkpoints_paired, sf.COMPARE_CHECKPOINTS_PAIRED_SQL),
 ]
 
 
