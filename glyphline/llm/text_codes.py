@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds the scratch memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Bytes between words: white space, or everything in ASCII but letters and digits.
 SPACES, SIGNS = np.zeros((2, 256), bool)

@@ -8,7 +8,6 @@ its ids are reused wherever it occurs. Other tokenizers encode every text whole.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from glyphline.llm.text_codes import run_codes, text_bytes, text_slices, worker_memory
 
 #: Distinct pieces whose ids a task keeps (about 30 bytes each); beyond that it starts afresh.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
 
 # Kinds of bytes. Signs exclude the apostrophe, which can join letters ('s), and
 # the signs of added tokens such as <|endoftext|>. Bytes that may begin a white
@@ -57,14 +56,13 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        with open(tokenizer_file, encoding="utf-8") as fh:
-            spec = json.load(fh)
-        split = spec.get("pre_tokenizer") or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                         and not split.get("add_prefix_space") and not spec.get("normalizer")
-                         and all(t["content"].startswith("<") and not t["lstrip"] and not t["rstrip"]
-                                 for t in spec["added_tokens"]))
+        split = self.tokenizer.pre_tokenizer
+        self.by_piece = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+                         and self.tokenizer.normalizer is None
+                         and all(t.content.startswith("<") and not t.lstrip and not t.rstrip
+                                 for t in self.tokenizer.get_added_tokens_decoder().values()))
         self._forget()
 
     def _forget(self) -> None:
