@@ -63,71 +63,51 @@ def _process(gray: np.ndarray, spec: PixelSpec, target_width: int | None):
     return h, w, flat
 
 
-# Upper bound on the pixel bytes one output batch holds, so wide rows (a word
-# canvas is 64 x 1280 floats) are emitted in proportionally fewer rows.
+#: An output batch is closed once its pixels reach this many bytes, so large images leave in smaller batches.
 CHUNK_BYTES = 8 << 20
 
 
-def chunk_rows(spec: PixelSpec) -> int:
-    """Rows per Arrow chunk for a spec, from its known output size."""
-    if spec.output != "pixels":
-        return CHUNK_ROWS
-    width = spec.canvas_width or (spec.size[0] if spec.size else None)
-    height = spec.size[1] if spec.size else None
-    if width is None or height is None:
-        return CHUNK_ROWS
-    return max(1, min(CHUNK_ROWS, CHUNK_BYTES // (4 * width * height)))
+def _produce(blob: bytes | None, spec: PixelSpec, target_width: int | None):
+    """Height, width, colour flag and pixels of one image, as ``spec`` wants them."""
+    if spec.output == "none":
+        return *png_shape(blob), None
+    gray, color = decode_png_gray(blob)
+    if spec.output == "data":
+        return *gray.shape, color, gray.tobytes()
+    h, w, flat = _process(gray, spec, target_width)
+    return h, w, color, np.asarray(flat, np.float32)
 
 
 def _kernel(keep: list[str], content: str, spec: PixelSpec, error_column: str | None):
-    step = chunk_rows(spec)
+    def packed(part: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        hs, ws, colors, outs, errors = zip(*rows, strict=True)
+        cols = {k: part.column(k) for k in keep}
+        cols |= {"height": pa.array(hs, pa.int32()), "width": pa.array(ws, pa.int32()),
+                 "is_color": pa.array(colors, pa.bool_())}
+        if spec.output == "pixels":
+            cols["pixels"] = list_array(list(outs), pa.float32())
+        elif spec.output == "data":
+            cols["data"] = pa.array(outs, pa.binary())
+        return pa.RecordBatch.from_pydict(cols | {"error": pa.array(errors, pa.string())})
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                blobs = part.column(content).to_pylist()
-                widths = part.column(spec.width_column).to_pylist() if spec.width_column else None
-                prior = part.column(error_column).to_pylist() if error_column else None
-                hs, ws, colors, outs, errors = [], [], [], [], []
-                for i, blob in enumerate(blobs):
-                    h = w = out = color = err = None
-                    if prior is not None and prior[i] is not None:
-                        err = prior[i]
-                    else:
-                        try:
-                            if spec.output == "none":
-                                h, w, color = png_shape(blob)
-                                gray = None
-                            else:
-                                gray, color = decode_png_gray(blob)
-                            if spec.output == "none":
-                                pass
-                            elif spec.output == "data":
-                                h, w = gray.shape
-                                out = gray.tobytes()
-                            else:
-                                h, w, out = _process(gray, spec, widths[i] if widths else None)
-                        except ValueError as exc:
-                            err = str(exc)
-                            color = None
-                    hs.append(h)
-                    ws.append(w)
-                    colors.append(color)
-                    outs.append(out)
-                    errors.append(err)
-                cols = [part.column(k) for k in keep]
-                names = list(keep) + ["height", "width", "is_color"]
-                cols += [pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(colors, pa.bool_())]
-                if spec.output == "pixels":
-                    cols.append(list_array(outs, pa.float32()))
-                    names.append("pixels")
-                elif spec.output == "data":
-                    cols.append(pa.array(outs, pa.binary()))
-                    names.append("data")
-                cols.append(pa.array(errors, pa.string()))
-                names.append("error")
-                yield pa.RecordBatch.from_arrays(cols, names=names)
+            start, held, rows = 0, 0, []
+            for i in range(batch.num_rows):
+                error = batch.column(error_column)[i].as_py() if error_column else None
+                h = w = color = out = None
+                if error is None:
+                    try:
+                        h, w, color, out = _produce(batch.column(content)[i].as_py(), spec,
+                                                    batch.column(spec.width_column)[i].as_py()
+                                                    if spec.width_column else None)
+                    except ValueError as exc:
+                        error = str(exc)
+                rows.append((h, w, color, out, error))
+                held += 0 if out is None else memoryview(out).nbytes
+                if held >= CHUNK_BYTES or len(rows) == CHUNK_ROWS or i == batch.num_rows - 1:
+                    yield packed(batch.slice(start, len(rows)), rows)
+                    start, held, rows = i + 1, 0, []
     return run
 
 

@@ -132,18 +132,19 @@ def write_training_batches(spark: SparkSession, data_dir: str, out_dir: str, see
                            epochs: int = 1, batch_size: int = TRAIN_BATCH, split: str = "train") -> DataFrame:
     """Write batches with their features packed in, partitioned by epoch.
 
-    The batch plan (small rows) is joined back to the samples' features by
-    sample_id, so the wide rows move once. Returns, per epoch, the number of
-    batches written and the samples dropped as the last partial batch.
+    Positions are computed from sample ids alone. The features are shuffled by
+    sample_id once, which both drops repeated samples and joins them to their
+    positions. ``out_dir`` must not exist yet. Returns, per epoch, the number
+    of batches written and the samples dropped as the last partial batch.
     """
     base = (read_table(spark, data_dir, FRAME_FEATURES, "sample_id", "split", "label", "features")
-            .filter((F.col("split") == split) & F.col("label").isNotNull() & F.col("features").isNotNull())
-            .distinct())
-    pos = epoch_positions(base.select("sample_id"), seed, epochs)
-    full = pos.join(base, "sample_id").withColumn("label_length", F.length("label").cast("int"))
+            .filter((F.col("split") == split) & F.col("label").isNotNull() & F.col("features").isNotNull()))
+    ids = base.select("sample_id").distinct()
+    pos = epoch_positions(ids, seed, epochs)
+    full = pos.join(base.dropDuplicates(["sample_id"]), "sample_id").withColumn("label_length", F.length("label").cast("int"))
     batches = assemble(full, batch_size, ["sample_id", "label", "label_length", "features"])
-    batches.write.mode("overwrite").partitionBy("epoch").parquet(out_dir)
-    n = base.count()
+    batches.write.partitionBy("epoch").parquet(out_dir)
+    n = ids.count()
     written = spark.read.parquet(out_dir).groupBy("epoch").agg(F.count(F.lit(1)).alias("n_batches"))
     return written.select("epoch", "n_batches",
                           (F.lit(n) - F.col("n_batches") * batch_size).alias("dropped_samples"))
@@ -209,23 +210,20 @@ def evaluate_recognizer(spark: SparkSession, data_dir: str, checkpoint_id: int |
 
     Rows without features or label are skipped and counted. With
     ``output_dir``, per-sample predictions and the metrics are written next
-    to each other.
+    to each other; neither may exist yet.
     """
     layer = _layer(spark, data_dir, checkpoint_id)
     ff = read_table(spark, data_dir, FRAME_FEATURES, "sample_id", "split", "label", "features")
     usable = F.col("features").isNotNull() & F.col("label").isNotNull()
-    # Score the usable rows; carry the others along unscored so that one
-    # aggregation per split counts both, with no join.
-    good = ff.filter(usable)
-    skipped = ff.filter(~usable).select("sample_id", "split", "label", F.lit(None).cast("string").alias("predicted"))
-    preds = with_greedy_text(score_features(good, layer, ["sample_id", "split", "label"]), "top_ids")
-    rows = preds.drop("top_ids").withColumn("scored", F.lit(True)).unionByName(
-        skipped.withColumn("scored", F.lit(False))).distinct()
+    # Unusable rows go along with a flag, so one scan and one aggregation count both.
+    preds = with_greedy_text(score_features(ff.withColumn("scored", usable), layer,
+                                            ["sample_id", "split", "label", "scored"]), "top_ids")
+    rows = preds.drop("top_ids").withColumn("predicted", F.when(F.col("scored"), F.col("predicted"))).distinct()
     if output_dir:
         # Write the per-sample rows once and compute the metrics from them.
-        with_scores(rows).write.mode("overwrite").parquet(f"{output_dir}/predictions")
+        with_scores(rows).write.parquet(f"{output_dir}/predictions")
         metrics = _split_metrics(spark.read.parquet(f"{output_dir}/predictions"))
-        metrics.write.mode("overwrite").parquet(f"{output_dir}/metrics")
+        metrics.write.parquet(f"{output_dir}/metrics")
         return spark.read.parquet(f"{output_dir}/metrics")
     return _split_metrics(with_scores(rows))
 

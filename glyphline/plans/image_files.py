@@ -163,11 +163,16 @@ def duplicate_image_content(spark: SparkSession, data_dir: str, root: str = STOR
 def train_test_leakage(spark: SparkSession, data_dir: str, root: str = STORE_ROOT) -> DataFrame:
     """Test files whose exact bytes also appear in the same collection's training folder.
 
-    The training side is first reduced to one row per (collection, digest),
-    so the join's build side is bounded by distinct contents, not by copies.
+    The image bytes are read once, for their digests; both sides of the join
+    start from that small table. The training side is first reduced to one row
+    per (collection, digest), so copies do not multiply.
     """
+    from glyphline.session import new_state_dir
     f = with_content_hash(files(spark, data_dir, "path", "length", "content").filter(F.col("length") > 0))
-    f = with_name_parts(f, root)
+    f = with_name_parts(f, root).select("path", "collection", "split", "sha256")
+    digests = new_state_dir(spark, "image-digests")
+    f.write.parquet(digests)
+    f = spark.read.schema(f.schema).parquet(digests)
     train = (f.filter(F.col("split") == "train").groupBy("collection", "sha256")
              .agg(F.count(F.lit(1)).alias("n_train_copies"), F.min("path").alias("min_train_path")))
     test = f.filter(F.col("split") == "test").select("path", "collection", "sha256")
@@ -372,7 +377,7 @@ def write_training_table(samples: DataFrame, out_dir: str) -> DataFrame:
     was written.
     """
     status = F.when(F.col("error").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
-    samples.withColumn("status", status).write.mode("overwrite").partitionBy("status", "split").parquet(out_dir)
+    samples.withColumn("status", status).write.partitionBy("status", "split").parquet(out_dir)
     spark = samples.sparkSession
     written = spark.read.parquet(out_dir).select("status", "split")
     return (written.groupBy("split")

@@ -66,7 +66,7 @@ def recognize_image_folder(spark: SparkSession, data_dir: str, make_model: Netwo
     if lines_dir:
         (rows.select(F.concat(F.lit("Predicted: "), F.coalesce("predicted", F.lit("")),
                               F.lit("  /  True: "), F.col("label")).alias("line"))
-         .write.mode("overwrite").text(lines_dir))
+         .write.text(lines_dir))
     return with_ratios(rows.agg(*accuracy_aggs(), F.avg("elapsed_s").alias("seconds_per_image"),
                                 F.count_if(F.col("error").isNotNull()).alias("n_failed"))).select(
         F.lit(folder).alias("folder"), "n_samples", "n_exact", "letter_hits", "letter_total", "accuracy",

@@ -48,7 +48,7 @@ def write_decoded_frames(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     The reports below accept this table as ``decoded``, so a set of reports
     reads the small decoded rows instead of decoding every score matrix again.
     """
-    decoded_frames(spark, data_dir).write.mode("overwrite").partitionBy("checkpoint_id").parquet(out_dir)
+    decoded_frames(spark, data_dir).write.partitionBy("checkpoint_id").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

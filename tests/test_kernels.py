@@ -5,6 +5,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from glyphline.operators import image_math as im
@@ -143,3 +144,15 @@ def test_shape_only_reading_agrees_with_decoding():
     assert png_shape(_png(1, 1, 2, [[1, 2, 3]])) == (1, 1, True)
     with pytest.raises(ValueError):
         png_shape(png[:-20])
+
+
+def test_large_images_leave_in_smaller_batches():
+    from glyphline.operators.images import PixelSpec, _kernel
+    from glyphline.operators.png import encode_png_gray
+    large, small = (encode_png_gray(np.full((side, side), 7, np.uint8)) for side in (1500, 4))
+    batch = pa.RecordBatch.from_pydict({"path": list("abcde"), "content": [large, large, small, None, small]})
+    out = list(_kernel(["path"], "content", PixelSpec(), None)(iter([batch])))
+    assert [b.column("path").to_pylist() for b in out] == [["a"], ["b"], ["c", "d", "e"]]
+    assert [w for b in out for w in b.column("width").to_pylist()] == [1500, 1500, 4, None, 4]
+    assert [e is None for b in out for e in b.column("error").to_pylist()] == [True, True, True, False, True]
+    assert out[2].column("pixels")[0].as_py() == [7.0] * 16

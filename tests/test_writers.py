@@ -5,6 +5,8 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from glyphline.operators.png import decode_png_gray
 from glyphline.plans import features as fe
@@ -129,3 +131,12 @@ def test_evaluation_writes_predictions_next_to_the_metrics(spark, data_root, tmp
     assert written == sorted(map(tuple, fe.evaluate_recognizer(spark, folder).collect()))
     preds = spark.read.parquet(f"{out}/predictions")
     assert preds.filter("scored").count() == sum(r[1] for r in written)
+
+
+def test_writers_leave_an_existing_folder_alone(spark, data_root, tmp_path):
+    out = tmp_path / "batches"
+    out.mkdir()
+    (out / "notes.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        fe.write_training_batches(spark, _odd(data_root), str(out))
+    assert (out / "notes.txt").read_text() == "kept"
