@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from glyphline.llm.tables import saved, sifted, words
 
-#: A line in more distinct documents of one host than this is boilerplate there.
+#: A line in more distinct documents of one host than this is boilerplate there, however large the host,
 MOST_DOCUMENTS = 100
+#: and so is one in over this share of the host's distinct documents,
+MOST_SHARE = 0.02
+#: if these are more than so many.
+FEW_DOCUMENTS = 5
 #: A document that loses more than this share of its words with such lines is rejected, in percent.
 MOST_LOST = 50
 LEAST_WORDS = 50
@@ -70,20 +74,26 @@ def measured(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def frequent_lines(counts: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
-    """Lines that more than ``most_documents`` documents of their ``host`` have, for each document that loses them.
+    """Lines that too many documents of their ``host`` have, for each document that loses them.
 
+    Too many are over :data:`MOST_SHARE` of the host's documents, but not
+    :data:`FEW_DOCUMENTS` or less; and always more than ``most_documents``.
     Documents of equal host and text count once, so copying a page does not make
     its lines boilerplate; and the document with the smallest id keeps a line, so
     one full text stays of a family of near copies. Columns: ``content`` (host
     and text, hashed), ``line`` and ``words`` (of all its occurrences there).
     """
     contents = counts.groupBy("host", "content").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
-    lines = (saved(contents, "contents").select("host", "content", "doc_id", F.explode("lines").alias("l"))
+    contents = saved(contents, "contents")
+    hosts = contents.groupBy("host").agg(F.count("*").alias("host_documents"))
+    lines = (contents.select("host", "content", "doc_id", F.explode("lines").alias("l"))
              .select("host", "content", "doc_id", "l.line", "l.words"))
     # A document's repeats of a line are counted once by comparing with its distinct lines.
     frequent = (lines.groupBy("host", "line", "content").agg(F.min("doc_id").alias("doc_id"))
                 .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
-                .where(F.col("documents") > most_documents))
+                .where(F.col("documents") > min(most_documents, FEW_DOCUMENTS)).join(hosts, "host")
+                .where((F.col("documents") > most_documents) | (F.col("documents") > FEW_DOCUMENTS)
+                       & (F.col("documents") > MOST_SHARE * F.col("host_documents"))).drop("host_documents"))
     return (lines.join(frequent, ["host", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy("content", "line").agg(F.sum("words").alias("words")))
 
