@@ -1,9 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
-Words whose frequency differs clearly between the two labels span a TF-IDF
-space. Every document is compared with all examples there by exact cosine; an
-inverted index with the largest weight per block of examples lets whole blocks
-be passed over that cannot reach the nearest found so far.
+Texts are TF-IDF vectors of all their words; words whose frequency differs
+clearly between the two labels weigh most. Every document is compared with all
+examples by exact cosine. An inverted index covers all but the most frequent
+words; these are added for the examples that can still be among the nearest.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphline.llm.tables import saved, without_ids
 from glyphline.llm.text_codes import SIGNS, counted, row_numbers, text_slices, word_codes
 
 MOST_EXAMPLES = 20_000  # labelled documents that are learnt from, chosen by a hash of their id
-MOST_WORDS = 4096  # words that span the space
-#: Likelihood ratio from which a word tells the labels apart; by chance under one word in a million passes.
-CLEAR = 28.0
+#: Likelihood ratio from which a word tells the labels apart and has full weight; by chance one word in a million does.
+CLEAR = 24.0
+LEAST_WEIGHT = 0.02  # of a word that says nothing about the label
 NEAREST = 15
-BLOCK = 1024
+FREQUENT = 512  # most frequent words, left out of the inverted index
 PRIOR_VOTES = 0.5  # weight of the overall rate among the votes
 
 
@@ -46,115 +47,108 @@ def _known(codes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(hit), at[hit]
 
 
-def telling_words(examples: DataFrame) -> np.ndarray:
-    """Hashes, ascending, of the words that tell ``label`` 1 from 0 in ``text, label``."""
+def label_evidence(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, ascending, of all words in ``text, label``, and how well each tells label 1 from 0, up to 1."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in text_slices(b)):
             row, codes, _ = _row_words(part.column("text"))
             label = part.column("label").to_numpy()[row]
             for value in (0, 1):
                 word, n = counted(codes[label == value])
-                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "label": np.full(len(word), value),
-                                                  "n": n})
+                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "ones": n * value, "n": n})
 
     total = examples.agg(F.sum("label"), F.count("*")).first()
     ones, rows = total[0] or 0, total[1]
-    if not 0 < ones < rows:
-        return np.zeros(0, np.uint64)
-    word = (examples.mapInArrow(count, "word long, label long, n long").groupBy("word")
-            .agg(F.sum(F.col("n") * F.col("label")).alias("ones"), F.sum("n").alias("all")))
+    found = (examples.mapInArrow(count, "word long, ones long, n long").groupBy("word")
+             .agg(F.sum("ones").alias("ones"), F.sum("n").alias("n")).toArrow())
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    seen, n = found["ones"].to_numpy()[order], found["n"].to_numpy()[order]
+    ratio = np.zeros(len(words))
+    for cell, of, share in ((seen, n, ones), (n - seen, n, rows - ones),
+                            (ones - seen, rows - n, ones), (rows - ones - n + seen, rows - n, rows - ones)):
+        some = cell > 0
+        ratio[some] += 2 * cell[some] * np.log(cell[some] * rows / (of[some] * share))
+    return words[order], np.clip(ratio / CLEAR, 0, 1) ** 3
+
+
+def inverse_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, float]:
+    """The logarithm of all documents over those that hold the word, for each of ``words``; and for one in no example."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    cells = [(F.col("ones"), F.col("all") * ones / rows), (F.col("all") - F.col("ones"), F.col("all") * (rows - ones) / rows),
-             (ones - F.col("ones"), (rows - F.col("all")) * ones / rows),
-             (rows - ones - F.col("all") + F.col("ones"), (rows - F.col("all")) * (rows - ones) / rows)]
-    ratio = 2 * sum((part(a, b) for a, b in cells), F.lit(0.0))
-    found = (word.select("word", ratio.alias("ratio")).where(F.col("ratio") >= CLEAR)
-             .orderBy(F.desc("ratio"), "word").limit(MOST_WORDS).collect())
-    return np.sort(np.array([r.word for r in found], np.int64).view(np.uint64))
-
-
-def inverse_frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The logarithm of all documents over those that hold the word, for each of ``words``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = np.zeros(len(words) + 1, np.int64), 0
+        words = shared.value
+        seen = np.zeros(len(words) + 1, np.int64)
         for part in (p for b in batches for p in text_slices(b)):
             _, codes, _ = _row_words(part.column("text"))
-            seen[:-1] += np.bincount(_known(codes, words)[1], minlength=len(words))
-            rows += part.num_rows
-        seen[-1] = rows
-        yield pa.RecordBatch.from_pydict({"word": np.arange(len(seen)), "n": seen})
+            at, n = counted(_known(codes, words)[1])
+            seen[at] += n
+            seen[-1] += part.num_rows
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"word": some, "n": seen[some]})
 
-    found = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
-    seen = np.ones(len(words) + 1)
-    for word, n in found:
-        seen[word] = n
-    return np.log((1 + seen[-1]) / np.minimum(1 + seen[:-1], seen[-1]))
+    found = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(len(words) + 1)
+    seen[found["word"].to_numpy()] = found["n"].to_numpy()
+    return np.log((1 + seen[-1]) / np.minimum(1 + seen[:-1], max(seen[-1], 1))), float(np.log(max(1 + seen[-1], 2) / 2))
 
 
-def tfidf(texts: pa.Array, words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word and weight of unit-length vectors; a text without any of ``words`` has none."""
+def tfidf(texts: pa.Array, words: np.ndarray, weights: np.ndarray, other: float) -> tuple[np.ndarray, ...]:
+    """Row, word and weight of unit-length vectors. Words not in ``words`` weigh ``other``, in the length alone."""
     row, codes, n = _row_words(texts)
     hit, word = _known(codes, words)
-    row, weight = row[hit], (1 + np.log(n[hit])) * idf[word]
+    weight = np.full(len(codes), other)
+    weight[hit] = weights[word]
+    weight *= 1 + np.log(n)
     length = np.sqrt(np.bincount(row, weight ** 2, minlength=len(texts)))
+    row, weight = row[hit], weight[hit]
     some = weight > 0
-    return row[some], word[some], weight[some] / length[row[some]]
+    return row[some], word[some].astype(np.int32), (weight[some] / length[row[some]]).astype(np.float32)
 
 
 @dataclass
 class ExampleIndex:
-    """Postings per word over examples in blocks of :data:`BLOCK`, with each block's largest weight."""
+    """Postings of the examples by word, and a table of their weights for the most frequent words."""
 
     ids: np.ndarray
     labels: np.ndarray
-    start: np.ndarray  # start[word, block] into the postings
+    start: np.ndarray  # start[word] into the postings
     example: np.ndarray
     weight: np.ndarray
-    largest: np.ndarray  # largest[word, block]
-    without: tuple[int, int]  # examples without any telling word: label 1, all
+    column: np.ndarray  # column[word] in the table of frequent words, or -1
+    table: np.ndarray
+    length: np.ndarray  # of each example's row in the table
 
     @classmethod
     def build(cls, ids: np.ndarray, labels: np.ndarray, row: np.ndarray, word: np.ndarray, weight: np.ndarray,
               n_words: int) -> ExampleIndex:
-        main = np.full(len(ids), n_words)  # examples led by the same word share blocks
-        order = np.argsort(weight, kind="stable")
-        main[row[order]] = word[order]
-        used = main < n_words
-        ranked = np.argsort(main, kind="stable")[:used.sum()]
-        place = np.zeros(len(ids), np.int64)
-        place[ranked] = np.arange(len(ranked))
-        blocks = -(-len(ranked) // BLOCK)
-        order = np.lexsort((place[row], word))
-        row, word, weight = place[row][order], word[order], weight[order]
-        cell = word * blocks + row // BLOCK if blocks else word
-        largest = np.zeros(n_words * blocks)
-        np.maximum.at(largest, cell, weight)
-        return cls(ids[ranked], labels[ranked], np.searchsorted(cell, np.arange(n_words * blocks + 1)), row, weight,
-                   largest.reshape(n_words, blocks), (int(labels[~used].sum()), int((~used).sum())))
+        top = np.argsort(-np.bincount(word, minlength=n_words), kind="stable")[:FREQUENT]
+        column = np.full(n_words, -1, np.int32)
+        column[top] = np.arange(len(top))
+        table, often = np.zeros((len(ids), len(top)), np.float32), column[word] >= 0
+        table[row[often], column[word[often]]] = weight[often]
+        row, word, weight = row[~often], word[~often], weight[~often]
+        order = np.argsort(word, kind="stable")
+        start = np.append(0, np.cumsum(np.bincount(word, minlength=n_words)))
+        return cls(ids, labels, start, row[order].astype(np.int32), weight[order], column, table,
+                   np.linalg.norm(table, axis=1))
 
     def nearest(self, word: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples of highest cosine, with it; ties go to the first in the index."""
-        blocks = self.largest.shape[1]
-        bound = weight @ self.largest[word]
-        best, found, floor = np.zeros(0), np.zeros(0, np.int64), 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= floor:
-                break
-            cosine = np.zeros(BLOCK)
-            for w, q in zip(word, weight, strict=True):
-                a, b = self.start[w * blocks + block:w * blocks + block + 2]
-                cosine[self.example[a:b] - block * BLOCK] += q * self.weight[a:b]
-            near = np.flatnonzero(cosine > floor)
-            best, found = np.append(best, cosine[near]), np.append(found, near + block * BLOCK)
-            if len(best) > NEAREST:
-                top = np.lexsort((found, -best))[:NEAREST]
-                best, found = best[top], found[top]
-            if len(best) == NEAREST:
-                floor = best.min()
-        return found, best
+        column = self.column[word]
+        often = column >= 0
+        first = self.start[word[~often]]
+        n = self.start[word[~often] + 1] - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        cosine = np.bincount(self.example[at], self.weight[at] * np.repeat(weight[~often], n), minlength=len(self.ids))
+        # The frequent words add at most the product of the two lengths there.
+        most = cosine + self.length * np.linalg.norm(weight[often])
+        floor = np.partition(cosine, -NEAREST)[-NEAREST] if len(cosine) > NEAREST else 0.0
+        near = np.flatnonzero((most >= floor - 1e-6) & (most > 0))
+        cosine = cosine[near] + self.table[near[:, None], column[often]] @ weight[often]
+        top = np.lexsort((near, -cosine))[:NEAREST]
+        top = top[cosine[top] > 0]
+        return near[top], cosine[top]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -163,9 +157,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); rows with a NULL count for
     nothing, and equal texts are one example. The score is the share of label 1
     among the nearest examples, weighted by cosine, with the overall rate as half
-    a vote. A text that shares no telling word with any example, an empty or NULL
-    one among them, gets the rate of the examples without such words. Without
-    examples of both labels every score is the overall rate, or 0 without any.
+    a vote. A text that shares no word with any example, an empty or NULL one among
+    them, gets the overall rate, which is 0 without examples.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id")
               .agg(F.max("label").cast("long").alias("label"))
@@ -173,36 +166,34 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     examples = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                      .groupBy(F.coalesce("text", F.lit("")).alias("text"))
                      .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("label").alias("label")), "examples")
-    words = telling_words(examples)
-    idf = inverse_frequencies(docs, words) if len(words) else np.zeros(0)
+    words, evidence = label_evidence(examples)
+    idf, other = inverse_frequencies(docs, words)
+    space = docs.sparkSession.sparkContext.broadcast((words, idf * (LEAST_WEIGHT + evidence), other * LEAST_WEIGHT))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in text_slices(b)):
-            row, word, weight = tfidf(part.column("text"), words, idf)
+            row, word, weight = tfidf(part.column("text"), *space.value)
             bounds = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "label": part.column("label"),
                 "word": pa.ListArray.from_arrays(bounds, word), "weight": pa.ListArray.from_arrays(bounds, weight)})
 
-    rows = (examples.mapInArrow(vectors, "doc_id long, label long, word array<long>, weight array<double>")
-            .orderBy("doc_id").collect())
-    sizes = [len(r.word) for r in rows]
+    rows = (examples.mapInArrow(vectors, "doc_id long, label long, word array<int>, weight array<float>")
+            .orderBy("doc_id").toArrow().combine_chunks())
+    sizes = pc.list_value_length(rows["word"]).to_numpy()
+    labels = rows["label"].to_numpy()
     index = ExampleIndex.build(
-        np.array([r.doc_id for r in rows], np.int64), np.array([r.label for r in rows], np.int64),
-        np.repeat(np.arange(len(rows)), sizes), np.array([w for r in rows for w in r.word], np.int64),
-        np.array([w for r in rows for w in r.weight], float), len(words))
-    rate = float(np.mean([r.label for r in rows])) if rows else 0.0
-    ones, without = index.without
-    unknown = (ones + PRIOR_VOTES * rate) / (without + PRIOR_VOTES)
-    model = docs.sparkSession.sparkContext.broadcast((words, idf, vars(index)))  # bounded by the limits above
+        rows["doc_id"].to_numpy(), labels, np.repeat(np.arange(len(sizes)), sizes),
+        pc.list_flatten(rows["word"]).to_numpy(), pc.list_flatten(rows["weight"]).to_numpy(), len(words))
+    rate = float(labels.mean()) if len(labels) else 0.0
+    model = docs.sparkSession.sparkContext.broadcast(vars(index))  # bounded by the number of examples
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, idf, parts = model.value
-        index = ExampleIndex(**parts)
+        index = ExampleIndex(**model.value)
         for part in (p for b in batches for p in text_slices(b)):
-            row, word, weight = tfidf(part.column("text"), words, idf)
+            row, word, weight = tfidf(part.column("text"), *space.value)
             bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
-            scores, nearest, cosines = np.full(part.num_rows, unknown), [[]] * part.num_rows, [[]] * part.num_rows
+            scores, nearest, cosines = np.full(part.num_rows, rate), [[]] * part.num_rows, [[]] * part.num_rows
             for i in np.flatnonzero(np.diff(bounds)):
                 own = slice(bounds[i], bounds[i + 1])
                 found, cosine = index.nearest(word[own], weight[own])
