@@ -1,23 +1,25 @@
 """The operators applied to stored tables: each function takes ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``pages``, ``conversations``, ``benchmark`` and
-``labels`` as ``<name>.parquet``. Every query covers its whole table.
+``data_dir`` holds ``documents``, ``pages``, ``conversations``, ``benchmark``,
+``embeddings`` and ``labels`` as ``<name>.parquet``. Every query covers its whole table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphline.llm.benchmark_leaks import benchmark_leaks
+from glyphline.llm.bit_plane_clusters import clusters
 from glyphline.llm.context_tree import language_scores
 from glyphline.llm.id_archive import archived_ids
 from glyphline.llm.line_quality import judged
 from glyphline.llm.near_copies import near_copy_groups
 from glyphline.llm.packing import packed_documents
 from glyphline.llm.perspectives import rotated_dialogues
+from glyphline.llm.secrets import secret_spans
 from glyphline.llm.tables import fold_number
 from glyphline.llm.toxicity import toxicity_scores
 from glyphline.llm.url_rules import judge_urls
@@ -100,3 +102,21 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under models learnt from nine tenths of them; the rest is held out."""
     docs = _table(spark, data_dir, "documents").withColumn("learnt", fold_number("doc_id", 10) != 0)
     return language_scores(docs).withColumn("held_out", fold_number("doc_id", 10) == 0)
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: how many of the three common kinds, and where all lie."""
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secret_spans(_table(spark, data_dir, "documents")).select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(written(of("assign", "access", "hex")), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among 40, with its distance and the sums of distances."""
+    return clusters(_table(spark, data_dir, "embeddings"))
