@@ -189,7 +189,7 @@ def _winners(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def _copied(manifest: DataFrame, stored: DataFrame, out_dir: str, target: Column) -> DataFrame:
     """Save the manifest as the table ``<out_dir>-manifest``, copy its kept files, and return it as saved."""
-    from glyphline.sources.sinks import write_files
+    from glyphline.sources.loose_files import write_files
     table = f"{out_dir.rstrip('/')}-manifest"
     manifest.write.parquet(table)
     manifest = manifest.sparkSession.read.parquet(table)
@@ -514,16 +514,22 @@ def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """Write each padded word canvas as a PNG under its original file name.
 
     Names repeat across folders, so for each name only the file with the
-    greatest path is written, as in the flattened dataset; the returned rows
-    say which file each written canvas came from.
+    greatest path is written, as in the flattened dataset. The returned rows hold
+    every file; ``error`` says why one was not written.
     """
+    from glyphline.session import new_state_dir
     from glyphline.sources.sinks import write_png_images
     canvas = pad_word_canvas(spark, data_dir).withColumn("file_name", L.file_name("path"))
-    good = canvas.filter(F.col("error").isNull())
-    winners = good.groupBy("file_name").agg(F.max("path").alias("path"))
-    chosen = good.join(winners, ["file_name", "path"], "left_semi")
-    write_png_images(chosen, out_dir)
-    return chosen.drop("file_name")
+    table = new_state_dir(spark, "word-canvases")  # so that images are decoded once
+    canvas.write.parquet(table)
+    canvas = spark.read.schema(canvas.schema).parquet(table)
+    winners = canvas.where("error IS NULL").groupBy("file_name").agg(F.max("path").alias("winner"))
+    canvas = canvas.join(winners, "file_name", "left").withColumn("error", F.when(
+        F.col("error").isNull() & (F.col("path") != F.col("winner")),
+        F.concat(F.lit("replaced by "), "winner")).otherwise(F.col("error")))
+    write_png_images(canvas.where("error IS NULL"), out_dir)
+    return canvas.drop("file_name", "winner")
+
 
 SCAN_IMAGES_SQL = f"""
 SELECT CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '/data/ocr/plates/train/b000000' THEN 'train'

@@ -1,29 +1,24 @@
-"""Sinks that write image data: a partitioned image table and loose files.
+"""Sinks that write image data: a partitioned image table, and images as single files.
 
 The image table is written as a new numbered version through Spark's commit
 protocol: task output stays in a staging folder until the job commits, a
 failed or retried attempt is aborted and cleaned by the committer, and a
 version only counts once its ``_SUCCESS`` marker exists. Writing the same
 input again yields a new version with the same rows.
-
-Loose files (renamed copies, padded images) are written by the tasks
-themselves, each to a unique temporary name that is then renamed into place,
-so a retried task replaces its own output and never leaves a partial file.
-They need a folder every executor can reach.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glyphline.config import STORE_ROOT
 from glyphline.functions.labels import file_name, path_segment_after
-from glyphline.session import local_path
+from glyphline.operators.png import encode_png_gray
+from glyphline.sources.loose_files import write_files
 from glyphline.sources.versioned import latest_version
 
 
@@ -47,59 +42,26 @@ def image_table_manifest(spark: SparkSession, version_dir: str) -> DataFrame:
     return t.select("path", "split", "file_name", "length", F.sha2("content", 256).alias("sha256"))
 
 
-def _remove_leftovers(target: str, run: str) -> None:
-    """Delete temporary files of this run that a failed task attempt left behind."""
-    prefix = f".glyphline-{run}-"
-    for folder, _, names in os.walk(target):
-        for n in names:
-            if n.startswith(prefix) and n.endswith(".part"):
-                os.remove(os.path.join(folder, n))
-
-
-def write_files(df: DataFrame, out_dir: str, name: str = "new_name", content: str = "content") -> None:
-    """Write each row's bytes to ``out_dir/<name>``, atomically per file.
+def png_files(images: DataFrame, name: str = "file_name", pixels: str = "pixels", height: str = "height") -> DataFrame:
+    """``name`` and the PNG bytes, ``content``, of row-major gray pixels; rows without pixels are left out.
 
-    Each file is written under a temporary name unique to this call and then
-    renamed into place, so readers never see a partial file; a task attempt
-    that dies mid-write leaves only its temporary file, which is removed when
-    the job has finished.
+    ``pixels`` holds an array of numbers, or one byte a pixel.
     """
-    target = local_path(out_dir)
-    os.makedirs(target, exist_ok=True)
-    run = uuid.uuid4().hex
+    def encode(batches):
+        for batch in batches:
+            blobs = []
+            for i in range(batch.num_rows):
+                value = batch.column(1)[i]
+                img = (np.frombuffer(value.as_buffer(), np.uint8) if pa.types.is_binary(value.type) else
+                       np.clip(np.floor(value.values.to_numpy().astype(np.float64) + 0.5), 0, 255))
+                blobs.append(encode_png_gray(img.astype(np.uint8).reshape(batch.column(2)[i].as_py(), -1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(blobs, pa.binary())], names=[name, "content"])
 
-    def write_partition(rows):
-        for r in rows:
-            final = os.path.join(target, r[name])
-            os.makedirs(os.path.dirname(final), exist_ok=True)
-            tmp = os.path.join(os.path.dirname(final), f".glyphline-{run}-{uuid.uuid4().hex}.part")
-            with open(tmp, "wb") as fh:
-                fh.write(bytes(r[content]))
-            os.replace(tmp, final)
-
-    df.select(name, content).foreachPartition(write_partition)
-    _remove_leftovers(target, run)
+    rows = images.where(F.col(pixels).isNotNull()).select(name, pixels, height)
+    return rows.mapInArrow(encode, T.StructType([images.schema[name], T.StructField("content", T.BinaryType())]))
 
 
 def write_png_images(df: DataFrame, out_dir: str, name: str = "file_name", pixels: str = "pixels",
-                     height: str = "height", width: str = "width") -> None:
-    """Encode row-major gray pixel arrays as PNG files named ``name``, atomically per file."""
-    from glyphline.operators.png import encode_png_gray
-    target = local_path(out_dir)
-    os.makedirs(target, exist_ok=True)
-    run = uuid.uuid4().hex
-
-    def write_partition(rows):
-        for r in rows:
-            if r[pixels] is None:
-                continue
-            img = np.clip(np.floor(np.asarray(r[pixels], dtype=np.float64) + 0.5), 0, 255)
-            img = img.astype(np.uint8).reshape(r[height], r[width])
-            final = os.path.join(target, r[name])
-            tmp = os.path.join(target, f".glyphline-{run}-{uuid.uuid4().hex}.part")
-            with open(tmp, "wb") as fh:
-                fh.write(encode_png_gray(img))
-            os.replace(tmp, final)
-
-    df.select(name, pixels, height, width).foreachPartition(write_partition)
-    _remove_leftovers(target, run)
+                     height: str = "height") -> DataFrame:
+    """Encode row-major gray pixel arrays as PNG files named ``name``; returns what was written."""
+    return write_files(png_files(df, name, pixels, height), out_dir, name)

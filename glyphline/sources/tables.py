@@ -17,7 +17,11 @@ HEAD_WEIGHTS = "head_weights"
 FRAME_FEATURES = "frame_features"
 FRAME_SCORES = "frame_scores"
 RECOGNITION_LOG = "recognition_log"
+IMAGE_FEATURES = "image_features"
 TEXT_ALPHABET = "text_alphabet"
+TEXT_FEATURES = "text_features"
+TEXT_HEAD_WEIGHTS = "text_head_weights"
+TEXT_PHOTOS = "text_photos"
 
 SCHEMAS = {
     IMAGE_FILES: T.StructType([
