@@ -13,11 +13,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from glyphline.plans import features, image_files, recognition, scored_frames, sidecar, training
+from glyphline.plans import (datasets, features, image_files, readings, recognition, scored_frames, sidecar,
+                             stored_networks, text_training, training)
 from glyphline.streaming import files_stream, recognition_stream
 
-_MODULES = [image_files, sidecar, features, training, scored_frames, recognition, recognition_stream,
-            files_stream]
+_MODULES = [image_files, datasets, sidecar, features, training, scored_frames, readings, stored_networks, text_training,
+            recognition, recognition_stream, files_stream]
 
 
 def jobs() -> dict:

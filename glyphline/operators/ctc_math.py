@@ -123,6 +123,45 @@ def ctc_loss_and_grad(y: np.ndarray, labels: np.ndarray, blank: int):
     return np.where(ok, nll, np.inf), grad, ok
 
 
+def best_path_ids(top: np.ndarray, blank: int) -> list[tuple[int, ...]]:
+    """Class ids that each row's top classes ``(n, T)`` spell: repeats merged, then blanks dropped."""
+    new = np.ones(top.shape, bool)
+    new[:, 1:] = top[:, 1:] != top[:, :-1]
+    return [tuple(ids[keep].tolist()) for ids, keep in zip(top, new & (top != blank))]
+
+
+def aligned(y: np.ndarray, labels: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each letter lies on the most probable path that spells its row's label.
+
+    ``y`` is ``(n, T, C)``, ``labels`` is ``(n, L)`` with L of 1 or more. Returns the
+    first and the last frame of every letter, ``(n, L)``, and the path's log
+    probability; minus infinity where no path spells the label.
+    """
+    ext, skip = _extended(labels, blank)
+    (n, S), frames = ext.shape, y.shape[1]
+    with np.errstate(divide="ignore"):
+        emit = np.log(np.take_along_axis(y, np.broadcast_to(ext[:, None, :], (n, frames, S)), axis=2))
+    best = np.where(np.arange(S) < 2, emit[:, 0], -np.inf)
+    steps = np.zeros((frames, n, S), np.int8)  # how many places the path moved on to get here
+    for t in range(1, frames):
+        options = np.full((3, n, S), -np.inf)
+        options[0], options[1, :, 1:] = best, best[:, :-1]
+        options[2, :, 2:] = np.where(skip[:, 2:], best[:, :-2], -np.inf)
+        steps[t] = options.argmax(axis=0)
+        best = options.max(axis=0) + emit[:, t]
+    rows = np.arange(n)
+    place = np.where(best[:, S - 1] >= best[:, S - 2], S - 1, S - 2)
+    total = best[rows, place]
+    first, last = np.full(labels.shape, -1), np.full(labels.shape, -1)
+    for t in range(frames - 1, -1, -1):
+        on = np.flatnonzero(place % 2)
+        letter = place[on] // 2
+        first[on, letter] = t
+        last[on, letter] = np.maximum(last[on, letter], t)
+        place = place - steps[t, rows, place]
+    return first, last, total
+
+
 def softmax(z: np.ndarray) -> np.ndarray:
     """Softmax over the last axis, shifted by the maximum for stability."""
     z = z - z.max(axis=-1, keepdims=True)

@@ -8,10 +8,12 @@ deduplication or aggregation happens afterwards on those small rows.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,20 +136,36 @@ def load_output_layer(head_weights: DataFrame, checkpoint_id: int,
     return OutputLayer(bias, weights)
 
 
+def output_layers(head_weights: DataFrame, key: str) -> dict[str, OutputLayer]:
+    """Every weight file's output layer by its name in ``key`` (a few dozen files at most).
+
+    Repeated rows are copies. Raises ``ValueError`` when a file lacks a class.
+    """
+    rows = head_weights.select(key, "class_id", "bias", "weights").dropDuplicates([key, "class_id"]).toArrow()
+    layers = {}
+    for name in sorted(set(rows[key].to_pylist())):
+        own = rows.filter(pc.field(key) == name).sort_by("class_id")
+        if own["class_id"].to_pylist() != list(range(len(own))):
+            raise ValueError(f"the weights of {name} lack a class")
+        layers[name] = OutputLayer(own["bias"].to_numpy().astype(np.float64), np.array(own["weights"].to_pylist(), np.float64))
+    return layers
+
+
 def score_features(df: DataFrame, layer: OutputLayer, keep: list[str], features: str = "features",
                    frames: int = FRAMES, skip: int = SKIP_FRAMES,
-                   with_scores: bool = False, with_top: bool = True) -> DataFrame:
+                   with_scores: bool = False, with_top: bool = True, with_time: bool = False) -> DataFrame:
     """Apply an output layer to every frame of every row.
 
     Adds ``top_ids`` (the top class of each frame from ``skip`` on, lowest id
     on ties; ranked on the exact pre-softmax scores) and, optionally,
-    ``scores``: the per-frame softmax probabilities in single precision.
+    ``scores``: the per-frame softmax probabilities in single precision, and
+    ``elapsed_s``: the seconds spent on each row, an equal share of its batch's.
     Rows with unusable features get NULL.
     """
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(start, CHUNK_ROWS)
+                part, begun = batch.slice(start, CHUNK_ROWS), time.perf_counter()
                 feats, usable = fixed_matrix(part.column(features), frames, layer.features)
                 z = layer.logits(feats)
                 cols = [part.column(k) for k in keep]
@@ -160,6 +178,10 @@ def score_features(df: DataFrame, layer: OutputLayer, keep: list[str], features:
                     p = softmax(z).astype(np.float32)
                     cols.append(fixed_list_array(p, usable, pa.float32()))
                     names.append("scores")
+                if with_time:
+                    share = (time.perf_counter() - begun) / part.num_rows
+                    cols.append(pa.array(np.full(part.num_rows, share), mask=~usable))
+                    names.append("elapsed_s")
                 yield pa.RecordBatch.from_arrays(cols, names=names)
 
     fields = [df.schema[k] for k in keep]
@@ -167,6 +189,8 @@ def score_features(df: DataFrame, layer: OutputLayer, keep: list[str], features:
         fields.append(T.StructField("top_ids", T.ArrayType(T.IntegerType())))
     if with_scores:
         fields.append(T.StructField("scores", T.ArrayType(T.ArrayType(T.FloatType()))))
+    if with_time:
+        fields.append(T.StructField("elapsed_s", T.DoubleType()))
     cols = list(dict.fromkeys(keep + [features]))
     return df.select(*cols).mapInArrow(run, T.StructType(fields))
 

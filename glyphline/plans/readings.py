@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from glyphline.config import FRAMES, PLATE_ALPHABET, PLATE_BLANK, PLATE_CLASSES, REGION_LETTERS, SKIP_FRAMES, syllable_map
 from glyphline.operators.arrow_util import CHUNK_ROWS, fixed_matrix
+from glyphline.operators.ctc_math import best_path_ids
 from glyphline.operators.grammar import Form, best_of_form
 from glyphline.operators.text_search import most_probable
 from glyphline.sources.tables import FRAME_SCORES, read_table
@@ -69,13 +70,8 @@ def decode_valid_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, lambda y: best_of_form(y, form), "plate", "log_score")
 
 
-def _best_path(y: np.ndarray) -> list[tuple[int, ...]]:
-    top = y.argmax(axis=2)
-    new = np.ones(top.shape, bool)
-    new[:, 1:] = top[:, 1:] != top[:, :-1]
-    return [tuple(ids[keep].tolist()) for ids, keep in zip(top, new & (top != PLATE_BLANK))]
-
-
 def most_probable_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored sample as the text that is most probable over all its alignments."""
-    return _stored(spark, data_dir, lambda y: most_probable(y, PLATE_BLANK, _best_path(y)), "predicted", "log_prob")
+    def read(y: np.ndarray) -> tuple[list, np.ndarray]:
+        return most_probable(y, PLATE_BLANK, best_path_ids(y.argmax(axis=2), PLATE_BLANK))
+    return _stored(spark, data_dir, read, "predicted", "log_prob")
