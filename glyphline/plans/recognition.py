@@ -195,9 +195,9 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_prediction_report(report: DataFrame, out_dir: str) -> None:
-    """Write the report lines as text, one folder per run, one line per image."""
+    """Write the report lines as text, one folder per run, one line per image; several tasks share a large run."""
     (report.filter(F.col("line").isNotNull()).select("run_id", "line")
-     .repartition("run_id").write.partitionBy("run_id").text(out_dir))
+     .hint("rebalance", "run_id").write.partitionBy("run_id").text(out_dir))
 
 
 # DuckDB statements that state what the queries above return, over views named
