@@ -1,9 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are TF-IDF vectors of all their words; words whose frequency differs
-clearly between the two labels weigh most. Every document is compared with all
-examples by exact cosine. An inverted index covers all but the most frequent
-words; these are added for the examples that can still be among the nearest.
+clearly between the two labels weigh most. Every document gets its nearest
+examples by exact cosine, from an inverted index with the greatest weight of every
+block of examples (block-max), and these vote by their cosine.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from glyphline.llm.tables import saved, without_ids
 from glyphline.llm.text_codes import SIGNS, counted, row_numbers, text_slices, word_codes
 
-MOST_EXAMPLES = 20_000  # labelled documents that are learnt from, chosen by a hash of their id
+MOST_LABELLED = 20_000  # labelled documents that are learnt from, chosen by a hash of their id
+MOST_EXAMPLES = 4096  # of these, whose texts every document is compared with
 #: Likelihood ratio from which a word tells the labels apart and has full weight; by chance one word in a million does.
 CLEAR = 24.0
 LEAST_WEIGHT = 0.02  # of a word that says nothing about the label
 NEAREST = 15
-FREQUENT = 512  # most frequent words, left out of the inverted index
+BLOCK = 32  # examples whose greatest weights are kept together
+FIRST_BLOCKS = 4  # searched first; then four times as many each time
+ROUNDING = 1e-6  # cosines closer than this may be equal
 PRIOR_VOTES = 0.5  # weight of the overall rate among the votes
 
 
@@ -108,47 +111,63 @@ def tfidf(texts: pa.Array, words: np.ndarray, weights: np.ndarray, other: float)
 
 @dataclass
 class ExampleIndex:
-    """Postings of the examples by word, and a table of their weights for the most frequent words."""
+    """An inverted index of the examples in which every word's list is cut into blocks of examples.
+
+    A list keeps the greatest weight in each block. These bound what a block's
+    examples can score, so blocks that cannot hold one of the nearest are skipped.
+    Examples that resemble each other share blocks, which keeps the bounds close.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
-    start: np.ndarray  # start[word] into the postings
+    first: np.ndarray  # first[word]: where the word's blocks begin
+    block: np.ndarray
+    most: np.ndarray  # the greatest weight in each of these
+    start: np.ndarray  # and where its postings begin
     example: np.ndarray
     weight: np.ndarray
-    column: np.ndarray  # column[word] in the table of frequent words, or -1
-    table: np.ndarray
-    length: np.ndarray  # of each example's row in the table
 
     @classmethod
     def build(cls, ids: np.ndarray, labels: np.ndarray, row: np.ndarray, word: np.ndarray, weight: np.ndarray,
               n_words: int) -> ExampleIndex:
-        top = np.argsort(-np.bincount(word, minlength=n_words), kind="stable")[:FREQUENT]
-        column = np.full(n_words, -1, np.int32)
-        column[top] = np.arange(len(top))
-        table, often = np.zeros((len(ids), len(top)), np.float32), column[word] >= 0
-        table[row[often], column[word[often]]] = weight[often]
-        row, word, weight = row[~often], word[~often], weight[~often]
-        order = np.argsort(word, kind="stable")
-        start = np.append(0, np.cumsum(np.bincount(word, minlength=n_words)))
-        return cls(ids, labels, start, row[order].astype(np.int32), weight[order], column, table,
-                   np.linalg.norm(table, axis=1))
-
-    def nearest(self, word: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of highest cosine, with it; ties go to the first in the index."""
-        column = self.column[word]
-        often = column >= 0
-        first = self.start[word[~often]]
-        n = self.start[word[~often] + 1] - first
-        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-        cosine = np.bincount(self.example[at], self.weight[at] * np.repeat(weight[~often], n), minlength=len(self.ids))
-        # The frequent words add at most the product of the two lengths there.
-        most = cosine + self.length * np.linalg.norm(weight[often])
-        floor = np.partition(cosine, -NEAREST)[-NEAREST] if len(cosine) > NEAREST else 0.0
-        near = np.flatnonzero((most >= floor - 1e-6) & (most > 0))
-        cosine = cosine[near] + self.table[near[:, None], column[often]] @ weight[often]
-        top = np.lexsort((near, -cosine))[:NEAREST]
-        top = top[cosine[top] > 0]
-        return near[top], cosine[top]
+        strongest = np.full(len(ids), -1)
+        by_weight = np.argsort(weight, kind="stable")
+        strongest[row[by_weight]] = word[by_weight]
+        order = np.lexsort((ids, strongest, labels))
+        row = np.argsort(order)[row]
+        at = np.lexsort((row, word))
+        row, word, weight = row[at], word[at], weight[at]
+        start = np.flatnonzero(np.diff(word * (len(ids) // BLOCK + 1) + row // BLOCK, prepend=-1))
+        return cls(ids[order], labels[order], np.searchsorted(word[start], np.arange(n_words + 1)), row[start] // BLOCK,
+                   np.maximum.reduceat(weight, start) if len(start) else weight, np.append(start, len(row)), row, weight)
+
+    def nearest(self, word: np.ndarray, weight: np.ndarray, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the examples of highest cosine, but for ``own``, with it; ties go to the smaller id."""
+        lists, of = _spans(self.first[word], self.first[word + 1])
+        blocks, share = self.block[lists], weight[of]
+        bound = np.bincount(blocks, self.most[lists] * share, minlength=len(self.ids) // BLOCK + 1)
+        order = np.argsort(-bound)
+        near, cosine, done, many = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
+        while done < len(order) and bound[order[done]] > 0 and (
+                len(near) < NEAREST or bound[order[done]] >= cosine[-1] - ROUNDING):
+            chosen = np.zeros(len(order), bool)
+            chosen[order[done:done + many]] = True
+            some = np.flatnonzero(chosen[blocks])
+            at, which = _spans(self.start[lists[some]], self.start[lists[some] + 1])
+            score = np.bincount(self.example[at], self.weight[at] * share[some][which], minlength=len(self.ids))
+            if own >= 0:
+                score[own] = 0
+            found = np.flatnonzero(score > (cosine[-1] - ROUNDING if len(near) == NEAREST else 0))
+            near, cosine = np.append(near, found), np.append(cosine, score[found])
+            top = np.lexsort((self.ids[near], -cosine))[:NEAREST]
+            near, cosine, done, many = near[top], cosine[top], done + many, many * 4
+        return near, cosine
+
+
+def _spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each ``start`` to its ``end``, and which of them each belongs to."""
+    n = end - start
+    return np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n), np.repeat(np.arange(len(n)), n)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -157,15 +176,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); rows with a NULL count for
     nothing, and equal texts are one example. The score is the share of label 1
     among the nearest examples, weighted by cosine, with the overall rate as half
-    a vote. A text that shares no word with any example, an empty or NULL one among
+    a vote. A labelled document's own text has no vote on it. A text that shares no word with any example, an empty or NULL one among
     them, gets the overall rate, which is 0 without examples.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id")
               .agg(F.max("label").cast("long").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED))
     examples = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                      .groupBy(F.coalesce("text", F.lit("")).alias("text"))
-                     .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("label").alias("label")), "examples")
+                     .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("label").alias("label"),
+                          F.collect_set(F.col("doc_id").cast("long")).alias("members")), "examples")
     words, evidence = label_evidence(examples)
     idf, other = inverse_frequencies(docs, words)
     space = docs.sparkSession.sparkContext.broadcast((words, idf * (LEAST_WEIGHT + evidence), other * LEAST_WEIGHT))
@@ -175,28 +195,32 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             row, word, weight = tfidf(part.column("text"), *space.value)
             bounds = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "label": part.column("label"),
+                **{c: part.column(c) for c in ("doc_id", "label", "members")},
                 "word": pa.ListArray.from_arrays(bounds, word), "weight": pa.ListArray.from_arrays(bounds, weight)})
 
-    rows = (examples.mapInArrow(vectors, "doc_id long, label long, word array<int>, weight array<float>")
-            .orderBy("doc_id").toArrow().combine_chunks())
+    compared = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES)
+    rows = compared.mapInArrow(vectors, "doc_id long, label long, members array<long>, word array<int>, "
+                                        "weight array<float>").toArrow().combine_chunks()
     sizes = pc.list_value_length(rows["word"]).to_numpy()
     labels = rows["label"].to_numpy()
     index = ExampleIndex.build(
         rows["doc_id"].to_numpy(), labels, np.repeat(np.arange(len(sizes)), sizes),
         pc.list_flatten(rows["word"]).to_numpy(), pc.list_flatten(rows["weight"]).to_numpy(), len(words))
     rate = float(labels.mean()) if len(labels) else 0.0
-    model = docs.sparkSession.sparkContext.broadcast(vars(index))  # bounded by the number of examples
+    place = {i: k for k, i in enumerate(index.ids.tolist())}
+    own = {m: place[i] for i, members in zip(rows["doc_id"].to_pylist(), rows["members"].to_pylist()) for m in members}
+    model = docs.sparkSession.sparkContext.broadcast((vars(index), own))  # bounded by the number of examples
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex(**model.value)
+        index, own_example = ExampleIndex(**model.value[0]), model.value[1]
         for part in (p for b in batches for p in text_slices(b)):
             row, word, weight = tfidf(part.column("text"), *space.value)
             bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
+            ids = part.column("doc_id").to_pylist()
             scores, nearest, cosines = np.full(part.num_rows, rate), [[]] * part.num_rows, [[]] * part.num_rows
             for i in np.flatnonzero(np.diff(bounds)):
                 own = slice(bounds[i], bounds[i + 1])
-                found, cosine = index.nearest(word[own], weight[own])
+                found, cosine = index.nearest(word[own], weight[own], own_example.get(ids[i], -1))
                 if len(found):
                     scores[i] = min(1.0, (cosine @ index.labels[found] + PRIOR_VOTES * rate) / (cosine.sum() + PRIOR_VOTES))
                     nearest[i], cosines[i] = index.ids[found].tolist(), cosine.tolist()
