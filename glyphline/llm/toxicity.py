@@ -27,7 +27,8 @@ CLEAR = 24.0
 LEAST_WEIGHT = 0.02  # of a word that says nothing about the label
 NEAREST = 15
 BLOCK = 32  # examples whose greatest weights are kept together
-FIRST_BLOCKS = 4  # searched first; then four times as many each time
+FREQUENT = 512  # words that are added up as a table
+TOGETHER = 256  # documents in one matrix product
 ROUNDING = 1e-6  # cosines closer than this may be equal
 PRIOR_VOTES = 0.5  # weight of the overall rate among the votes
 
@@ -116,10 +117,14 @@ class ExampleIndex:
     A list keeps the greatest weight in each block. These bound what a block's
     examples can score, so blocks that cannot hold one of the nearest are skipped.
     Examples that resemble each other share blocks, which keeps the bounds close.
+    The most frequent words, whose lists would reach every block, are a table
+    instead: one matrix product adds them up for many documents.
     """
 
     ids: np.ndarray
     labels: np.ndarray
+    column: np.ndarray  # column[word] in the table of frequent words, or -1
+    table: np.ndarray  # by column and example, up to a full last block
     first: np.ndarray  # first[word]: where the word's blocks begin
     block: np.ndarray
     most: np.ndarray  # the greatest weight in each of these
@@ -135,39 +140,61 @@ class ExampleIndex:
         strongest[row[by_weight]] = word[by_weight]
         order = np.lexsort((ids, strongest, labels))
         row = np.argsort(order)[row]
+        top = np.argsort(-np.bincount(word, minlength=n_words), kind="stable")[:FREQUENT]
+        column = np.full(n_words, -1, np.int32)
+        column[top] = np.arange(len(top))
+        blocks = -(-len(ids) // BLOCK)
+        table, often = np.zeros((len(top), blocks * BLOCK), np.float32), column[word] >= 0
+        table[column[word[often]], row[often]] = weight[often]
+        row, word, weight = row[~often], word[~often], weight[~often]
         at = np.lexsort((row, word))
         row, word, weight = row[at], word[at], weight[at]
-        start = np.flatnonzero(np.diff(word * (len(ids) // BLOCK + 1) + row // BLOCK, prepend=-1))
-        return cls(ids[order], labels[order], np.searchsorted(word[start], np.arange(n_words + 1)), row[start] // BLOCK,
-                   np.maximum.reduceat(weight, start) if len(start) else weight, np.append(start, len(row)), row, weight)
-
-    def nearest(self, word: np.ndarray, weight: np.ndarray, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the examples of highest cosine, but for ``own``, with it; ties go to the smaller id."""
+        start = np.flatnonzero(np.diff(word.astype(np.int64) * blocks + row // BLOCK, prepend=-1))
+        return cls(ids[order], labels[order], column, table, np.searchsorted(word[start], np.arange(n_words + 1)),
+                   row[start] // BLOCK, np.maximum.reduceat(weight, start) if len(start) else weight,
+                   np.append(start, len(row)), row, weight)
+
+    def nearest(self, bounds: np.ndarray, word: np.ndarray, weight: np.ndarray,
+                own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every document, places of the examples of highest cosine, but for ``own`` (or -1), with it.
+
+        Document ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``. Ties go to the smaller id.
+        """
+        column = self.column[word]
+        for begin in range(0, len(own), TOGETHER):
+            many = bounds[begin:begin + TOGETHER + 1]
+            part = slice(many[0], many[-1])
+            often = column[part] >= 0
+            frequent = np.zeros((len(many) - 1, len(self.table)), np.float32)
+            frequent[row_numbers(many)[often], column[part][often]] = weight[part][often]
+            for i, score in enumerate(frequent @ self.table, begin):
+                some = slice(bounds[i], bounds[i + 1])
+                rare = column[some] < 0
+                yield self._nearest(score, word[some][rare], weight[some][rare], own[i])
+
+    def _nearest(self, score: np.ndarray, word: np.ndarray, weight: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, where ``score`` has what the frequent words add."""
+        if own >= 0:
+            score[own] = -np.inf
+        # The true cosines are no less, so whatever stays under the floor cannot be among the nearest.
+        floor = max(np.partition(score, -NEAREST)[-NEAREST] if len(score) > NEAREST else 0.0, 0.0) - ROUNDING
         lists, of = _spans(self.first[word], self.first[word + 1])
         blocks, share = self.block[lists], weight[of]
-        bound = np.bincount(blocks, self.most[lists] * share, minlength=len(self.ids) // BLOCK + 1)
-        order = np.argsort(-bound)
-        near, cosine, done, many = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
-        while done < len(order) and bound[order[done]] > 0 and (
-                len(near) < NEAREST or bound[order[done]] >= cosine[-1] - ROUNDING):
-            chosen = np.zeros(len(order), bool)
-            chosen[order[done:done + many]] = True
-            some = np.flatnonzero(chosen[blocks])
-            at, which = _spans(self.start[lists[some]], self.start[lists[some] + 1])
-            score = np.bincount(self.example[at], self.weight[at] * share[some][which], minlength=len(self.ids))
-            if own >= 0:
-                score[own] = 0
-            found = np.flatnonzero(score > (cosine[-1] - ROUNDING if len(near) == NEAREST else 0))
-            near, cosine = np.append(near, found), np.append(cosine, score[found])
-            top = np.lexsort((self.ids[near], -cosine))[:NEAREST]
-            near, cosine, done, many = near[top], cosine[top], done + many, many * 4
-        return near, cosine
+        bound = np.bincount(blocks, self.most[lists] * share, minlength=len(score) // BLOCK)
+        open_blocks = bound + score.reshape(-1, BLOCK).max(axis=1) >= floor
+        some = np.flatnonzero(open_blocks[blocks])
+        at, which = _spans(self.start[lists[some]], self.start[lists[some] + 1])
+        score = score + np.bincount(self.example[at], self.weight[at] * share[some][which], minlength=len(score))
+        near = np.flatnonzero(score[:len(self.ids)] > max(floor, 0.0))
+        top = near[np.lexsort((self.ids[near], -score[near]))[:NEAREST]]
+        return top, score[top]
 
 
 def _spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places from each ``start`` to its ``end``, and which of them each belongs to."""
     n = end - start
-    return np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n), np.repeat(np.arange(len(n)), n)
+    which = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(which)) + (start - np.cumsum(n) + n)[which], which
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -216,14 +243,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for part in (p for b in batches for p in text_slices(b)):
             row, word, weight = tfidf(part.column("text"), *space.value)
             bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
-            ids = part.column("doc_id").to_pylist()
-            scores, nearest, cosines = np.full(part.num_rows, rate), [[]] * part.num_rows, [[]] * part.num_rows
-            for i in np.flatnonzero(np.diff(bounds)):
-                own = slice(bounds[i], bounds[i + 1])
-                found, cosine = index.nearest(word[own], weight[own], own_example.get(ids[i], -1))
+            own = np.array([own_example.get(i, -1) for i in part.column("doc_id").to_pylist()])
+            scores, nearest, cosines = np.full(part.num_rows, rate), [], []
+            for i, (found, cosine) in enumerate(index.nearest(bounds, word, weight, own)):
                 if len(found):
                     scores[i] = min(1.0, (cosine @ index.labels[found] + PRIOR_VOTES * rate) / (cosine.sum() + PRIOR_VOTES))
-                    nearest[i], cosines[i] = index.ids[found].tolist(), cosine.tolist()
+                nearest.append(index.ids[found].tolist())
+                cosines.append(cosine.tolist())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "score": scores, "nearest": pa.array(nearest, pa.list_(pa.int64())),
                 "cosine": pa.array(cosines, pa.list_(pa.float64()))})

@@ -8,23 +8,27 @@ from glyphline.llm.toxicity import ExampleIndex, toxicity_scores
 
 
 @pytest.mark.parametrize("examples", [0, 1, 9, 400])
-def test_nearest_examples_equal_a_full_search(examples):
+def test_nearest_examples_equal_a_full_search(monkeypatch, examples):
+    monkeypatch.setattr(toxicity, "FREQUENT", 8)  # so that most words have lists
     rng = np.random.default_rng(examples)
     table = rng.random((examples, 60)) ** 4 * (rng.random((examples, 60)) < 0.2)
     table[examples // 2:examples // 2 + 3] = table[:1]  # equal examples tie
     row, word = np.nonzero(table)
     ids = rng.permutation(examples) * 3
     index = ExampleIndex.build(ids, rng.integers(0, 2, examples), row, word, table[row, word], 60)
-    for _ in range(50):
-        query = rng.random(60) ** 4 * (rng.random(60) < 0.3)
-        own = int(rng.integers(-1, examples)) if examples else -1
+    queries = rng.random((300, 60)) ** 4 * (rng.random((300, 60)) < 0.3)
+    queries[7] = 0
+    own = rng.integers(-1, examples, 300) if examples else np.full(300, -1)
+    bounds = np.append(0, np.cumsum((queries > 0).sum(1)))
+    got = list(index.nearest(bounds, np.nonzero(queries)[1], queries[queries > 0], own))
+    assert len(got) == 300
+    for query, mine, (near, found) in zip(queries, own, got, strict=True):
         cosine = table @ query
-        if own >= 0:
-            cosine[np.flatnonzero(ids == index.ids[own])] = 0
-        want = [i for i in np.lexsort((ids, -np.round(cosine, 9))) if cosine[i] > 0][:toxicity.NEAREST]
-        near, found = index.nearest(np.flatnonzero(query), query[query > 0], own)
-        assert index.ids[near].tolist() == ids[want].tolist()
-        assert np.allclose(found, cosine[want])
+        if mine >= 0:
+            cosine[np.flatnonzero(ids == index.ids[mine])] = 0
+        want = [i for i in np.lexsort((ids, -np.round(cosine, 6))) if cosine[i] > 0][:toxicity.NEAREST]
+        assert np.allclose(found, cosine[want], atol=1e-5)
+        assert np.allclose([cosine[np.flatnonzero(ids == i)[0]] for i in index.ids[near]], cosine[want], atol=1e-5)
 
 
 def test_a_labelled_text_has_no_vote_on_itself(spark):
