@@ -48,17 +48,33 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> b
         return b""
 
 
+DICTIONARY = "shared.dictionary"
+
+
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
+def read_dictionary(folder: str) -> bytes:
+    """The dictionary stored beside an archive's shards."""
+    store, path = opened(f"{folder}/{DICTIONARY}")
+    with store.open_input_file(path) as source:
+        return source.read()
+
+
 def write_archive(docs: DataFrame, folder: str, tokenizer_file: str, dictionary: bytes, end_id: int = 0) -> DataFrame:
     """Write every document's ids, closed by ``end_id``; return one row per shard.
 
     NULL and empty texts are the end id alone; a NULL ``doc_id`` sorts first;
     repeated rows are written each. Columns: ``shard`` (ascending with doc_id),
     ``path``, ``n_docs``, ``n_tokens``, and ``start``, the ids in earlier shards.
+    The dictionary is stored in the folder too (see ``read_dictionary``).
     """
+    store, path = opened(f"{folder}/{DICTIONARY}")
+    store.create_dir(path.rsplit("/", 1)[0])
+    with store.open_output_stream(path, compression=None) as out:
+        out.write(dictionary)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary))
         uri, store, path = new_file(folder, ".ids")

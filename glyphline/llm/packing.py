@@ -65,12 +65,12 @@ def choose_sequences(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
     for i, n in enumerate(lengths.tolist()):
         gap = size  # a new sequence
         if n < size:
-            # Moving a sequence from gap g to g - n changes the sum by 2 * (count[g - n] - count[g]) + 2.
-            change = count[:size - n] - count[n:size]
+            # How the sum changes when a sequence moves from gap g to g - n.
+            change = 2 * (count[:size - n] - count[n:size]) + 2
             change[0] -= 1  # filled up, it no longer counts
-            change[count[n:size] == 0] = size * len(lengths)
+            change[count[n:size] == 0] = 4 * len(lengths)
             best = int(change.argmin())
-            if 2 * change[best] + 2 <= 2 * count[size - n] + 1:
+            if change[best] <= 2 * count[size - n] + 1:
                 gap = best + n
         if gap == size:
             sequence[i], used = used, used + 1

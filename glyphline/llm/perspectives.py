@@ -16,9 +16,10 @@ UNNAMED = "unknown"
 
 
 def _heading(speaker: Column, perspective: Column, instructions: tuple[str, ...]) -> Column:
+    name = F.regexp_replace(F.replace(F.coalesce(speaker, F.lit(UNNAMED)), F.lit("<|im_"), F.lit("<| im_")), r"[\r\n]+", " ")
     return F.when(speaker.isin(*instructions), F.concat(F.lit(OPEN), speaker, F.lit("\n"))) \
         .when(speaker.eqNullSafe(perspective), F.lit(f"{OPEN}assistant\n")) \
-        .otherwise(F.concat(F.lit(f"{OPEN}user name="), F.coalesce(speaker, F.lit(UNNAMED)), F.lit("\n")))
+        .otherwise(F.concat(F.lit(f"{OPEN}user name="), name, F.lit("\n")))
 
 
 def rotated_dialogues(turns: DataFrame, instructions: tuple[str, ...] = ("system",),
@@ -35,7 +36,8 @@ def rotated_dialogues(turns: DataFrame, instructions: tuple[str, ...] = ("system
     role speaks as ``unknown`` without a perspective, exact repeats of a turn
     count once, and turns of equal number are ordered by speaker and text.
     A turn without a number has no place in the order and is a part of its own.
-    Marks inside a text are broken up, so that no text can end its own turn.
+    Marks inside a text or a name are broken up, and line ends in a name are
+    spaces, so that neither can end a turn or begin another.
     """
     said = turns.select(
         "conv_id", F.floor(F.col("turn") / part_turns).alias("part"),

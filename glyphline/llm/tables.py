@@ -65,5 +65,4 @@ def sifted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``ids`` (one column); a NULL ``doc_id`` is in no table."""
     maybe, others = sifted(docs, ids)
-    named = ids.select(F.col(ids.columns[0]).alias("removed_id"))
-    return maybe.join(named, F.col("doc_id") == F.col("removed_id"), "left_anti").union(others)
+    return maybe.join(ids, maybe["doc_id"] == ids[ids.columns[0]], "left_anti").union(others)
