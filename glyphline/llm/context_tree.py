@@ -1,18 +1,23 @@
 """Log-probabilities of texts under a context tree of bytes, beside a plain word model.
 
-Context-tree weighting codes a byte as a run of binary decisions, each halving
-the alphabet in byte order. Every decision has a tree over the preceding bytes
-with a Krichevsky-Trofimov estimate at each node, and mixes the estimates of all
-depths by how well each explains the counts. After training the mixture for a
-context is fixed, so scoring is one table look-up per byte. The tree keeps its
-most frequent contexts, as many as fit :data:`CELLS`; all counts that it is built
-from cover the whole training text.
+Context-tree weighting codes a byte as eight binary decisions, from its highest
+bit down. Every decision has a tree over the preceding bytes with a
+Krichevsky-Trofimov estimate at each context, and mixes the estimates of all
+depths by how well each explains the counts. After training the mixture is fixed,
+so every byte after every context has one value.
+
+All contexts of all texts count, so the model grows with the corpus and lives in
+a table. Contexts that share their nearest bytes are weighted together in one
+task; only the few that are shorter than that go to the driver. Texts are scored in slices,
+each of which is joined with the part of the table that it asks for.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +29,11 @@ from glyphline.llm.tables import saved
 from glyphline.llm.text_codes import counted, sums, text_bytes, text_slices, word_codes
 
 DEPTH = 5  # preceding bytes
+NEAR = 3  # of these, what contexts share that are weighted in one task
 END = 255  # closes a text, and stands for what precedes it; UTF-8 has no such byte
-CELLS = 1 << 24  # contexts times alphabet
-FREQUENT_WORDS = 500_000  # whose counts go to every task; the others are joined
+SLICE_TEXT = 1 << 25  # bytes of text that look up the model together
+WORD = np.uint64(1 << 63)  # marks the hashes of words among the keys; all others are bytes with their contexts
+FOREST = 1 << 17  # keys that are weighted at once, unless more share a near context
 
 
 class Lookup:
@@ -57,50 +64,75 @@ class Lookup:
         return out
 
 
-def framed_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as bytes, each after :data:`DEPTH` and before one :data:`END`; where each starts and is closed."""
+def byte_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of every text and its end, each below the :data:`DEPTH` bytes before it, and where each text's lie.
+
+    The nearest byte is in the highest place, so contexts that end alike are neighbours in order.
+    """
     raw, bounds = text_bytes(texts)
     row = np.arange(len(bounds) - 1)
-    out = np.full(len(raw) + (DEPTH + 1) * len(row), END, np.uint8)
-    out[np.arange(len(raw)) + np.repeat(row * (DEPTH + 1) + DEPTH, np.diff(bounds))] = raw
-    return out, bounds[:-1] + row * (DEPTH + 1) + DEPTH, bounds[1:] + (row + 1) * (DEPTH + 1)
+    data = np.full(len(raw) + (DEPTH + 1) * len(row), END, np.uint8)
+    data[np.arange(len(raw)) + np.repeat(row * (DEPTH + 1) + DEPTH, np.diff(bounds))] = raw
+    keys = data.astype(np.uint64)
+    for i in range(1, DEPTH + 1):
+        keys[i:] |= data[:-i].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - i))
+    scored = np.repeat(np.tile([False, True], len(row)),
+                       np.stack([np.full(len(row), DEPTH), np.diff(bounds) + 1], axis=1).ravel())
+    return keys[scored], bounds + np.arange(len(bounds))
 
 
-def preceding(data: np.ndarray) -> np.ndarray:
-    """For every byte the :data:`DEPTH` before it, the nearest in the lowest place."""
-    out = np.zeros(len(data), np.uint64)
-    for i in range(1, DEPTH + 1):
-        out[i:] |= data[:-i].astype(np.uint64) << np.uint64(8 * (i - 1))
-    return out
+def sliced(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, learnt`` with ``slice``: the number of a run of rows with about :data:`SLICE_TEXT` bytes."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, size = TaskContext.get().partitionId() << 32, 0
+        for part in (p for b in batches for p in text_slices(b)):
+            more = part.column("text").nbytes
+            if size and size + more > SLICE_TEXT:
+                at, size = at + 1, 0
+            size += more
+            yield part.append_column("slice", pa.array(np.full(part.num_rows, at)))
+
+    rows = docs.select("doc_id", "text", F.coalesce("learnt", F.lit(False)).alias("learnt"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(number, f"doc_id {kind}, text string, learnt boolean, slice long")
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Counts over all texts: ``word`` hashes and, where that is NULL, ``gram``: a byte below the bytes before it."""
+def slice_counts(texts: DataFrame) -> DataFrame:
+    """The distinct keys of every slice, and how often each occurs in its learnt texts: ``slice, key, n``."""
+    def found(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        learnt = part.column("learnt").to_numpy(zero_copy_only=False)
+        grams, words = byte_keys(part.column("text")), word_codes(part.column("text"))
+        for keys, bounds in (grams, (words[0] | WORD, words[1])):
+            counts = np.repeat(learnt, np.diff(bounds))
+            for flag in (True, False):
+                key, n = counted(keys[counts == flag])
+                yield key, n * flag
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[str, list] = {"word": [], "gram": []}
+        runs = (part.slice(start, end - start) for b in batches for part in text_slices(b)
+                for start, end in _equal_runs(part.column("slice").to_numpy()))
+        for of, parts in itertools.groupby(runs, lambda part: part.column("slice")[0].as_py()):
+            kept: list = []
+            for part in parts:
+                kept += found(part)
+                if len(kept) > 64:
+                    kept = [_merged(kept)]
+            key, n = _merged(kept)
+            for at in range(0, len(key), 1 << 18):
+                some = slice(at, at + (1 << 18))
+                yield pa.RecordBatch.from_pydict(
+                    {"slice": np.full(len(key[some]), of), "key": key[some].view(np.int64), "n": n[some]})
 
-        def add(kind: str, found: tuple[np.ndarray, np.ndarray], most: int = 8) -> None:
-            kept[kind].append(found)
-            if len(kept[kind]) > most:
-                kept[kind] = [counted(*map(np.concatenate, zip(*kept[kind], strict=True)))]
+    return texts.select("slice", "text", "learnt").mapInArrow(count, "slice long, key long, n long")
 
-        for part in (p for b in batches for p in text_slices(b)):
-            data, starts, ends = framed_bytes(part.column("text"))
-            scored = np.repeat(np.tile([False, True], len(starts)),
-                               np.stack([np.full(len(starts), DEPTH), ends - starts], axis=1).ravel())
-            add("gram", counted((preceding(data) << np.uint64(8) | data)[scored]))
-            add("word", counted(word_codes(part.column("text"))[0]))
-        for kind, other in (("word", "gram"), ("gram", "word")):
-            if kept[kind]:
-                add(kind, (np.zeros(0, np.uint64), np.zeros(0, np.int64)), 0)
-                key, n = kept[kind][0]
-                for at in range(0, len(key), 1 << 18):
-                    values = pa.array(key[at:at + (1 << 18)].view(np.int64))
-                    yield pa.RecordBatch.from_pydict({kind: values, other: pa.nulls(len(values), pa.int64()),
-                                                      "n": n[at:at + (1 << 18)]}).select(["word", "gram", "n"])
-
-    return (docs.select("text").mapInArrow(count, "word long, gram long, n long")
-            .groupBy("word", "gram").agg(F.sum("n").alias("n")))
+
+def _equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return zip(starts.tolist(), np.append(starts[1:], len(values)).tolist(), strict=True)
+
+
+def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return counted(*map(np.concatenate, zip(*counts, strict=True)))
 
 
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -113,76 +145,131 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def weighted_tree(counts: np.ndarray, parent: np.ndarray, depth: np.ndarray) -> np.ndarray:
-    """Log10-probability of every symbol in every context, from the symbols' ``counts`` there.
+@dataclass
+class Nodes:
+    """Decisions in contexts of one length: each node is a context above the decision's number (1 to 255).
+
+    ``below`` is the log-probability that the longer contexts give the counts.
+    """
+
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray
+
+    def shorter(self) -> tuple[Nodes, np.ndarray]:
+        """The nodes whose contexts lack the farthest byte, and which of them each of these belongs to."""
+        total = np.logaddexp(log_kt(self.zeros, self.ones), self.below) - np.log(2)
+        key, up = np.unique(self.key >> np.uint64(16) << np.uint64(8) | self.key & np.uint64(255), return_inverse=True)
+        return Nodes(key, *(np.bincount(up, x, minlength=len(key)) for x in (self.zeros, self.ones, total))), up
+
+    def mixed(self, above: Mixture, up: np.ndarray) -> Mixture:
+        """The mixture of all estimates down to these nodes, from that of the shorter contexts."""
+        estimate = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        stay = 1 / (1 + np.exp(np.clip(self.below - log_kt(self.zeros, self.ones), -700, 700)))
+        so_far, left = above.so_far[up], above.left[up]
+        one = np.where(self.zeros + self.ones > 0, so_far + left * estimate, above.one[up])
+        return Mixture(so_far + left * stay * estimate, left * (1 - stay), one)
 
-    Contexts are nodes of a tree: ``parent`` drops the farthest byte and comes
-    before its children. What reaches a node but none of its children is
-    predicted there.
+
+@dataclass
+class Mixture:
+    """Per node: the estimates mixed ``so_far``, the weight ``left`` for longer contexts, the probability of a ``one``.
+
+    A decision never seen in a context is as likely as in the longest shorter one that saw it.
     """
-    out = np.zeros(counts.shape, np.float32)
-    levels = [np.flatnonzero(depth == d) for d in range(depth.max() + 1)]
-    spans = [(0, counts.shape[1])]
-    while spans:
-        low, high = spans.pop()
-        if high - low < 2:
-            continue
-        middle = (low + high) // 2
-        spans += [(low, middle), (middle, high)]
-        zeros = counts[:, low:middle].sum(axis=1, dtype=np.float64)
-        ones = counts[:, middle:high].sum(axis=1, dtype=np.float64)
-        own, below = log_kt(zeros, ones), np.zeros(len(counts))
-        rest = np.stack([zeros, ones])  # what no child of the node explains
-        for nodes in reversed(levels[1:]):
-            total = np.where(np.isin(nodes, parent[1:]), np.logaddexp(
-                own[nodes], below[nodes] + log_kt(*np.maximum(rest[:, nodes], 0))) - np.log(2), own[nodes])
-            np.add.at(below, parent[nodes], total)
-            np.subtract.at(rest[0], parent[nodes], zeros[nodes])
-            np.subtract.at(rest[1], parent[nodes], ones[nodes])
-        deeper = below + log_kt(*np.maximum(rest, 0))
-        stay = 1 / (1 + np.exp(np.clip(deeper - own, -700, 700)))  # the weight of the node against its children
-        estimate = (ones + 0.5) / (zeros + ones + 1)
-        mixed, left, one = np.zeros(len(counts)), np.ones(len(counts)), np.zeros(len(counts))
-        for d, nodes in enumerate(levels):
-            if d:
-                above = parent[nodes]
-                mixed[nodes], left[nodes] = mixed[above] + left[above] * stay[above] * estimate[above], \
-                    left[above] * (1 - stay[above])
-            one[nodes] = mixed[nodes] + left[nodes] * estimate[nodes]
-        out[:, low:middle] += np.log10(1 - one)[:, None].astype(np.float32)
-        out[:, middle:high] += np.log10(one)[:, None].astype(np.float32)
-    return out
-
-
-def _context_key(depth: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return context.astype(np.uint64) | np.asarray(depth).astype(np.uint64) << np.uint64(8 * DEPTH)
-
-
-def byte_model(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the kept contexts, each byte's column, and the table of log10-probabilities."""
-    grams = counts.where("gram IS NOT NULL")
-    alphabet = sorted(r[0] for r in grams.select(F.col("gram").bitwiseAND(F.lit(255))).distinct().collect())
-    levels = saved(grams.select(F.explode(F.array(*[F.struct(
-        F.lit(d).alias("depth"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram"))
-        for d in range(DEPTH + 1)])).alias("g"), "n").groupBy("g.depth", "g.gram").agg(F.sum("n").alias("n")), "grams")
-    levels = levels.withColumn("context", F.shiftright("gram", 8))
-    kept = (levels.groupBy("depth", "context").agg(F.sum("n").alias("seen"))
-            .orderBy(F.desc("seen"), "depth", "context").limit(CELLS // (len(alphabet) + 1)))
-    found = levels.join(kept, ["depth", "context"]).select("depth", "context", "gram", "n").toArrow()
-    depth, context, gram, n = (found[c].to_numpy() for c in ("depth", "context", "gram", "n"))
-    column = np.full(256, len(alphabet), np.int64)  # the last column is for bytes never seen
-    column[alphabet] = np.arange(len(alphabet))
-    keys, node = np.unique(_context_key(depth, context), return_inverse=True)
-    if not len(keys):
-        keys, node = np.zeros(1, np.uint64), node.astype(np.int64)
-    table = np.zeros((len(keys), len(alphabet) + 1), np.float32)
-    table[node, column[gram & 255]] = n
-    depth = (keys >> np.uint64(8 * DEPTH)).astype(np.int64)
-    above = np.maximum(depth - 1, 0)
-    parent = np.searchsorted(keys, _context_key(above, keys & ((np.uint64(1) << (8 * above).astype(np.uint64)) - np.uint64(1))))
-    table = weighted_tree(table, parent, depth)
-    table[:, -1] -= np.log10(256 - len(alphabet))
-    return keys, column, table
+
+    so_far: np.ndarray
+    left: np.ndarray
+    one: np.ndarray
+
+
+def full_contexts(keys: np.ndarray, n: np.ndarray) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """The nodes of the longest contexts, and for each key's eight decisions the node and the outcome."""
+    byte, bit = keys & np.uint64(255), np.arange(8, dtype=np.uint64)[:, None]
+    decision = np.uint64(1) << bit | byte >> np.uint64(8) - bit
+    one = (byte >> np.uint64(7) - bit & np.uint64(1)).astype(bool)
+    node, at = np.unique(keys & ~np.uint64(255) | decision, return_inverse=True)
+    at = at.reshape(one.shape)
+    ones, zeros = (np.bincount(at.ravel(), (n * side).ravel(), minlength=len(node)) for side in (one, ~one))
+    return Nodes(node, zeros, ones, log_kt(zeros, ones)), at, one
+
+
+def climbed(nodes: Nodes, steps: int) -> tuple[Nodes, list[tuple[Nodes, np.ndarray]]]:
+    """The nodes ``steps`` bytes shorter, and the path back down: nodes, and where each belongs above."""
+    path = []
+    for _ in range(steps):
+        above, up = nodes.shorter()
+        path.append((nodes, up))
+        nodes = above
+    return nodes, path[::-1]
+
+
+def near_mixtures(near: Nodes) -> Mixture:
+    """The mixtures of contexts shorter than :data:`NEAR`, from the nodes of the longest of these."""
+    top, path = climbed(near, NEAR - 1)
+    start = Mixture(np.zeros(1), np.ones(1), np.full(1, 0.5))
+    mixture = top.mixed(start, np.zeros(len(top.key), np.int64))
+    for nodes, up in path:
+        mixture = nodes.mixed(mixture, up)
+    return mixture
+
+
+def log_probabilities(keys: np.ndarray, n: np.ndarray, near: np.ndarray, mixture: Mixture) -> np.ndarray:
+    """Log10-probability of each key's byte after its context; ``mixture`` belongs to the nodes ``near``."""
+    longest, at, one = full_contexts(keys, n)
+    top, path = climbed(longest, DEPTH - NEAR + 1)
+    place = np.searchsorted(near, top.key)
+    mixture = Mixture(mixture.so_far[place], mixture.left[place], mixture.one[place])
+    for nodes, up in path:
+        mixture = nodes.mixed(mixture, up)
+    return np.log10(np.where(one, mixture.one[at], 1 - mixture.one[at])).sum(axis=0)
+
+
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys in order and their counts, cut only between near contexts."""
+    kept, size, enough = [], 0, FOREST
+    for batch in batches:
+        kept.append((batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()))
+        size += batch.num_rows
+        if size >= enough:
+            key, n = map(np.concatenate, zip(*kept, strict=True))
+            near = key >> np.uint64(8 * (DEPTH + 1 - NEAR))
+            cut = int(np.searchsorted(near, near[-1]))
+            if cut:
+                yield key[:cut], n[:cut]
+            kept, size = [(key[cut:], n[cut:])], len(key) - cut
+            enough = max(FOREST, 2 * size)
+    if size:
+        yield tuple(map(np.concatenate, zip(*kept, strict=True)))
+
+
+def byte_model(counts: DataFrame) -> DataFrame:
+    """``key, value``: the log10-probability of every byte after every context in ``key, n``.
+
+    A task weights all contexts that share their :data:`NEAR` nearest bytes: of
+    valid text at most some ten thousand, however large the corpus is. The driver
+    gets the sums for shorter contexts, of which there are fewer than 65,794.
+    """
+    grouped = counts.repartition(F.shiftright("key", 8 * (DEPTH + 1 - NEAR))).sortWithinPartitions("key")
+
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, n in _forests(batches):
+            top, _ = climbed(full_contexts(key, n)[0], DEPTH - NEAR + 1)
+            yield pa.RecordBatch.from_pydict(vars(top) | {"key": top.key.view(np.int64)})
+
+    found = (grouped.mapInArrow(climb, "key long, zeros double, ones double, below double").groupBy("key")
+             .agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).orderBy("key").toArrow())
+    near = Nodes(found["key"].to_numpy().view(np.uint64), *(found[c].to_numpy() for c in ("zeros", "ones", "below")))
+    shared = counts.sparkSession.sparkContext.broadcast((near.key, vars(near_mixtures(near))))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near, mixture = shared.value
+        for key, n in _forests(batches):
+            yield pa.RecordBatch.from_pydict(
+                {"key": key.view(np.int64), "value": log_probabilities(key, n, near, Mixture(**mixture))})
+
+    return grouped.mapInArrow(weigh, "key long, value double")
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -193,60 +280,37 @@ def language_scores(docs: DataFrame) -> DataFrame:
     words' smoothed frequencies, ``score`` of the context tree for the bytes and
     the end, and ``bits_per_byte``, its code length over the bytes and the end.
     A-Z count as a-z for words only. NULL text is empty; repeated rows each count.
-    With nothing learnt, every byte is as likely as any other at each decision.
+    With nothing learnt, every byte is as likely as any other.
     """
-    learnt = docs.where("learnt")
-    counts = saved(corpus_counts(learnt), "corpus-counts")
-    words = counts.where("word IS NOT NULL").select("word", "n")
-    texts = learnt.count()
-    total, distinct = words.agg(F.sum("n"), F.count("*")).first()
-    total, distinct = (total or 0) + texts, distinct + (texts > 0)
-    scale = total + 0.1 * (distinct + 1)
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    model = docs.sparkSession.sparkContext.broadcast(
-        (frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), *byte_model(counts)))
-    everything = distinct <= FREQUENT_WORDS
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, n, context, column, table = model.value
-        word, context = Lookup(word), Lookup(context)
-        number = TaskContext.get().partitionId() << 33
-        for part in (p for b in batches for p in text_slices(b)):
-            codes, bounds = word_codes(part.column("text"))
-            at = word.find(codes)
-            known = at >= 0
-            base = np.log10((np.where(known, n[at], 0) if len(n) else np.zeros(len(at))) + 0.1) - np.log10(scale)
-            rare = np.zeros(0, np.uint64) if everything else codes[~known]
-            if not everything:
-                base[~known] = 0
-            data, starts, ends = framed_bytes(part.column("text"))
-            before = preceding(data)
-            node = np.full(len(data), -1, np.int32)
-            left = np.arange(len(data))
-            for depth in range(DEPTH, -1, -1):
-                key = before[left] & np.uint64((1 << 8 * depth) - 1) | np.uint64(depth << 8 * DEPTH)
-                node[left] = context.find(key)
-                left = left[node[left] < 0]
-            coded = np.concatenate([[0], np.cumsum(table[node, column[data]], dtype=np.float64)])
-            score = coded[ends] - coded[starts]
-            lost = np.searchsorted(np.flatnonzero(~known), bounds) if not everything else np.zeros(len(bounds))
-            yield pa.RecordBatch.from_pydict({
-                "row": number + np.arange(part.num_rows), "doc_id": part.column("doc_id"),
-                "n_tokens": np.diff(bounds) + 1, "n_known": sums(known.astype(np.int64), bounds) + (texts > 0),
-                "base_score": sums(base, bounds) + np.log10(texts + 0.1) - np.log10(scale), "score": score,
-                "bits_per_byte": -score / np.log10(2) / (ends - starts),
-                "rare": pa.ListArray.from_arrays(pa.array(lost.astype(np.int32)), pa.array(rare.view(np.int64)))})
-            number += part.num_rows
+    texts = saved(sliced(docs), "sliced-texts")
+    asked = saved(slice_counts(texts), "slice-counts")
+    counts = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts")
+    words = counts.where("key < 0")
+    learnt = texts.where("learnt").count()
+    total, distinct = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    total, distinct = (total or 0) + learnt, distinct + (learnt > 0)
+    scale = float(np.log10(total + 0.1 * (distinct + 1)))
+    # A word's value is its count, a byte's its log-probability.
+    model = words.select("key", F.col("n").cast("double").alias("value")).union(byte_model(counts.where("key >= 0")))
+    answers = asked.select("slice", "key").join(model, "key").select("slice", "key", "value")
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        places, values = Lookup(answers["key"].to_numpy().view(np.uint64)), answers["value"].to_numpy()
+        out = []
+        for part in (p for b in texts.to_batches() for p in text_slices(b)):
+            keys, bounds = byte_keys(part.column("text"))
+            score = sums(values[places.find(keys)], bounds)
+            codes, at = word_codes(part.column("text"))
+            seen = values[places.find(codes | WORD)]
+            out.append(pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id"), "n_tokens": np.diff(at) + 1,
+                "n_known": sums((seen > 0).astype(np.int64), at) + (learnt > 0),
+                "base_score": sums(np.log10(seen + 0.1) - scale, at) + np.log10(learnt + 0.1) - scale,
+                "score": score, "bits_per_byte": -score / np.log10(2) / np.diff(bounds)}))
+        return pa.Table.from_batches(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text").mapInArrow(
-        score, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
-               "bits_per_byte double, rare array<long>")
-    if not everything:
-        rows = saved(rows, "scored")
-        others = (rows.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
-            F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(np.log10(scale))).alias("rest")))
-        rows = (rows.join(others, "row", "left").withColumn("n_known", F.col("n_known") + F.coalesce("more", F.lit(0)))
-                .withColumn("base_score", F.col("base_score") + F.coalesce("rest", F.lit(0.0))))
+    rows = texts.select("slice", "doc_id", "text").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
     return rows.withColumn("train_tokens", F.lit(total).cast("long")).select(
         "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
