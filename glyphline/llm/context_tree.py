@@ -8,8 +8,9 @@ so every byte after every context has one value.
 
 All contexts of all texts count, so the model grows with the corpus and lives in
 a table. Contexts that share their nearest bytes are weighted together in one
-task; only the few that are shorter than that go to the driver. Texts are scored in slices,
-each of which is joined with the part of the table that it asks for.
+task; only the few that are shorter than that go to the driver. Texts are scored in slices.
+Every task has the values of the most frequent bytes and words; each slice is joined
+with the others that it asks for.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ NEAR = 3  # of these, what contexts share that are weighted in one task
 END = 255  # closes a text, and stands for what precedes it; UTF-8 has no such byte
 SLICE_TEXT = 1 << 25  # bytes of text that look up the model together
 WORD = np.uint64(1 << 63)  # marks the hashes of words among the keys; all others are bytes with their contexts
+FREQUENT = 1 << 20  # keys whose values go to every task, at most
 FOREST = 1 << 17  # keys that are weighted at once, unless more share a near context
 
 
@@ -97,24 +99,29 @@ def sliced(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(number, f"doc_id {kind}, text string, learnt boolean, slice long")
 
 
-def slice_counts(texts: DataFrame) -> DataFrame:
-    """The distinct keys of every slice, and how often each occurs in its learnt texts: ``slice, key, n``."""
-    def found(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def slice_counts(texts: DataFrame, known: Broadcast | None = None) -> DataFrame:
+    """The distinct keys of every slice, and how often each occurs in its learnt texts: ``slice, key, n``.
+
+    Keys in ``known``, if given, are left out.
+    """
+    def found(part: pa.RecordBatch, places: Lookup | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         learnt = part.column("learnt").to_numpy(zero_copy_only=False)
         grams, words = byte_keys(part.column("text")), word_codes(part.column("text"))
         for keys, bounds in (grams, (words[0] | WORD, words[1])):
             counts = np.repeat(learnt, np.diff(bounds))
             for flag in (True, False):
                 key, n = counted(keys[counts == flag])
-                yield key, n * flag
+                new = places.find(key) < 0 if places else slice(None)
+                yield key[new], n[new] * flag
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = Lookup(known.value[0]) if known else None
         runs = (part.slice(start, end - start) for b in batches for part in text_slices(b)
                 for start, end in _equal_runs(part.column("slice").to_numpy()))
         for of, parts in itertools.groupby(runs, lambda part: part.column("slice")[0].as_py()):
             kept: list = []
             for part in parts:
-                kept += found(part)
+                kept += found(part, places)
                 if len(kept) > 64:
                     kept = [_merged(kept)]
             key, n = _merged(kept)
@@ -245,7 +252,7 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 
 
 def byte_model(counts: DataFrame) -> DataFrame:
-    """``key, value``: the log10-probability of every byte after every context in ``key, n``.
+    """``key, n`` with ``value``, the log10-probability of the key's byte after its context.
 
     A task weights all contexts that share their :data:`NEAR` nearest bytes: of
     valid text at most some ten thousand, however large the corpus is. The driver
@@ -267,9 +274,22 @@ def byte_model(counts: DataFrame) -> DataFrame:
         near, mixture = shared.value
         for key, n in _forests(batches):
             yield pa.RecordBatch.from_pydict(
-                {"key": key.view(np.int64), "value": log_probabilities(key, n, near, Mixture(**mixture))})
+                {"key": key.view(np.int64), "n": n, "value": log_probabilities(key, n, near, Mixture(**mixture))})
+
+    return grouped.mapInArrow(weigh, "key long, n long, value double")
+
 
-    return grouped.mapInArrow(weigh, "key long, value double")
+def frequent_values(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the most frequent keys in ``key, n, value``, :data:`FREQUENT` at most."""
+    size = F.floor(4 * F.log2("n"))
+    room, least = FREQUENT, None
+    for r in model.where("n > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["size"]
+    found = model.where((F.col("n") > 0) & (size >= F.lit(least))).select("key", "value").toArrow()
+    return found["key"].to_numpy().view(np.uint64), found["value"].to_numpy()
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -283,19 +303,22 @@ def language_scores(docs: DataFrame) -> DataFrame:
     With nothing learnt, every byte is as likely as any other.
     """
     texts = saved(sliced(docs), "sliced-texts")
-    asked = saved(slice_counts(texts), "slice-counts")
-    counts = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts")
+    counts = saved(slice_counts(texts).groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts")
     words = counts.where("key < 0")
     learnt = texts.where("learnt").count()
     total, distinct = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     total, distinct = (total or 0) + learnt, distinct + (learnt > 0)
     scale = float(np.log10(total + 0.1 * (distinct + 1)))
     # A word's value is its count, a byte's its log-probability.
-    model = words.select("key", F.col("n").cast("double").alias("value")).union(byte_model(counts.where("key >= 0")))
-    answers = asked.select("slice", "key").join(model, "key").select("slice", "key", "value")
+    model = saved(words.select("key", "n", F.col("n").cast("double").alias("value"))
+                  .union(byte_model(counts.where("key >= 0"))), "language-model")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_values(model))
+    answers = slice_counts(texts, frequent).select("slice", "key").join(model, "key").select("slice", "key", "value")
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        places, values = Lookup(answers["key"].to_numpy().view(np.uint64)), answers["value"].to_numpy()
+        keys, values = map(np.concatenate, zip(
+            frequent.value, (answers["key"].to_numpy().view(np.uint64), answers["value"].to_numpy()), strict=True))
+        places = Lookup(keys)
         out = []
         for part in (p for b in texts.to_batches() for p in text_slices(b)):
             keys, bounds = byte_keys(part.column("text"))

@@ -68,9 +68,10 @@ class PlainTree:
                    for decision, bit in decisions(byte) for p in [self.one(context, decision)])
 
 
-@pytest.mark.parametrize("slice_text", [1, 1 << 25])
-def test_scores_equal_a_recursive_context_tree(spark, monkeypatch, slice_text):
+@pytest.mark.parametrize(("slice_text", "frequent"), [(1, 40), (1 << 25, 0), (1 << 25, 1 << 20)])
+def test_scores_equal_a_recursive_context_tree(spark, monkeypatch, slice_text, frequent):
     monkeypatch.setattr(context_tree, "SLICE_TEXT", slice_text)
+    monkeypatch.setattr(context_tree, "FREQUENT", frequent)
     monkeypatch.setattr(context_tree, "FOREST", 50)
     learnt = ["the cat sat on the mat", "the cat ate the rat " * 9, "", None, "é € 한글 한글", "the cat sat on the mat"]
     other = ["the rat sat", "", None, "한국 zebra €", "\x00\x7f"]
