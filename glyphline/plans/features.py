@@ -117,8 +117,13 @@ def assemble_batches(spark: SparkSession, data_dir: str, seed: int = 0, batch_si
 
 
 def build_training_batches(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 1,
-                           batch_size: int = TRAIN_BATCH, split: str = "train") -> DataFrame:
-    """Seeded batches of every epoch: sample ids and label lengths per batch."""
+                           batch_size: int = TRAIN_BATCH, split: str = "train", out_dir: str | None = None) -> DataFrame:
+    """Seeded batches of every epoch: sample ids and label lengths per batch.
+
+    With ``out_dir``, the batches are also written there with their features; see :func:`write_training_batches`.
+    """
+    if out_dir:
+        write_training_batches(spark, data_dir, out_dir, seed, epochs, batch_size, split)
     s = (read_table(spark, data_dir, FRAME_FEATURES, "sample_id", "split", "label", "features")
          .filter((F.col("split") == split) & F.col("label").isNotNull() & F.col("features").isNotNull())
          .select("sample_id", F.length("label").cast("int").alias("label_length"))

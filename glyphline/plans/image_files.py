@@ -345,9 +345,16 @@ def training_table(df: DataFrame, alphabet: str = PLATE_ALPHABET, max_length: in
         "error")
 
 
-def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plate image files as training samples, bad files set aside with their error."""
-    return training_table(files(spark, data_dir, "path", "length", "content"))
+def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plate image files as training samples, bad files set aside with their error.
+
+    With ``out_dir``, both are written there (see :func:`write_training_table`) and read back.
+    """
+    samples = training_table(files(spark, data_dir, "path", "length", "content"))
+    if not out_dir:
+        return samples
+    write_training_table(samples, out_dir)
+    return spark.read.schema(samples.schema).parquet(out_dir).select(samples.columns)
 
 
 def stored_alphabet(spark: SparkSession, data_dir: str) -> str:
@@ -421,8 +428,13 @@ def resize_to_label_length(df: DataFrame, cell: int = CANVAS_CELL, max_chars: in
 
 
 def pad_word_canvas(spark: SparkSession, data_dir: str, cell: int = CANVAS_CELL,
-                    max_chars: int = CANVAS_CHARS) -> DataFrame:
-    """Word images scaled to ``cell`` px of width per label character and padded to a fixed canvas."""
+                    max_chars: int = CANVAS_CHARS, out_dir: str | None = None) -> DataFrame:
+    """Word images scaled to ``cell`` px of width per label character and padded to a fixed canvas.
+
+    With ``out_dir``, each is also written there as an image; see :func:`write_word_canvases`.
+    """
+    if out_dir:
+        return write_word_canvases(spark, data_dir, out_dir, cell, max_chars)
     f = visible(in_collection(files(spark, data_dir, "path", "length", "content"), "words"))
     return resize_to_label_length(f, cell, max_chars, canvas=True)
 
@@ -510,7 +522,8 @@ def write_renamed_plates(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     return rename_plates_width9(spark, data_dir, out_dir=out_dir)
 
 
-def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str, cell: int = CANVAS_CELL,
+                        max_chars: int = CANVAS_CHARS) -> DataFrame:
     """Write each padded word canvas as a PNG under its original file name.
 
     Names repeat across folders, so for each name only the file with the
@@ -519,7 +532,7 @@ def write_word_canvases(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """
     from glyphline.session import new_state_dir
     from glyphline.sources.sinks import write_png_images
-    canvas = pad_word_canvas(spark, data_dir).withColumn("file_name", L.file_name("path"))
+    canvas = pad_word_canvas(spark, data_dir, cell, max_chars).withColumn("file_name", L.file_name("path"))
     table = new_state_dir(spark, "word-canvases")  # so that images are decoded once
     canvas.write.parquet(table)
     canvas = spark.read.schema(canvas.schema).parquet(table)

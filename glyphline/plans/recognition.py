@@ -185,13 +185,16 @@ def localize_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     return plates.select("plate", localize("plate").alias("localized"))
 
 
-def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One readable 'Predicted / True' line per recognised image, in Korean."""
+def prediction_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One readable 'Predicted / True' line per recognised image, in Korean; also written as text into ``out_dir``, if given."""
     lines = distinct_lines(spark, data_dir, "run_id", "label", "predicted")
     line = F.when(F.col("predicted").isNotNull(),
                   F.concat(F.lit("Predicted: "), localize("predicted"),
                            F.lit("  /  True: "), localize("label")))
-    return lines.select("log_id", "run_id", line.alias("line"))
+    report = lines.select("log_id", "run_id", line.alias("line"))
+    if out_dir:
+        write_prediction_report(report, out_dir)
+    return report
 
 
 def write_prediction_report(report: DataFrame, out_dir: str) -> None:

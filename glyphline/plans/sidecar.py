@@ -79,10 +79,14 @@ def current_labels(summary: DataFrame) -> DataFrame:
         F.coalesce(~agree, F.lit(False)).alias("conflict"))
 
 
-def merge_sidecar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current label per file name from all side-car entries."""
+def merge_sidecar_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current label per file name from all side-car entries; with ``out_dir``, as read back from the table written there."""
     entries = read_table(spark, data_dir, LABEL_SIDECAR, *ENTRY_COLUMNS).distinct()
-    return current_labels(summarize(entries))
+    labels = current_labels(summarize(entries))
+    if not out_dir:
+        return labels
+    labels.write.parquet(out_dir)
+    return spark.read.schema(labels.schema).parquet(out_dir)
 
 
 def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,3 +140,16 @@ def test_writers_leave_an_existing_folder_alone(spark, data_root, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         fe.write_training_batches(spark, _odd(data_root), str(out))
     assert (out / "notes.txt").read_text() == "kept"
+
+
+def test_jobs_write_into_a_folder_and_return_the_same_rows(spark, data_root, tmp_path):
+    from glyphline.plans import sidecar as sc
+    folder = _odd(data_root)
+    for job in (sc.merge_sidecar_labels, rec.prediction_report, img.prepare_training_table, fe.build_training_batches):
+        out = tmp_path / job.__name__
+        plain, written = job(spark, folder), job(spark, folder, out_dir=str(out))
+        assert written.columns == plain.columns and (out / "_SUCCESS").exists()
+        assert sorted(map(str, written.collect())) == sorted(map(str, plain.collect()))
+    canvases = img.pad_word_canvas(spark, folder, out_dir=str(tmp_path / "canvases"))
+    assert canvases.count() == img.pad_word_canvas(spark, folder).count()
+    assert len(list((tmp_path / "canvases").iterdir())) >= canvases.where("error IS NULL").count() > 0
