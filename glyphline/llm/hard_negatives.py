@@ -164,7 +164,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     def met(anchors: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """``work`` on every block of rows with every block of anchors."""
         def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-            return df.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(own),
+            # Both sides need the same type of number: equal numbers of different types go to different tasks.
+            return df.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(own),
                              F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
         left = dealt(rows.drop("is_anchor"), "row_block", row_blocks, "anchor_block", anchor_blocks)
         right = dealt(anchors.drop("is_anchor"), "anchor_block", anchor_blocks, "row_block", row_blocks)
