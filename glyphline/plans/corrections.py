@@ -99,17 +99,27 @@ def nearest_texts(texts: DataFrame, known: DataFrame, most: int = 2) -> DataFram
     edits are equal once each has lost up to ``most`` characters, so what is left
     of them is joined and only those pairs are compared. That takes about
     ``length ** most / most`` rows a text, which suits texts as short as plates.
+
+    Texts no longer than a distance are all within it, so these are counted, not paired.
     """
     texts, known = (df.toDF(c).where(F.col(c).isNotNull()).distinct() for df, c in ((texts, "text"), (known, "known")))
     same = texts.join(known, F.col("text") == F.col("known"), "left_semi").select(
         "text", F.lit(0).alias("distance"), F.lit(1).cast("long").alias("n_nearest"), F.col("text").alias("nearest"))
     # Only texts that are not known themselves are searched for.
     others = texts.join(known, F.col("text") == F.col("known"), "left_anti")
-    left, right = (df.select(c, F.explode(F.transform(shortened(F.col(c), most), lambda s: F.xxhash64(s))).alias("rest"))
-                   for df, c in ((others, "text"), (known, "known")))
-    pairs = left.join(right, "rest").select("text", "known").distinct().withColumn(
-        "distance", F.levenshtein("text", "known", most)).where("distance >= 0")
+    left, right = (df.select(c, F.explode(F.filter(shortened(F.col(c), most), lambda s: s != "")).alias("rest"))
+                   .select(c, F.xxhash64("rest").alias("rest")) for df, c in ((others, "text"), (known, "known")))
+    # Spark takes the exploded rows for as few as the texts, and would send them all to every executor.
+    pairs = (left.join(right.hint("merge"), "rest").select("text", "known")
+             .withColumn("distance", F.levenshtein("text", "known", most))
+             .where((F.col("distance") >= 0) & (F.greatest(F.length("text"), F.length("known")) > F.col("distance"))).distinct())
     counts = pairs.groupBy("text", "distance").agg(F.count("*").alias("n_nearest"), F.min("known").alias("nearest"))
+    short = (known.where(F.length("known") <= most)
+             .select("known", F.explode(F.sequence(F.greatest(F.length("known"), F.lit(1)), F.lit(most))).alias("distance"))
+             .groupBy("distance").agg(F.count("*").alias("n_nearest"), F.min("known").alias("nearest")))
+    within = others.join(F.broadcast(short), F.length("text") <= F.col("distance")).select(*counts.columns)
+    counts = counts.union(within).groupBy("text", "distance").agg(
+        F.sum("n_nearest").alias("n_nearest"), F.min("nearest").alias("nearest"))
     near = counts.groupBy("text").agg(F.min(F.struct("distance", "n_nearest", "nearest")).alias("near"))
     return same.union(near.select("text", "near.*"))
 

@@ -99,3 +99,9 @@ def test_disputed_labels_are_decided_as_in_a_plain_run(spark, data_root, folder)
         assert r.log_prob == (None if want[path, label] is None else pytest.approx(want[path, label], rel=1e-5))
         rivals = [x for x in got.values() if x.path == path and x.log_prob is not None]
         assert r.chosen == (r.log_prob is not None and r.log_prob == max(x.log_prob for x in rivals))
+
+
+def test_shortened_texts_are_never_sent_whole_to_every_task(spark):
+    texts = spark.createDataFrame([(f"made up {i}",) for i in range(50)], "t string")
+    plan = nearest_texts(texts, texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [rest" in plan and "BroadcastHashJoin [rest" not in plan
