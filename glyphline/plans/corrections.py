@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphline.config import FRAMES, PLATE_ALPHABET, PLATE_BLANK, SKIP_FRAMES
@@ -18,11 +18,13 @@ from glyphline.plans.recognition import distinct_lines
 from glyphline.sources.tables import HEAD_WEIGHTS, IMAGE_FEATURES, LABEL_SIDECAR, read_table
 
 TIE = 1e-9  # log-probabilities closer than this are equal
+TEXTS = 32  # of one image that are scored in one row, about; images with more have several rows
+PAIRS = 512  # of an image and a text that are scored at once
 
 
 def text_log_probabilities(images: DataFrame, layer: OutputLayer, alphabet: str = PLATE_ALPHABET,
                            blank: int = PLATE_BLANK) -> DataFrame:
-    """For rows of ``path, texts, features``: how probable the network finds each text, over all its alignments.
+    """For rows of ``path, part, texts, features``: how probable the network finds each text, over all its alignments.
 
     ``texts`` becomes an array of ``label, log_prob``; a text that no alignment
     spells has NULL. Rows whose features have the wrong size give none.
@@ -40,18 +42,19 @@ def text_log_probabilities(images: DataFrame, layer: OutputLayer, alphabet: str
                     for k, text in enumerate(row):
                         if usable[i] and all(c in alphabet for c in text):
                             asked.setdefault(len(text), []).append((i, k))
-                for size, places in asked.items():  # texts of one length are scored together
+                # Texts of one length are scored together, a bounded number at a time.
+                for size, places in ((n, p[at:at + PAIRS]) for n, p in asked.items() for at in range(0, len(p), PAIRS)):
                     ids = np.array([[alphabet.index(c) for c in texts[i][k]] for i, k in places], np.int64)
                     loss = ctc_neg_log_likelihood(y[[i for i, _ in places]], ids.reshape(len(places), size), blank)
                     for (i, k), value in zip(places, loss.tolist(), strict=True):
                         found[i][k]["log_prob"] = -value if np.isfinite(value) else None
                 keep = np.flatnonzero(usable)
                 yield pa.RecordBatch.from_pydict({
-                    "path": part.column("path").take(pa.array(keep)),
+                    "path": part.column("path").take(pa.array(keep)), "part": part.column("part").take(pa.array(keep)),
                     "texts": pa.array([found[i] for i in keep], pa.list_(pa.struct({"label": pa.string(), "log_prob": pa.float64()})))})
 
-    return images.select("path", "texts", "features").mapInArrow(
-        run, "path string, texts array<struct<label: string, log_prob: double>>")
+    return images.select("path", "part", "texts", "features").mapInArrow(
+        run, "path string, part int, texts array<struct<label: string, log_prob: double>>")
 
 
 def arbitrate_label_conflicts(spark: SparkSession, data_dir: str, checkpoint_id: int | None = None) -> DataFrame:
@@ -63,17 +66,24 @@ def arbitrate_label_conflicts(spark: SparkSession, data_dir: str, checkpoint_id:
     """
     chosen = last_complete_checkpoint(spark, data_dir) if checkpoint_id is None else checkpoint_id
     layer = load_output_layer(read_table(spark, data_dir, HEAD_WEIGHTS), chosen)
-    entered = (read_table(spark, data_dir, LABEL_SIDECAR, "file_name", "label").where("label IS NOT NULL")
-               .groupBy("file_name").agg(F.collect_set(L.strip_unicode("label")).alias("entered")))
     images = in_collection(files(spark, data_dir, "path"), "plates").distinct().withColumn("file_name", L.file_name("path"))
-    own = F.array(L.strip_unicode(L.label_drop4("file_name")))
-    disputed = (images.join(entered, "file_name").select("path", F.array_union(own, "entered").alias("texts"))
-                .where(F.size("texts") > 1))
+    entered = read_table(spark, data_dir, LABEL_SIDECAR, "file_name", "label").where("label IS NOT NULL")
+    # All images of one name have the same texts, and a name may have any number of them.
+    texts = (entered.select("file_name", F.explode(F.array(L.strip_unicode("label"), L.strip_unicode(L.label_drop4("file_name"))))
+                            .alias("text")).distinct())
+    parts = texts.groupBy("file_name").agg(F.count("*").alias("n")).where("n > 1").select(
+        "file_name", F.ceil(F.col("n") / TEXTS).cast("int").alias("parts"))
+    lists = (texts.join(parts, "file_name")
+             .groupBy("file_name", F.pmod(F.xxhash64("text"), "parts").cast("int").alias("part"))
+             .agg(F.collect_list("text").alias("texts")))
+    disputed = (images.join(parts, "file_name").select("path", "file_name", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+                .join(lists, ["file_name", "part"]))
     features = read_table(spark, data_dir, IMAGE_FEATURES, "path", "features").where("features IS NOT NULL")
-    scored = text_log_probabilities(disputed.join(features, "path"), layer).dropDuplicates(["path"])
-    best = F.array_max(F.transform("texts", lambda t: t["log_prob"]))
+    scored = text_log_probabilities(disputed.join(features, "path"), layer)
+    image = Window.partitionBy("path")
+    best = F.max(F.array_max(F.transform("texts", lambda t: t["log_prob"]))).over(image)
     winner = F.array_min(F.transform(F.filter("texts", lambda t: t["log_prob"] >= F.col("best") - TIE), lambda t: t["label"]))
-    return (scored.withColumn("best", best).withColumn("winner", winner)
+    return (scored.withColumn("best", best).withColumn("winner", F.min(winner).over(image)).dropDuplicates(["path", "part"])
             .select("path", "winner", F.inline("texts"))
             .select("path", "label", "log_prob", F.coalesce(F.col("label") == F.col("winner"), F.lit(False)).alias("chosen")))
 

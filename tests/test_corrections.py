@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from glyphline.config import PLATE_ALPHABET
+from glyphline.plans import corrections
 from glyphline.plans.corrections import arbitrate_label_conflicts, match_misread_plates, nearest_texts
 from glyphline.plans.features import last_complete_checkpoint
 
@@ -105,3 +107,20 @@ def test_shortened_texts_are_never_sent_whole_to_every_task(spark):
     texts = spark.createDataFrame([(f"made up {i}",) for i in range(50)], "t string")
     plan = nearest_texts(texts, texts)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [rest" in plan and "BroadcastHashJoin [rest" not in plan
+
+
+def test_any_number_of_labels_for_one_name_is_scored_in_parts(spark, data_root, tmp_path, monkeypatch):
+    for table in ("image_files", "image_features", "head_weights", "checkpoints"):
+        os.symlink(f"{data_root}/odd/{table}.parquet", tmp_path / f"{table}.parquet")
+    stored = {r["path"] for r in pq.read_table(f"{data_root}/odd/image_files.parquet", columns=["path"]).to_pylist()}
+    path = min(r["path"] for r in pq.read_table(f"{data_root}/odd/image_features.parquet").to_pylist()
+               if r["features"] and r["path"] in stored and r["path"].startswith("/data/ocr/plates/"))
+    entries = pq.read_table(f"{data_root}/odd/label_sidecar.parquet")
+    made_up = [entries.to_pylist()[0] | {"file_name": path.rsplit("/", 1)[1], "label": f"A{i}"} for i in range(600)]
+    pq.write_table(pa.Table.from_pylist(made_up, entries.schema), tmp_path / "label_sidecar.parquet")
+    asked, score = [], corrections.text_log_probabilities
+    monkeypatch.setattr(corrections, "text_log_probabilities", lambda images, *a: asked.append(images) or score(images, *a))
+    rows = [r for r in arbitrate_label_conflicts(spark, str(tmp_path)).collect() if r.path == path]
+    assert len(rows) == 601 and sum(r.chosen for r in rows) == 1
+    assert max(rows, key=lambda r: r.log_prob if r.log_prob is not None else -np.inf).chosen
+    assert max(len(r.texts) for r in asked[0].select("texts").collect()) < 100
