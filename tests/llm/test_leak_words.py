@@ -1,8 +1,10 @@
 """The quick look at shared words must never reject a pair that the subsequence search would accept."""
 
 import numpy as np
+import pyarrow as pa
 
-from glyphline.llm.benchmark_leaks import BUCKETS, LEAST_COMMON, ItemWords, compared, in_common
+from glyphline.llm.benchmark_leaks import BUCKETS, LEAST_COMMON, ItemWords, buckets, compared, in_common, latent_space
+from glyphline.llm.text_codes import SIGNS, word_codes
 
 
 def plain_common(a, b):
@@ -37,3 +39,20 @@ def test_pairs_that_share_enough_words_are_never_rejected():
     for _ in range(50):
         a, b = (rng.integers(0, 6, n).tolist() for n in (9, 14))
         assert in_common(a, b) == plain_common(a, b)
+
+
+def test_the_latent_space_covers_the_passages_of_all_documents(spark):
+    rng = np.random.default_rng(3)
+    vocabulary = np.array([f"w{i}" for i in range(20)])
+    texts = [" ".join(rng.choice(vocabulary, 10, p=np.arange(1, 21) / 210)) for _ in range(2500)] + [None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = docs.limit(0).selectExpr("doc_id AS item_id", "text")
+    idf = rng.random(BUCKETS) + 0.5
+    space = latent_space(docs, items, idf)
+    own = buckets(word_codes(pa.array(vocabulary.tolist()), SIGNS)[0])
+    place = {w: i for i, w in enumerate(vocabulary)}
+    rows = np.array([np.bincount([place[w] for w in t.split()], minlength=20) for t in texts if t]) * idf[own]
+    # A word counts as often as it occurs, but only its squared weights make up a passage's length.
+    rows /= np.sqrt([sum(idf[own[place[w]]] ** 2 for w in t.split()) for t in texts if t])[:, None]
+    want = np.linalg.inv(rows.T @ rows) * np.outer(idf[own], idf[own])
+    assert np.allclose(space[own] @ space[own].T, want, rtol=0.01, atol=0.01 * np.abs(want).max())
