@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
+from glyphline.llm import benchmark_leaks, toxicity
 from glyphline.llm.benchmark_leaks import BUCKETS, LEAST_COMMON, ItemWords, buckets, compared, in_common, latent_space
-from glyphline.llm.text_codes import SIGNS, word_codes
+from glyphline.llm.tables import BATCH_BYTES
+from glyphline.llm.text_codes import SIGNS, text_slices, word_codes
 
 
 def plain_common(a, b):
@@ -56,3 +58,20 @@ def test_the_latent_space_covers_the_passages_of_all_documents(spark):
     rows /= np.sqrt([sum(idf[own[place[w]]] ** 2 for w in t.split()) for t in texts if t])[:, None]
     want = np.linalg.inv(rows.T @ rows) * np.outer(idf[own], idf[own])
     assert np.allclose(space[own] @ space[own].T, want, rtol=0.01, atol=0.01 * np.abs(want).max())
+
+
+def test_counting_passes_get_long_texts_in_small_batches(spark, monkeypatch):
+    most = 2 * BATCH_BYTES
+
+    def checked(batch):
+        assert batch.nbytes < most, f"{batch.nbytes} bytes in a batch"
+        return text_slices(batch)
+
+    for module in (benchmark_leaks, toxicity):
+        monkeypatch.setattr(module, "text_slices", checked)
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 2000) AS text", "id % 2 AS label")
+    idf = benchmark_leaks.word_weights(docs)
+    latent_space(docs, docs.limit(0), idf)
+    words, _ = toxicity.label_evidence(docs)
+    assert len(words) == 1200
+    toxicity.inverse_frequencies(docs, words)
