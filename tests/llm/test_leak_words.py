@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 
 from glyphline.llm import benchmark_leaks, toxicity
-from glyphline.llm.benchmark_leaks import BUCKETS, LEAST_COMMON, ItemWords, buckets, compared, in_common, latent_space
+from glyphline.llm.benchmark_leaks import (
+    BUCKETS, FEW, LEAST_COMMON, ROWS, ItemWords, buckets, compared, in_common, latent_space, weighted_sums,
+)
 from glyphline.llm.tables import BATCH_BYTES
 from glyphline.llm.text_codes import SIGNS, text_slices, word_codes
 
@@ -60,6 +62,17 @@ def test_the_latent_space_covers_the_passages_of_all_documents(spark):
     assert np.allclose(space[own] @ space[own].T, want, rtol=0.01, atol=0.01 * np.abs(want).max())
 
 
+def test_groups_of_any_size_are_added_up_whole():
+    rng = np.random.default_rng(4)
+    sizes = np.array([1, FEW, FEW + 1, 3, FEW ** 2 + 1, 2 * ROWS, 1])
+    bounds = np.append(0, np.cumsum(sizes))
+    table, row, weight = rng.random((50, 7)), rng.integers(0, 50, bounds[-1]), rng.random(bounds[-1])
+    want = np.zeros((len(sizes), 7))
+    np.add.at(want, np.repeat(np.arange(len(sizes)), sizes), weight[:, None] * table[row])
+    assert np.allclose(weighted_sums(table, row, weight, bounds), want)
+    assert np.allclose(weighted_sums(table, row, weight, bounds, 5), want)
+
+
 def test_counting_passes_get_long_texts_in_small_batches(spark, monkeypatch):
     most = 2 * BATCH_BYTES
 
