@@ -3,11 +3,12 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from glyphline.llm import context_tree
-from glyphline.llm.context_tree import DEPTH, END, language_scores
+from glyphline.llm.context_tree import DEPTH, END, Lookup, language_scores, values_of
 
 
 def contexts(text):
@@ -87,3 +88,11 @@ def test_without_learnt_texts_all_bytes_are_equally_likely(spark):
         "learnt", F.lit(None).cast("boolean"))
     assert {r.doc_id: round(r.bits_per_byte, 9) for r in language_scores(rows).collect()} == {1: 8, None: 8}
     assert language_scores(rows.limit(0)).count() == 0
+
+
+def test_a_lookup_takes_little_more_memory_than_its_keys():
+    keys = np.unique(np.random.default_rng(5).integers(0, 1 << 63, 300_000).astype(np.uint64))
+    some, others = Lookup(keys[::2]), Lookup(keys[1::2])
+    assert sum(table.nbytes for *_, table in some.tables) < 48 * len(some.keys)
+    assert (some.find(keys)[::2] == np.arange(len(keys[::2]))).all() and (some.find(keys)[1::2] == -1).all()
+    assert (values_of(keys, (some, keys[::2] / 2), (others, keys[1::2] / 2)) == keys / 2).all()
